@@ -275,3 +275,12 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
             table.commit(refreshed_table(table.read(), totals, day), str(day), "backfill")
         day += dt.timedelta(days=1)
     return table.read()
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the online extract;
+# {run_date} is an ISO date.
+EXTRACT_ONLINE_SQL = """
+SELECT product_id, quantity, sale_amount
+FROM online_sales
+WHERE sale_date >= DATE '{run_date}' - INTERVAL 1 DAY
+"""

@@ -156,3 +156,45 @@ def upsert_change_report(spark: SparkSession, tables_dir: str,
     return both.select("product_id", status.alias("status"), "old_quantity",
                        F.col("old_amount").cast(TOTAL_AMOUNT).alias("old_amount"),
                        "new_quantity", "new_amount")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the online and file
+# checks above.
+DUPLICATE_ONLINE_SALES_SQL = """
+SELECT sale_id, count(*) AS copies, any_value(product_id) AS product_id,
+       any_value(quantity) AS quantity, any_value(sale_amount) AS sale_amount,
+       any_value(sale_date) AS sale_date
+FROM online_sales
+GROUP BY sale_id
+HAVING count(*) > 1
+"""
+
+DISTINCT_ONLINE_SALES_SQL = "SELECT DISTINCT * FROM online_sales"
+
+LATE_ONLINE_SALES_SQL = """
+WITH complete AS (
+  SELECT *, timezone('UTC', CAST(sale_date + INTERVAL 1 DAY AS TIMESTAMP)) AS deadline
+  FROM online_sales
+  WHERE sale_date IS NOT NULL AND product_id IS NOT NULL
+    AND quantity IS NOT NULL AND sale_amount IS NOT NULL)
+SELECT sale_date, count(*) AS late_rows, CAST(sum(quantity) AS BIGINT) AS late_quantity,
+       CAST(sum(sale_amount) AS DECIMAL(28,2)) AS late_amount,
+       CAST(max(floor((epoch_us(recorded_at) - epoch_us(deadline)) / 86400000000)) AS INTEGER)
+         AS max_delay_days
+FROM complete
+WHERE recorded_at >= deadline
+GROUP BY sale_date
+"""
+
+MISSING_STORE_FILES_SQL = """
+WITH spans AS (
+  SELECT store_code, min(business_date) AS first_day, max(business_date) AS last_day
+  FROM store_files GROUP BY store_code),
+days AS (
+  SELECT store_code, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE)
+           AS business_date
+  FROM spans)
+SELECT store_code, business_date FROM days
+EXCEPT
+SELECT store_code, business_date FROM store_files
+"""

@@ -38,3 +38,8 @@ def scan_online_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row and column of the warehouse totals table, for inspection."""
     return read_table(spark, tables_dir, "sales_aggregated")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the two table scans.
+SCAN_ONLINE_SALES_SQL = "SELECT * FROM online_sales"
+SCAN_TOTALS_TABLE_SQL = "SELECT * FROM sales_aggregated"
