@@ -24,10 +24,11 @@ _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 def strip_line_end(line: Column, first_line: Column | None = None) -> Column:
     """Drop a carriage return at the end, and a byte-order mark on line 1."""
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     if first_line is None:
         return text
-    return F.when(first_line, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
+    has_mark = first_line & text.startswith(BYTE_ORDER_MARK)
+    return F.when(has_mark, text.substr(F.lit(2), F.length(text))).otherwise(text)
 
 
 def quote_parity(text: Column) -> Column:
@@ -40,19 +41,23 @@ def quote_parity(text: Column) -> Column:
 
 
 def csv_cells(record: Column) -> Column:
-    """Split one CSV record into its raw cells (still quoted)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), F.lit(1))
+    """Split one CSV record into its raw cells (still quoted).
+
+    Records without a double quote, nearly all of them, are cut with a
+    plain split; only the others go through the quote-aware expression.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), F.lit(1))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
 
 
 def unquote_cell(cell: Column) -> Column:
     """Remove the quotes around a cell and undouble the quotes inside it."""
     inner = F.regexp_extract(cell, _QUOTED, 1)
     tail = F.regexp_extract(cell, _QUOTED, 2)
-    quoted = cell.startswith('"') & cell.rlike(_QUOTED)
-    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(cell)
+    unquoted = F.when(cell.rlike(_QUOTED), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail))
+    return F.when(cell.startswith('"'), F.coalesce(unquoted, cell)).otherwise(cell)
 
 
 def cell_at(cells: Column, position: Column) -> Column:
     """The unquoted cell at a 1-based position; null when the record is short."""
-    present = position.isNotNull() & (position >= 1) & (position <= F.size(cells))
-    return F.when(present, unquote_cell(F.element_at(cells, position)))
+    return unquote_cell(F.try_element_at(cells, F.when(position >= 1, position)))

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from salestally.schemas import AMOUNT, MISSING_VALUE_TOKENS
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE_WITH_ZEROS = r"^\s*[+-]?[0-9]+\.0*\s*$"
 
 
 def null_if_missing(cell: Column) -> Column:
@@ -27,22 +25,29 @@ def _typed(value: Column, valid: Column) -> Column:
 
 
 def parse_product_id(cell: Column) -> Column:
-    """A 64-bit integer key; any other non-null text is invalid."""
-    text = F.trim(cell)
-    value = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """A 64-bit integer key; any other non-null text is invalid.
+
+    Spark's integer cast accepts exactly an optional sign and digits
+    (surrounding spaces trimmed) and rejects fractions and overflow.
+    """
+    value = cell.try_cast("bigint")
     return _typed(value, cell.isNull() | value.isNotNull())
 
 
 def parse_quantity(cell: Column) -> Column:
     """A whole number of units; ``3.0`` is 3, ``3.5`` is invalid."""
-    text = F.trim(cell)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    value = F.when(text.rlike(_WHOLE), whole.try_cast("bigint"))
+    integral = F.substring_index(cell, ".", 1)
+    value = F.coalesce(cell.try_cast("bigint"),
+                       F.when(cell.rlike(_WHOLE_WITH_ZEROS), integral.try_cast("bigint")))
     return _typed(value, cell.isNull() | value.isNotNull())
 
 
 def parse_amount(cell: Column) -> Column:
-    """A finite decimal rounded half up to cents; ``inf`` or ``$4`` are invalid."""
-    text = F.trim(cell)
-    value = F.when(text.rlike(_DECIMAL), text.try_cast(AMOUNT))
+    """A finite decimal rounded half up to cents; ``inf``, ``$4`` or ``1e3`` are invalid.
+
+    Spark's decimal cast takes plain decimals with optional sign (spaces
+    trimmed) and also exponent forms, which are refused here.
+    """
+    plain = ~(cell.contains("e") | cell.contains("E"))
+    value = F.when(plain, cell.try_cast(AMOUNT))
     return _typed(value, cell.isNull() | value.isNotNull())

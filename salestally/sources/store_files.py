@@ -94,19 +94,22 @@ def _header_facts(lines: DataFrame, store_files: DataFrame) -> DataFrame:
     """Per delivered file: store facts, header text and column positions."""
     header = lines.where(F.col("line_no") == 1).select(
         "file_name", strip_line_end(F.col("line"), F.lit(True)).alias("header_line"))
-    names = F.transform(csv_cells(F.col("header_line")), unquote_cell)
-    files = store_files.select("file_name", *FILE_FACTS).join(header, "file_name", "left")
-    position = {c: F.coalesce(F.array_position(names, c), F.lit(0)).cast("int")
+    files = (store_files.select("file_name", *FILE_FACTS).join(header, "file_name", "left")
+             .withColumn("names", F.transform(csv_cells(F.col("header_line")), unquote_cell)))
+    position = {c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int")
                 for c in ("product_id", "quantity", "sale_amount")}
-    return files.select(
+    facts = F.struct(
         "file_name", *FILE_FACTS, "header_line",
-        F.coalesce(F.size(names), F.lit(0)).alias("header_size"),
+        F.coalesce(F.size("names"), F.lit(0)).alias("header_size"),
         position["product_id"].alias("pos_product_id"),
         position["quantity"].alias("pos_quantity"),
         position["sale_amount"].alias("pos_sale_amount"),
         ((position["product_id"] > 0) & (position["quantity"] > 0)
          & (position["sale_amount"] > 0)).alias("header_ok"),
     )
+    # A generator keeps filters on header_ok from copying the header
+    # parsing into the scans below.
+    return files.select(F.inline(F.array(facts)))
 
 
 def _chunk_states(lines: DataFrame) -> DataFrame:
@@ -216,7 +219,10 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
 
     in_span = ((F.col("file_name") == F.col("span_file")) & (F.col("chunk") == F.col("span_chunk"))
                & F.col("line_no").between(F.col("span_open"), F.col("span_close")))
-    single = (lines.join(chunk_facts, ["file_name", "chunk"])
+    # Lines are always shuffled by (file_name, chunk), never broadcast: the
+    # typing that follows is the costly step and must run in many tasks.
+    # The chunk side is small and may still be broadcast at run time.
+    single = (lines.hint("merge").join(chunk_facts, ["file_name", "chunk"])
               .join(spans, in_span, "left_anti")
               .where(F.col("line_no") > 1)
               .withColumn("raw_record", text)
