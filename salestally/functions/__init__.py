@@ -8,15 +8,9 @@ from salestally.functions.csv_text import (
     unquote_cell,
 )
 from salestally.functions.dates import lookback_cutoff, utc_midnight
-from salestally.functions.numbers import (
-    null_if_missing,
-    parse_amount,
-    parse_product_id,
-    parse_quantity,
-)
+from salestally.functions.numbers import null_if_missing, parse_number
 
 __all__ = [
     "cell_at", "csv_cells", "quote_parity", "strip_line_end", "unquote_cell",
-    "lookback_cutoff", "utc_midnight",
-    "null_if_missing", "parse_amount", "parse_product_id", "parse_quantity",
+    "lookback_cutoff", "utc_midnight", "null_if_missing", "parse_number",
 ]

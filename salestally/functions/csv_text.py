@@ -1,10 +1,14 @@
-"""CSV tokenising as Spark column expressions.
+"""CSV tokenising as Spark SQL expressions.
 
 Store files arrive as one table row per physical line. These expressions
 turn a line, or a record made of several lines, into cells without a
 Python UDF: quotes are counted with string functions and cells are cut
 with one Java regular expression, so the work stays inside whole-stage
 code generation.
+
+Each rule is written once as SQL text over a column expression (the
+``*_sql`` functions); the Column helpers wrap that text with
+``F.expr``, which builds the whole expression in one call to the JVM.
 """
 
 from __future__ import annotations
@@ -18,46 +22,74 @@ BYTE_ORDER_MARK = "﻿"
 # doubled inside, anything after the closing quote kept) or a run of
 # non-comma characters. Possessive quantifiers keep long notes from
 # exhausting the regex engine's stack.
-_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+CELL_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
-def strip_line_end(line: Column, first_line: Column | None = None) -> Column:
-    """Drop a carriage return at the end, and a byte-order mark on line 1."""
-    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+def strip_line_end_sql(line: str, first_line: str | None = None) -> str:
+    """Drop a carriage return at the end, and a byte-order mark when ``first_line``."""
+    text = (f"(CASE WHEN endswith({line}, '\\r') "
+            f"THEN substr({line}, 1, length({line}) - 1) ELSE {line} END)")
     if first_line is None:
         return text
-    has_mark = first_line & text.startswith(BYTE_ORDER_MARK)
-    return F.when(has_mark, text.substr(F.lit(2), F.length(text))).otherwise(text)
+    return (f"(CASE WHEN ({first_line}) AND startswith({text}, '{BYTE_ORDER_MARK}') "
+            f"THEN substr({text}, 2) ELSE {text} END)")
 
 
-def quote_parity(text: Column) -> Column:
+def quote_parity_sql(text: str) -> str:
     """1 when the text holds an odd number of double quotes, else 0.
 
     Doubled quotes inside a quoted field add two, so a running sum of this
     value tells whether a line ends inside an open quoted field.
     """
-    return ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2).cast("int")
+    return f"CAST((length({text}) - length(replace({text}, '\"', ''))) % 2 AS INT)"
 
 
-def csv_cells(record: Column) -> Column:
+def csv_cells_sql(record: str) -> str:
     """Split one CSV record into its raw cells (still quoted).
 
     Records without a double quote, nearly all of them, are cut with a
     plain split; only the others go through the quote-aware expression.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), F.lit(1))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+    return (f"(CASE WHEN contains({record}, '\"') "
+            f"THEN regexp_extract_all(concat(',', {record}), r'{CELL_PATTERN}', 1) "
+            f"ELSE split({record}, ',', -1) END)")
 
 
-def unquote_cell(cell: Column) -> Column:
+def unquote_cell_sql(cell: str) -> str:
     """Remove the quotes around a cell and undouble the quotes inside it."""
-    inner = F.regexp_extract(cell, _QUOTED, 1)
-    tail = F.regexp_extract(cell, _QUOTED, 2)
-    unquoted = F.when(cell.rlike(_QUOTED), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail))
-    return F.when(cell.startswith('"'), F.coalesce(unquoted, cell)).otherwise(cell)
+    inner = f"regexp_extract({cell}, r'{QUOTED_PATTERN}', 1)"
+    tail = f"regexp_extract({cell}, r'{QUOTED_PATTERN}', 2)"
+    unquoted = (f"CASE WHEN {cell} RLIKE r'{QUOTED_PATTERN}' "
+                f"THEN concat(replace({inner}, '\"\"', '\"'), {tail}) END")
+    return f"(CASE WHEN startswith({cell}, '\"') THEN coalesce({unquoted}, {cell}) ELSE {cell} END)"
 
 
-def cell_at(cells: Column, position: Column) -> Column:
+def cell_at_sql(cells: str, position: str) -> str:
     """The unquoted cell at a 1-based position; null when the record is short."""
-    return unquote_cell(F.try_element_at(cells, F.when(position >= 1, position)))
+    return unquote_cell_sql(
+        f"try_element_at({cells}, CASE WHEN {position} >= 1 THEN {position} END)")
+
+
+def _name(col: str) -> str:
+    return f"`{col}`"
+
+
+def strip_line_end(line: str, first_line: str | None = None) -> Column:
+    return F.expr(strip_line_end_sql(_name(line), first_line))
+
+
+def quote_parity(text: str) -> Column:
+    return F.expr(quote_parity_sql(_name(text)))
+
+
+def csv_cells(record: str) -> Column:
+    return F.expr(csv_cells_sql(_name(record)))
+
+
+def unquote_cell(cell: str) -> Column:
+    return F.expr(unquote_cell_sql(_name(cell)))
+
+
+def cell_at(cells: str, position: str) -> Column:
+    return F.expr(cell_at_sql(_name(cells), _name(position)))

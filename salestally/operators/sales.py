@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestally.functions.dates import lookback_cutoff
-from salestally.functions.numbers import null_if_missing, parse_amount, parse_quantity, parse_product_id
+from salestally.functions.numbers import PARSERS_SQL, null_if_missing_sql
 from salestally.schemas import SALES, SALES_COLUMNS, TOTAL_AMOUNT
 
 
@@ -86,33 +86,30 @@ def sort_by_key(df: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFra
 
 def conform_types(df: DataFrame, schema: T.StructType = SALES,
                   strict: bool = True) -> DataFrame:
-    """Turn text columns into the typed sales schema.
+    """Turn text columns into the typed sales schema, by column name.
 
     Missing-value tokens become null. Integers may be written ``3.0`` but
     not ``3.5``; amounts are finite decimals rounded half up to cents. With
     ``strict`` a value of another form raises an error instead of turning
     silently into a null that a later step would drop.
     """
-    parsers = {"product_id": parse_product_id, "quantity": parse_quantity,
-               "sale_amount": parse_amount}
-    out = df
-    checks: list[Column] = []
+    exprs = []
     for field in schema.fields:
         if field.name not in df.columns:
             raise ValueError(f"missing column: {field.name}")
-        cell = null_if_missing(F.col(field.name).cast("string"))
-        parser = parsers.get(field.name)
+        cell = null_if_missing_sql(f"CAST(`{field.name}` AS STRING)")
+        parser = PARSERS_SQL.get(field.name)
         if parser is None:
-            out = out.withColumn(field.name, cell.try_cast(field.dataType))
-            continue
-        parsed = parser(cell)
-        checks.append(parsed["valid"])
-        value = parsed["value"].cast(field.dataType)
-        if strict:
-            value = F.when(parsed["valid"], value).otherwise(
-                F.raise_error(F.concat(F.lit(f"bad value in {field.name}: "), F.col(field.name).cast("string"))))
-        out = out.withColumn(field.name, value)
-    return out
+            value = f"try_cast({cell} AS {field.dataType.simpleString()})"
+        else:
+            value = f"CAST({parser(cell)} AS {field.dataType.simpleString()})"
+            if strict:
+                value = (f"CASE WHEN {cell} IS NULL OR {parser(cell)} IS NOT NULL THEN {value} "
+                         f"ELSE raise_error(concat('bad value in {field.name}: ', "
+                         f"CAST(`{field.name}` AS STRING))) END")
+        exprs.append(f"{value} AS `{field.name}`")
+    others = [f"`{c}`" for c in df.columns if c not in schema.fieldNames()]
+    return df.selectExpr(*exprs, *others)
 
 
 def stack_sales(frames: Iterable[DataFrame]) -> DataFrame:

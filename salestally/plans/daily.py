@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions.dates import as_date, utc_midnight
@@ -36,6 +36,7 @@ from salestally.schemas import (
     STORE_RECORDS,
     TOTALS,
     SALES,
+    WAREHOUSE_TOTALS,
 )
 from salestally.session import run_folder
 from salestally.sinks.csv import read_csv_folder, sink_csv
@@ -177,7 +178,7 @@ def consolidate_sales(spark: SparkSession, tables_dir: str, run_date: dt.date |
 
 def _warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> WarehouseTable:
     """Open the warehouse table, starting it from ``sales_aggregated`` when new."""
-    table = WarehouseTable(spark, warehouse_dir)
+    table = WarehouseTable(spark, warehouse_dir, WAREHOUSE_TOTALS)
     if table.latest() is None:
         table.adopt(table_path(tables_dir, "sales_aggregated"))
     return table
@@ -231,6 +232,43 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     return table.read()
 
 
+def _utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)),
+                      F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def totals_by_run_date(online_sales: DataFrame, store_sales: DataFrame,
+                       first: dt.date, last: dt.date) -> DataFrame:
+    """The totals every daily run from ``first`` to ``last`` computes, in one pass.
+
+    Run D sees online rows recorded before D 00:00 UTC with sale_date on or
+    after D - 1 day, and store records of files delivered before D 00:00.
+    So an online row belongs to the runs from the day after it was recorded
+    to the day after its sale date (usually one or two runs), and a store
+    record to every run from the day after its delivery. Store records are
+    first summed per (first run that sees them, product), so the spread over
+    later runs multiplies products, not records. The result has one row per
+    (run_date, product_id) with rows in that run, equal to what
+    :func:`consolidate` gives for each run alone.
+    """
+    keep = ["product_id", "quantity", "sale_amount"]
+    online = drop_incomplete(online_sales, ["sale_date", *SALES_COLUMNS])
+    o_lo = F.greatest(F.lit(first), F.date_add(_utc_day(F.col("recorded_at")), 1))
+    o_hi = F.least(F.lit(last), F.date_add(F.col("sale_date"), 1))
+    online_runs = (online.where(o_lo <= o_hi)
+                   .select(F.explode(F.sequence(o_lo, o_hi)).alias("run_date"), *keep))
+    store = drop_incomplete(store_sales, SALES_COLUMNS)
+    s_lo = F.greatest(F.lit(first), F.date_add(_utc_day(F.col("delivered_at")), 1))
+    first_seen = (store.where(s_lo <= F.lit(last))
+                  .groupBy(s_lo.alias("first_run"), "product_id")
+                  .agg(F.sum("quantity").alias("quantity"), F.sum("sale_amount").alias("sale_amount")))
+    store_runs = first_seen.select(
+        F.explode(F.sequence("first_run", F.lit(last))).alias("run_date"), *keep)
+    runs = online_runs.unionByName(store_runs)
+    return totals_by_product(runs, keys=["run_date", "product_id"])
+
+
 def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date | str,
                      last_date: dt.date | str, out_dir: str | None = None,
                      warehouse_dir: str | None = None,
@@ -238,10 +276,11 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     """Apply the daily refresh for each run date from ``first_date`` to ``last_date``.
 
     Run D sees only online rows recorded before D 00:00 UTC and store files
-    delivered before then, as a run on that day would have. Store files
-    are parsed once for all runs; each run date is one upsert and one
-    commit, in date order. Dates already committed are skipped, so a
-    restarted backfill resumes at the first date not yet loaded.
+    delivered before then, as a run on that day would have. All runs'
+    totals are computed in one pass and staged by run date; then each run
+    date is one upsert and one commit, in date order, reading only its own
+    totals. Dates already committed are skipped, so a restarted backfill
+    resumes at the first date not yet loaded.
     """
     first, last = as_date(first_date), as_date(last_date)
     if last < first:
@@ -249,31 +288,22 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     out_dir = out_dir or run_folder(spark, "backfill_refresh")
     table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
     done = table.committed_run_dates()
+    pending = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    pending = [d for d in pending if str(d) not in done]
+    if not pending:
+        return table.read()
     sources = Sources.read(spark, tables_dir)
-
     stage = attempt_folder(out_dir)
     records, files = stage_store_records(spark, sources, f"{stage}/store_records", chunk_lines)
     write_quarantine(records, files, f"{stage}/quarantine")
-    sales = records.where(F.col("reason").isNull())
-
-    # Only rows that some run in the range can see; staged once, read per day.
-    online_path = f"{stage}/online_window"
-    (sources.online_sales
-     .where((F.col("recorded_at") < utc_midnight(last + dt.timedelta(days=1)))
-            & (F.col("sale_date") >= F.lit(first - dt.timedelta(days=1))))
-     .select("product_id", "quantity", "sale_amount", "sale_date", "recorded_at")
-     .write.mode("errorifexists").parquet(online_path))
-    online = spark.read.parquet(online_path)
-
-    day = first
-    while day <= last:
-        if str(day) not in done:
-            cutoff = utc_midnight(day)
-            seen_online = online.where(F.col("recorded_at") < cutoff)
-            seen_store = sales.where(F.col("delivered_at") < cutoff)
-            totals = consolidate(online_extract(seen_online, day), seen_store)
-            table.commit(refreshed_table(table.read(), totals, day), str(day), "backfill")
-        day += dt.timedelta(days=1)
+    runs_path = f"{stage}/totals_by_run_date"
+    (totals_by_run_date(sources.online_sales, records.where(F.col("reason").isNull()),
+                        pending[0], last)
+     .repartition("run_date").write.partitionBy("run_date").parquet(runs_path))
+    runs = spark.read.parquet(runs_path)
+    for day in pending:
+        totals = runs.where(F.col("run_date") == F.lit(day)).drop("run_date")
+        table.commit(refreshed_table(table.read(), totals, day), str(day), "backfill")
     return table.read()
 
 

@@ -30,47 +30,72 @@ _LOG = T.StructType([
 
 
 class WarehouseTable:
-    """The versioned table at ``root``."""
+    """The versioned table at ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``schema``, versions are read with it instead of inferring it from
+    the files on every read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._head: Row | None = None
 
-    def commits(self) -> DataFrame:
-        """The commit log: one row per committed version."""
+    def commits(self) -> DataFrame | None:
+        """The commit log, one row per committed version; None before the first commit."""
         try:
             return self.spark.read.schema(_LOG).json(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], _LOG)
+            return None
 
     def latest(self) -> Row | None:
-        """The latest commit, or None for a table never committed."""
-        rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The latest commit, or None for a table never committed.
+
+        The log is read once; later commits through this object keep the
+        answer current (one writer per table at a time).
+        """
+        if self._head is None:
+            log = self.commits()
+            rows = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._head = rows[0] if rows else None
+        return self._head
 
     def committed_run_dates(self) -> set[str]:
         """Run dates that have a commit (the log holds one small row per load)."""
-        return {r.run_date for r in self.commits().select("run_date").distinct().collect()
-                if r.run_date}
+        log = self.commits()
+        if log is None:
+            return set()
+        return {r.run_date for r in log.select("run_date").distinct().collect() if r.run_date}
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
         head = self.latest()
         if head is None:
             raise ValueError(f"warehouse table at {self.root} has no commit")
-        return self.spark.read.parquet(head.path)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(head.path)
 
     def committed_batches(self) -> set[int]:
         """Stream batch ids that have a commit."""
-        return {r.batch_id for r in self.commits().select("batch_id").distinct().collect()
+        log = self.commits()
+        if log is None:
+            return set()
+        return {r.batch_id for r in log.select("batch_id").distinct().collect()
                 if r.batch_id is not None}
 
     def _append_log(self, version: int, path: str, run_date: str | None, kind: str,
                     batch_id: int | None = None, clock: str | None = None) -> None:
-        record = [(version, path, run_date, kind,
-                   dt.datetime.now(dt.timezone.utc).isoformat(), batch_id, clock)]
-        self.spark.createDataFrame(record, _LOG).coalesce(1).write.mode("append").json(self.log_path)
+        values = (version, path, run_date, kind,
+                  dt.datetime.now(dt.timezone.utc).isoformat(), batch_id, clock)
+        # One row of literals: built in the JVM, without Python workers.
+        row = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                           for v, f in zip(values, _LOG.fields)])
+        row.coalesce(1).write.mode("append").json(self.log_path)
+        self._head = Row(**dict(zip(_LOG.fieldNames(), values)))
 
     def adopt(self, path: str, kind: str = "initial") -> int:
         """Start the table from an existing Parquet table, without copying it."""

@@ -35,18 +35,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestally.functions.csv_text import (
-    cell_at,
-    csv_cells,
-    quote_parity,
-    strip_line_end,
-    unquote_cell,
-)
-from salestally.functions.numbers import (
-    null_if_missing,
-    parse_amount,
-    parse_product_id,
-    parse_quantity,
+    cell_at_sql,
+    csv_cells_sql,
+    quote_parity_sql,
+    strip_line_end_sql,
+    unquote_cell_sql,
 )
+from salestally.functions.numbers import PARSERS_SQL, null_if_missing_sql
 from salestally.schemas import (
     BAD_NUMBER,
     EXTRA_FIELDS,
@@ -90,12 +85,37 @@ class StoreParse:
         return bad_records.unionByName(bad_files)
 
 
-def _header_facts(lines: DataFrame, store_files: DataFrame) -> DataFrame:
+def _chunk_states(lines: DataFrame) -> DataFrame:
+    """Per chunk: its odd-quote lines, the quote state at its start and the file's header.
+
+    The header (line 1) is picked up by the same partial aggregation and
+    spread to every chunk of its file by the window, so no separate pass
+    over the lines is needed for it.
+    """
+    chunks = lines.groupBy("file_name", "chunk").agg(
+        F.sort_array(F.collect_list(F.when(F.col("odd") == 1, F.col("line_no")))).alias("odd_lines"),
+        F.max("line_no").alias("last_line"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
+    ).withColumn("n_odd", F.size("odd_lines"))
+    by_file = Window.partitionBy("file_name").orderBy("chunk")
+    whole_file = Window.partitionBy("file_name")
+    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_file.rowsBetween(1, Window.unboundedFollowing)
+    return (chunks
+            .withColumn("first_odd", F.when(F.col("n_odd") > 0, F.element_at("odd_lines", 1)))
+            .withColumn("odd_before", F.coalesce(F.sum("n_odd").over(before), F.lit(0)))
+            .withColumn("next_odd", F.min("first_odd").over(after))
+            .withColumn("file_last_line", F.max("last_line").over(whole_file))
+            .withColumn("header_line", F.max("first_line").over(whole_file))
+            .withColumn("header_line", F.expr(strip_line_end_sql("header_line", "true"))))
+
+
+def _file_facts(store_files: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per delivered file: store facts, header text and column positions."""
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_name", strip_line_end(F.col("line"), F.lit(True)).alias("header_line"))
+    header = chunks.where(F.col("chunk") == 0).select("file_name", "header_line")
     files = (store_files.select("file_name", *FILE_FACTS).join(header, "file_name", "left")
-             .withColumn("names", F.transform(csv_cells(F.col("header_line")), unquote_cell)))
+             .withColumn("names", F.expr(f"transform({csv_cells_sql('header_line')}, "
+                                         f"c -> {unquote_cell_sql('c')})")))
     position = {c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int")
                 for c in ("product_id", "quantity", "sale_amount")}
     facts = F.struct(
@@ -108,26 +128,10 @@ def _header_facts(lines: DataFrame, store_files: DataFrame) -> DataFrame:
          & (position["sale_amount"] > 0)).alias("header_ok"),
     )
     # A generator keeps filters on header_ok from copying the header
-    # parsing into the scans below.
+    # parsing into the plans below.
     return files.select(F.inline(F.array(facts)))
 
 
-def _chunk_states(lines: DataFrame) -> DataFrame:
-    """Per chunk: its odd-quote lines and the quote state at its start."""
-    chunks = lines.groupBy("file_name", "chunk").agg(
-        F.sort_array(F.collect_list(F.when(F.col("odd") == 1, F.col("line_no")))).alias("odd_lines"),
-        F.max("line_no").alias("last_line"),
-    ).withColumn("n_odd", F.size("odd_lines"))
-    by_file = Window.partitionBy("file_name").orderBy("chunk")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_file.rowsBetween(1, Window.unboundedFollowing)
-    return (chunks
-            .withColumn("first_odd", F.when(F.col("n_odd") > 0, F.element_at("odd_lines", 1)))
-            .withColumn("odd_before", F.coalesce(F.sum("n_odd").over(before), F.lit(0)))
-            .withColumn("next_odd", F.min("first_odd").over(after))
-            .withColumn("file_last_line", F.max("last_line").over(Window.partitionBy("file_name"))))
-
-
 def _quoted_spans(chunks: DataFrame, chunk_lines: int) -> DataFrame:
     """Line ranges of records that continue over a line break inside quotes.
 
@@ -156,42 +160,40 @@ def _quoted_spans(chunks: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
+_COLUMNS = ("product_id", "quantity", "sale_amount")
+
+
 def _typed_records(records: DataFrame) -> DataFrame:
     """Bind cells by header position, type them and give a reason if unreadable.
 
-    Cells are cut once, then the three bound cells are unquoted, then typed,
-    each in its own projection, so no expression is evaluated twice.
+    Cells are cut once; the three bound cells are unquoted and checked for
+    missing-value tokens, then typed. A record with more cells than its
+    header is 'extra_fields'; one with a non-null required cell that does
+    not type is 'bad_number'.
     """
-    cut = records.select(
-        "file_name", "line_no", *FILE_FACTS, "raw_record", "header_size",
-        "pos_product_id", "pos_quantity", "pos_sale_amount",
-        csv_cells(F.col("raw_record")).alias("cells"))
-    bound = cut.select(
-        "file_name", "line_no", *FILE_FACTS, "raw_record",
-        (F.size("cells") > F.col("header_size")).alias("too_long"),
-        *[null_if_missing(cell_at(F.col("cells"), F.col(f"pos_{c}"))).alias(f"text_{c}")
-          for c in ("product_id", "quantity", "sale_amount")])
-    parsed = bound.select(
-        "file_name", "line_no", *FILE_FACTS, "raw_record", "too_long",
-        parse_product_id(F.col("text_product_id")).alias("p"),
-        parse_quantity(F.col("text_quantity")).alias("q"),
-        parse_amount(F.col("text_sale_amount")).alias("a"),
-    )
-    reason: Column = (F.when(F.col("too_long"), F.lit(EXTRA_FIELDS))
-                      .when(~(F.col("p.valid") & F.col("q.valid") & F.col("a.valid")), F.lit(BAD_NUMBER)))
-    readable = reason.isNull()
-    typed = F.struct(
-        F.col("file_name"), F.col("line_no"), *[F.col(c) for c in FILE_FACTS],
-        F.when(readable, F.col("p.value")).alias("product_id"),
-        F.when(readable, F.col("q.value")).alias("quantity"),
-        F.when(readable, F.col("a.value")).alias("sale_amount"),
-        reason.alias("reason"),
-        F.col("raw_record"),
-    )
+    keep = ["file_name", "line_no", *FILE_FACTS, "raw_record"]
+    cut = records.selectExpr(*keep, "header_size", *[f"pos_{c}" for c in _COLUMNS],
+                             f"{csv_cells_sql('raw_record')} AS cells")
+    bound = cut.selectExpr(
+        *keep, "size(cells) > header_size AS too_long",
+        *[f"{null_if_missing_sql(cell_at_sql('cells', f'pos_{c}'))} AS text_{c}" for c in _COLUMNS])
+    return _finish(bound)
+
+
+def _finish(bound: DataFrame) -> DataFrame:
+    valid = " AND ".join(f"(text_{c} IS NULL OR {PARSERS_SQL[c](f'text_{c}')} IS NOT NULL)"
+                         for c in _COLUMNS)
+    reason = (f"CASE WHEN too_long THEN '{EXTRA_FIELDS}' "
+              f"WHEN NOT ({valid}) THEN '{BAD_NUMBER}' END")
+    values = ", ".join(f"'{c}', CASE WHEN reason IS NULL THEN {PARSERS_SQL[c](f'text_{c}')} END"
+                       for c in _COLUMNS)
+    facts = ", ".join(f"'{c}', {c}" for c in ["file_name", "line_no", *FILE_FACTS])
     # Emitting the typed record through a generator keeps later filters on
     # reason or on null values above this point: pushed below, they would
     # copy the whole parsing expression into the join and run it twice.
-    return parsed.select(F.inline(F.array(typed)))
+    return (bound.selectExpr("*", f"{reason} AS reason")
+            .selectExpr(f"inline(array(named_struct({facts}, {values}, "
+                        f"'reason', reason, 'raw_record', raw_record)))"))
 
 
 def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
@@ -207,15 +209,15 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
     lines = store_lines.select(
         "file_name", "line_no", "line",
         F.floor((F.col("line_no") - 1) / chunk_lines).cast("int").alias("chunk"),
-        quote_parity(F.col("line")).alias("odd"),
+        F.expr(quote_parity_sql("line")).alias("odd"),
     )
-    files = _header_facts(lines, store_files)
     chunks = _chunk_states(lines)
+    files = _file_facts(store_files, chunks)
     spans = _quoted_spans(chunks, chunk_lines)
 
     readable = files.where(F.col("header_ok")).drop("header_ok", "header_line")
     chunk_facts = chunks.select("file_name", "chunk").join(readable, "file_name")
-    text = strip_line_end(F.col("line"), F.col("line_no") == 1)
+    text = F.expr(strip_line_end_sql("line", "line_no = 1"))
 
     in_span = ((F.col("file_name") == F.col("span_file")) & (F.col("chunk") == F.col("span_chunk"))
                & F.col("line_no").between(F.col("span_open"), F.col("span_close")))
