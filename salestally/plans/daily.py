@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,24 +45,40 @@ from salestally.sources.store_files import DEFAULT_CHUNK_LINES, StoreParse, pars
 from salestally.sources.tables import read_table, table_path
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The job's input tables, read lazily with their declared types."""
+    """The job's input tables, each read on first use with its declared types."""
 
-    online_sales: DataFrame
-    store_files: DataFrame
-    store_lines: DataFrame
-    sales_aggregated: DataFrame
-    tables_dir: str
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self._parses: dict[int, StoreParse] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "Sources":
-        return cls(*(read_table(spark, tables_dir, n) for n in
-                     ("online_sales", "store_files", "store_lines", "sales_aggregated")),
-                   tables_dir=tables_dir)
+        return cls(spark, tables_dir)
+
+    @cached_property
+    def online_sales(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "online_sales")
+
+    @cached_property
+    def store_files(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "store_files")
+
+    @cached_property
+    def store_lines(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "store_lines")
+
+    @cached_property
+    def sales_aggregated(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "sales_aggregated")
 
     def store(self, chunk_lines: int = DEFAULT_CHUNK_LINES) -> StoreParse:
-        return parse_store_files(self.store_files, self.store_lines, chunk_lines)
+        """The store files read as CSV records (the plan is built once per chunk size)."""
+        if chunk_lines not in self._parses:
+            self._parses[chunk_lines] = parse_store_files(self.store_files, self.store_lines,
+                                                          chunk_lines)
+        return self._parses[chunk_lines]
 
 
 # ---------------------------------------------------------------- plan builders

@@ -24,7 +24,9 @@ file, however large, has to be handled by one task:
    span's first line and joined with line feeds.
 
 The only shuffle of the line table is keyed by ``(file_name, chunk)``, so
-a file with a third of all lines is still spread over many tasks.
+a file with a third of all lines is still spread over many tasks. The
+chunk table is checkpointed (written to the session's checkpoint folder),
+so building the parse runs one small job.
 """
 
 from __future__ import annotations
@@ -211,7 +213,10 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
         F.floor((F.col("line_no") - 1) / chunk_lines).cast("int").alias("chunk"),
         F.expr(quote_parity_sql("line")).alias("odd"),
     )
-    chunks = _chunk_states(lines)
+    # The chunk table is small (one row per chunk_lines lines) and feeds
+    # three branches that need different columns of it; written once to the
+    # checkpoint folder, it spares the line table two more passes.
+    chunks = _chunk_states(lines).checkpoint(eager=True)
     files = _file_facts(store_files, chunks)
     spans = _quoted_spans(chunks, chunk_lines)
 
