@@ -107,9 +107,24 @@ class WarehouseTable:
     def commit(self, df: DataFrame, run_date: str | None = None, kind: str = "load",
                batch_id: int | None = None, clock: str | None = None) -> int:
         """Write ``df`` as the next version, then publish it with one commit record."""
+        return self.commit_parts({"": df}, run_date, kind, batch_id, clock)
+
+    def commit_parts(self, parts: dict[str, DataFrame], run_date: str | None = None,
+                     kind: str = "load", batch_id: int | None = None,
+                     clock: str | None = None) -> int:
+        """Write several tables as one version (one subfolder each), published together."""
         head = self.latest()
         version = 0 if head is None else head.version + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{name}" if name else path)
         self._append_log(version, path, run_date, kind, batch_id, clock)
         return version
+
+    def read_part(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """One table of the latest version written by :meth:`commit_parts`; None before any."""
+        head = self.latest()
+        if head is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{head.path}/{name}")
