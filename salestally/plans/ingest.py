@@ -66,7 +66,8 @@ def incremental_store_ingest(spark: SparkSession, tables_dir: str,
     window = ((F.col("delivered_at") > F.lit(_instant(since)))
               & (F.col("delivered_at") <= F.lit(_instant(until))))
     new_files = sources.store_files.where(window).join(taken, "file_name", "left_anti")
-    parse = parse_store_files(new_files, sources.store_lines, chunk_lines)
+    lines = sources.store_lines.join(new_files.select("file_name"), "file_name", "left_semi")
+    parse = parse_store_files(new_files, lines, chunk_lines)
 
     run = uuid.uuid4().hex[:12]
     parse.rejected().write.parquet(f"{out_dir}/quarantine/run={run}")

@@ -99,10 +99,12 @@ def _chunk_states(lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("last_line"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
     ).withColumn("n_odd", F.size("odd_lines"))
-    by_file = Window.partitionBy("file_name").orderBy("chunk")
+    # Both directions use frames that grow from the partition start, which
+    # Spark evaluates in one pass; a frame ending at the partition end would
+    # be recomputed for every row.
     whole_file = Window.partitionBy("file_name")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_file.rowsBetween(1, Window.unboundedFollowing)
+    before = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    after = whole_file.orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (chunks
             .withColumn("first_odd", F.when(F.col("n_odd") > 0, F.element_at("odd_lines", 1)))
             .withColumn("odd_before", F.coalesce(F.sum("n_odd").over(before), F.lit(0)))

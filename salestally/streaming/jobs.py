@@ -94,7 +94,13 @@ def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.committed_batches():
             return
-        parse = parse_store_files(batch, store_lines, chunk_lines)
+        # Only this batch's lines are read. With a file limit per trigger the
+        # batch's file list has a known bound and is broadcast.
+        names = batch.select("file_name")
+        if max_files_per_trigger:
+            names = F.broadcast(names)
+        lines = store_lines.join(names, "file_name", "left_semi")
+        parse = parse_store_files(batch, lines, chunk_lines)
         (parse.rejected().write.mode("overwrite")
          .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         delta = totals_by_product(drop_incomplete(parse.sales(), SALES_COLUMNS))
