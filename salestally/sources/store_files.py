@@ -185,6 +185,7 @@ def _typed_records(records: DataFrame) -> DataFrame:
 
 
 def _finish(bound: DataFrame) -> DataFrame:
+    """Give each bound record its reason and its typed values (null when rejected)."""
     valid = " AND ".join(f"(text_{c} IS NULL OR {PARSERS_SQL[c](f'text_{c}')} IS NOT NULL)"
                          for c in _COLUMNS)
     reason = (f"CASE WHEN too_long THEN '{EXTRA_FIELDS}' "
