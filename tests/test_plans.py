@@ -24,8 +24,8 @@ def test_online_filters_and_columns_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(sale_date,2025-05-31)" in scan
     for column in ("product_id", "quantity", "sale_amount"):
         assert f"IsNotNull({column})" in scan
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
-    assert sorted(f.split(":")[0] for f in schema.split(",")) == \
+    schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
+    assert sorted(re.findall(r"(\w+):", schema)) == \
         ["product_id", "quantity", "sale_amount", "sale_date"]
 
 
