@@ -42,22 +42,24 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str] = (
     default = default or {}
     measures = [c for c in updates.columns if c not in keys]
     kept = [c for c in keep if c in target.columns and c not in updates.columns]
-    t = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c not in keys])
+    t = (target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c not in keys])
+         .withColumn("_in_target", F.lit(True)))
     u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in measures]).withColumn("_updated", F.lit(True))
     joined = t.join(u, keys, "full_outer")
     upd = F.col("_updated").isNotNull()
+    existing = F.col("_in_target").isNotNull()
     cols = [F.col(k) for k in keys]
     for c in target.columns:
         if c in keys:
             continue
+        old = F.col(f"_old_{c}")
         if c in measures:
-            cols.append(F.when(upd, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c))
-        elif c in kept:
-            fill = default.get(c, F.lit(None)).cast(target.schema[c].dataType)
-            cols.append(F.coalesce(F.col(f"_old_{c}"), F.when(upd, fill)).alias(c)
-                        if c in default else F.col(f"_old_{c}").alias(c))
+            cols.append(F.when(upd, F.col(f"_new_{c}")).otherwise(old).alias(c))
+        elif c in kept and c in default:
+            fill = default[c].cast(target.schema[c].dataType)
+            cols.append(F.when(existing, old).otherwise(fill).alias(c))
         else:
-            cols.append(F.col(f"_old_{c}").alias(c))
+            cols.append(old.alias(c))
     for c in measures:
         if c not in target.columns:
             cols.append(F.col(f"_new_{c}").alias(c))

@@ -150,3 +150,16 @@ def test_duplicate_or_null_update_keys_fail(spark):
                                 "product_id bigint, total_quantity bigint, total_sale_amount decimal(28,2)")
     with pytest.raises(ValueError):
         check_unique_keys(bad, ["product_id"])
+
+
+def test_refresh_keeps_created_at_of_existing_rows_even_null(spark, odd, out_dir):
+    got = {r.product_id: r.created_at for r in
+           daily.daily_refresh(spark, odd, run_date=RUN, out_dir=out_dir).collect()}
+    old = {r["product_id"]: r["created_at"] for r in pp.table(odd, "sales_aggregated")}
+    assert any(v is None for v in old.values())
+    for pid, created in old.items():
+        want = None if created is None else created.replace(tzinfo=None)
+        have = None if got[pid] is None else got[pid].replace(tzinfo=None)
+        assert have == want
+    new = set(got) - set(old)
+    assert new and all(got[p] is not None for p in new)
