@@ -31,11 +31,13 @@ from salestally.operators.sales import (
     union_sources,
 )
 from salestally.operators.upsert import check_unique_keys, upsert_by_key
+from salestally.plans.store_state import take_new_store_files
 from salestally.schemas import (
     SALES_COLUMNS,
     STORE_RECORDS,
     TOTALS,
     SALES,
+    TOTAL_AMOUNT,
     WAREHOUSE_TOTALS,
 )
 from salestally.session import run_folder
@@ -222,9 +224,23 @@ def load_totals(spark: SparkSession, tables_dir: str, run_date: dt.date | str |
     return table.read()
 
 
+def add_store_totals(online: DataFrame, store_totals: DataFrame) -> DataFrame:
+    """Per-product totals of online rows plus already summed store totals.
+
+    Equal to :func:`consolidate` over the online rows and the store records
+    behind ``store_totals``: exact sums add up per product.
+    """
+    parts = consolidate(online).unionByName(
+        store_totals.select("product_id", "total_quantity", "total_sale_amount"))
+    return parts.groupBy("product_id").agg(
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_sale_amount").cast(TOTAL_AMOUNT).alias("total_sale_amount"))
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str | None = None,
                   out_dir: str | None = None, warehouse_dir: str | None = None,
-                  chunk_lines: int = DEFAULT_CHUNK_LINES, force: bool = False) -> DataFrame:
+                  chunk_lines: int = DEFAULT_CHUNK_LINES, force: bool = False,
+                  store_state_dir: str | None = None) -> DataFrame:
     """Refresh the warehouse totals for one run date, end to end.
 
     Extracts recent online sales and every readable store record (writing
@@ -232,6 +248,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     into the warehouse table in one commit. A run date that already has a
     commit is not applied again unless ``force``, so repeating or
     restarting the job leaves the table as one clean run would.
+
+    With ``store_state_dir``, store files are read once across runs: the
+    run takes in only files not yet recorded there and adds the kept
+    per-product store totals, instead of reading every file again.
     """
     run_date = as_date(run_date)
     out_dir = out_dir or run_folder(spark, "daily_refresh")
@@ -240,10 +260,16 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
         return table.read()
     sources = Sources.read(spark, tables_dir)
     stage = attempt_folder(out_dir)
-    records, files = stage_store_records(spark, sources, f"{stage}/store_records", chunk_lines)
-    write_quarantine(records, files, f"{stage}/quarantine")
-    totals = consolidate(online_extract(sources.online_sales, run_date),
-                         records.where(F.col("reason").isNull()))
+    online = online_extract(sources.online_sales, run_date)
+    if store_state_dir is not None:
+        store_totals = take_new_store_files(spark, sources.store_files, sources.store_lines,
+                                            store_state_dir, f"{stage}/quarantine",
+                                            chunk_lines=chunk_lines)
+        totals = add_store_totals(online, store_totals)
+    else:
+        records, files = stage_store_records(spark, sources, f"{stage}/store_records", chunk_lines)
+        write_quarantine(records, files, f"{stage}/quarantine")
+        totals = consolidate(online, records.where(F.col("reason").isNull()))
     table.commit(refreshed_table(table.read(), totals, run_date), str(run_date), "daily")
     return table.read()
 

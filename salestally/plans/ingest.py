@@ -3,38 +3,23 @@
 Each run takes the files delivered after ``since`` and at or before
 ``until`` that no earlier run has taken, reads them as CSV records,
 quarantines what cannot be read and adds the complete records to running
-per-product totals. The totals and the list of taken files are written
-as one version of a small state table and published by one commit, so a
-run stopped at any point leaves the state as before it, and the next run
-takes exactly the files not yet recorded.
-
-Because every file is taken once, a product's count of contributing files
-adds up across runs just like its sums.
+per-product totals (see :mod:`salestally.plans.store_state`). A run stopped
+at any point leaves the state as before it, and the next run takes
+exactly the files not yet recorded. Because every file is taken once, a
+product's count of contributing files adds up across runs like its sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salestally.operators.sales import drop_incomplete
 from salestally.plans.daily import Sources
-from salestally.schemas import SALES_COLUMNS, TOTAL_AMOUNT
+from salestally.plans.store_state import take_new_store_files
 from salestally.session import run_folder
-from salestally.sinks.warehouse import WarehouseTable
-from salestally.sources.store_files import DEFAULT_CHUNK_LINES, parse_store_files
-
-INGEST_TOTALS = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("total_quantity", T.LongType()),
-    T.StructField("total_sale_amount", TOTAL_AMOUNT),
-    T.StructField("files", T.LongType()),
-])
-TAKEN_FILES = T.StructType([T.StructField("file_name", T.StringType())])
+from salestally.sources.store_files import DEFAULT_CHUNK_LINES
 
 
 def _instant(value: dt.datetime | str) -> dt.datetime:
@@ -55,33 +40,8 @@ def incremental_store_ingest(spark: SparkSession, tables_dir: str,
     and restarts.
     """
     out_dir = out_dir or run_folder(spark, "incremental_store_ingest")
-    state = WarehouseTable(spark, f"{out_dir}/state")
-    totals = state.read_part("totals", INGEST_TOTALS)
-    taken = state.read_part("files", TAKEN_FILES)
-    if totals is None:
-        totals = spark.createDataFrame([], INGEST_TOTALS)
-        taken = spark.createDataFrame([], TAKEN_FILES)
-
     sources = Sources.read(spark, tables_dir)
     window = ((F.col("delivered_at") > F.lit(_instant(since)))
               & (F.col("delivered_at") <= F.lit(_instant(until))))
-    new_files = sources.store_files.where(window).join(taken, "file_name", "left_anti")
-    lines = sources.store_lines.join(new_files.select("file_name"), "file_name", "left_semi")
-    parse = parse_store_files(new_files, lines, chunk_lines)
-
-    run = uuid.uuid4().hex[:12]
-    parse.rejected().write.parquet(f"{out_dir}/quarantine/run={run}")
-    complete = drop_incomplete(parse.sales(), SALES_COLUMNS)
-    added = complete.groupBy("product_id").agg(
-        F.sum("quantity").alias("q"), F.sum("sale_amount").alias("a"),
-        F.countDistinct("file_name").alias("f"))
-    zero = {"q": F.lit(0).cast("bigint"), "a": F.lit(0).cast(TOTAL_AMOUNT), "f": F.lit(0).cast("bigint")}
-    merged = totals.join(added, "product_id", "full_outer").select(
-        "product_id",
-        (F.coalesce("total_quantity", zero["q"]) + F.coalesce("q", zero["q"])).alias("total_quantity"),
-        (F.coalesce("total_sale_amount", zero["a"]) + F.coalesce("a", zero["a"]))
-        .cast(TOTAL_AMOUNT).alias("total_sale_amount"),
-        (F.coalesce("files", zero["f"]) + F.coalesce("f", zero["f"])).alias("files"))
-    now_taken = taken.unionByName(new_files.select("file_name"))
-    state.commit_parts({"totals": merged, "files": now_taken}, kind="ingest")
-    return state.read_part("totals", INGEST_TOTALS)
+    return take_new_store_files(spark, sources.store_files, sources.store_lines,
+                                f"{out_dir}/state", f"{out_dir}/quarantine", window, chunk_lines)

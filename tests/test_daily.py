@@ -163,3 +163,13 @@ def test_refresh_keeps_created_at_of_existing_rows_even_null(spark, odd, out_dir
         assert have == want
     new = set(got) - set(old)
     assert new and all(got[p] is not None for p in new)
+
+
+def test_refresh_with_store_state_equals_full_reading(spark, odd, out_dir):
+    import os
+    full, kept = os.path.join(out_dir, "full"), os.path.join(out_dir, "kept")
+    state = os.path.join(out_dir, "store_state")
+    for day in (RUN, RUN + dt.timedelta(days=1)):
+        a = daily.daily_refresh(spark, odd, run_date=day, out_dir=full)
+        b = daily.daily_refresh(spark, odd, run_date=day, out_dir=kept, store_state_dir=state)
+        assert pp.multiset(a.collect()) == pp.multiset(b.collect())
