@@ -35,11 +35,14 @@ TAKEN_FILES = T.StructType([T.StructField("file_name", T.StringType())])
 
 def take_new_store_files(spark: SparkSession, store_files: DataFrame, store_lines: DataFrame,
                          state_dir: str, quarantine_dir: str, select: Column | None = None,
-                         chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+                         chunk_lines: int = DEFAULT_CHUNK_LINES,
+                         broadcast_files: bool = False) -> DataFrame:
     """Add the files of ``store_files`` (matching ``select``) not yet taken; return the totals.
 
     Unreadable records and files of this run go to
-    ``quarantine_dir/run=<id>``.
+    ``quarantine_dir/run=<id>``. Set ``broadcast_files`` only when the
+    number of files offered is bounded (a stream batch with a file limit):
+    their names are then broadcast to pick their lines.
     """
     state = WarehouseTable(spark, state_dir)
     totals = state.read_part("totals", STORE_TOTALS)
@@ -50,7 +53,9 @@ def take_new_store_files(spark: SparkSession, store_files: DataFrame, store_line
 
     candidates = store_files if select is None else store_files.where(select)
     new_files = candidates.join(taken, "file_name", "left_anti")
-    lines = store_lines.join(new_files.select("file_name"), "file_name", "left_semi")
+    names = new_files.select("file_name")
+    lines = store_lines.join(F.broadcast(names) if broadcast_files else names, "file_name",
+                             "left_semi")
     parse = parse_store_files(new_files, lines, chunk_lines)
 
     parse.rejected().write.parquet(f"{quarantine_dir}/run={uuid.uuid4().hex[:12]}")

@@ -8,16 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "salestally",
+def build_session(master: str | None = None, app_name: str = "salestally",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs expect.
 
     UTC session time (dates and run cut-offs are UTC), adaptive query
     execution with partition coalescing and skew-join splitting, and the
-    UI off. On a cluster, pass ``shuffle_partitions`` sized so that one
-    shuffle partition fits comfortably in an executor's memory.
+    UI off. ``master`` is left to spark-submit when not given. On a
+    cluster, pass ``shuffle_partitions`` sized so that one shuffle
+    partition fits comfortably in an executor's memory.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -33,7 +33,8 @@ from salestally.schemas import (
 )
 from salestally.session import run_folder
 from salestally.sinks.warehouse import WarehouseTable
-from salestally.sources.store_files import DEFAULT_CHUNK_LINES, parse_store_files
+from salestally.plans.store_state import STORE_TOTALS, take_new_store_files
+from salestally.sources.store_files import DEFAULT_CHUNK_LINES
 from salestally.sources.tables import read_table, table_path
 
 
@@ -78,37 +79,30 @@ def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Per-product store totals, kept current as store files are delivered.
 
     The store_files table (or ``store_files_path``) is watched as a stream
-    of delivered files; each batch's files are read from the store_lines
-    table as CSV records, unreadable
-    records and files go to ``out_dir/quarantine/batch_id=N`` and complete
-    records are added to the running totals in ``out_dir/totals``. Returns
-    the totals as committed after the last batch.
+    of delivered files. Each batch's files are taken into the running
+    totals of :mod:`salestally.plans.store_state` (``out_dir/state``):
+    files already taken are skipped, so a replayed batch adds nothing, and
+    unreadable records and files go to ``out_dir/quarantine``. Returns the
+    totals as committed after the last batch.
     """
     out_dir = out_dir or run_folder(spark, "stream_store_totals")
     store_files_path = store_files_path or table_path(tables_dir, "store_files")
     store_lines = read_table(spark, tables_dir, "store_lines")
-    table = WarehouseTable(spark, f"{out_dir}/totals")
-    if table.latest() is None:
-        table.commit(spark.createDataFrame([], TOTALS), kind="initial")
+    state_dir = f"{out_dir}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_batches():
-            return
-        # Only this batch's lines are read. With a file limit per trigger the
-        # batch's file list has a known bound and is broadcast.
-        names = batch.select("file_name")
-        if max_files_per_trigger:
-            names = F.broadcast(names)
-        lines = store_lines.join(names, "file_name", "left_semi")
-        parse = parse_store_files(batch, lines, chunk_lines)
-        (parse.rejected().write.mode("overwrite")
-         .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
-        delta = totals_by_product(drop_incomplete(parse.sales(), SALES_COLUMNS))
-        table.commit(add_totals(table.read(), delta, ["product_id"]), kind="batch", batch_id=batch_id)
+        # With a file limit per trigger the batch's file list has a known
+        # bound, so its names may be broadcast to pick the batch's lines.
+        take_new_store_files(spark, batch, store_lines, state_dir, f"{out_dir}/quarantine",
+                             chunk_lines=chunk_lines,
+                             broadcast_files=bool(max_files_per_trigger))
 
     _run(_file_stream(spark, store_files_path, STORE_FILES, max_files_per_trigger), handle,
          f"{out_dir}/checkpoint", available_now, max_files_per_trigger)
-    return table.read()
+    totals = WarehouseTable(spark, state_dir).read_part("totals", STORE_TOTALS)
+    if totals is None:
+        return spark.createDataFrame([], TOTALS)
+    return totals.select(*TOTALS.fieldNames())
 
 
 def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
