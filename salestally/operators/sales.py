@@ -8,7 +8,7 @@ to the scans and prune unused columns.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -110,8 +110,3 @@ def conform_types(df: DataFrame, schema: T.StructType = SALES,
         exprs.append(f"{value} AS `{field.name}`")
     others = [f"`{c}`" for c in df.columns if c not in schema.fieldNames()]
     return df.selectExpr(*exprs, *others)
-
-
-def stack_sales(frames: Iterable[DataFrame]) -> DataFrame:
-    """Project each source to the three sales columns and stack them."""
-    return union_sources(*[project_columns(f) for f in frames])

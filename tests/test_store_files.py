@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from salestally.sources.store_files import parse_store_files
 from salestally.sources.tables import read_table
@@ -86,3 +87,27 @@ def test_handmade_files_any_chunk_size(spark, chunk_lines):
     rejected = sorted((r.file_name, r.line_no, r.reason) for r in parse.rejected().collect())
     assert rejected == [("a.csv", 8, "bad_number"), ("a.csv", 9, "bad_number"),
                         ("a.csv", 10, "extra_fields"), ("b.csv", 1, "missing_column")]
+
+
+def test_column_helpers(spark):
+    from decimal import Decimal
+
+    from salestally.functions import cell_at, csv_cells, null_if_missing, parse_number
+
+    # Invented records: a quoted cell with a comma and doubled quotes, a token.
+    df = spark.createDataFrame([('7,"a, ""b""",3.0,1.005', 3), ("8,x,NA,2", 3)], "r string, p int")
+    out = (df.withColumn("cells", csv_cells("r"))
+           .withColumn("second", cell_at("cells", "p"))
+           .withColumn("qty_text", F.element_at("cells", 3))
+           .withColumn("qty_text", null_if_missing("qty_text"))
+           .withColumn("qty", parse_number("quantity", "qty_text"))
+           .withColumn("amount", parse_number("sale_amount", "second")))
+    rows = out.select("cells", "qty", "amount").collect()
+    assert rows[0].cells == ["7", '"a, ""b"""', "3.0", "1.005"]
+    assert (rows[0].qty, rows[0].amount) == (3, Decimal("3.00"))
+    assert (rows[1].qty, rows[1].amount) == (None, None)
+    two = out.select(cell_at("cells", "p").alias("c")).collect()
+    assert [r.c for r in two] == ["3.0", "NA"]
+    amount = spark.range(1).select(F.lit("1.005").alias("x")).select(
+        parse_number("sale_amount", "x").alias("a")).collect()[0].a
+    assert amount == Decimal("1.01")
