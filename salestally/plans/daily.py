@@ -349,7 +349,7 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     return table.read()
 
 
-# Reference SQL (DuckDB dialect, tables as views) for the online extract;
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the online extract;
 # {run_date} is an ISO date.
 EXTRACT_ONLINE_SQL = """
 SELECT product_id, quantity, sale_amount

@@ -158,7 +158,7 @@ def upsert_change_report(spark: SparkSession, tables_dir: str,
                        "new_quantity", "new_amount")
 
 
-# Reference SQL (DuckDB dialect, tables as views) for the online and file
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the online and file
 # checks above.
 DUPLICATE_ONLINE_SALES_SQL = """
 SELECT sale_id, count(*) AS copies, any_value(product_id) AS product_id,
