@@ -349,8 +349,8 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     return table.read()
 
 
-# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the online extract;
-# {run_date} is an ISO date.
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests)
+# for the online extract; {run_date} is an ISO date.
 EXTRACT_ONLINE_SQL = """
 SELECT product_id, quantity, sale_amount
 FROM online_sales

@@ -158,8 +158,8 @@ def upsert_change_report(spark: SparkSession, tables_dir: str,
                        "new_quantity", "new_amount")
 
 
-# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the online and file
-# checks above.
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests)
+# for the online and file checks above.
 DUPLICATE_ONLINE_SALES_SQL = """
 SELECT sale_id, count(*) AS copies, any_value(product_id) AS product_id,
        any_value(quantity) AS quantity, any_value(sale_amount) AS sale_amount,

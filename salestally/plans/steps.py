@@ -88,8 +88,9 @@ def exported_warehouse_table(spark: SparkSession, tables_dir: str,
     return read_csv_folder(spark, path, WAREHOUSE_TOTALS)
 
 
-# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the steps that read
-# only the online and warehouse tables; {run_date} is an ISO date.
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests)
+# for the steps that read only the online and warehouse tables; {run_date} is
+# an ISO date.
 PROJECTED_ONLINE_SALES_SQL = "SELECT product_id, quantity, sale_amount FROM online_sales"
 
 RECENT_ONLINE_SALES_SQL = """

@@ -40,6 +40,7 @@ def scan_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_aggregated")
 
 
-# SQL stating the same result (DuckDB dialect, tables as views; used by tests) for the two table scans.
+# SQL stating the same result (DuckDB dialect, tables as views; used by tests)
+# for the two table scans.
 SCAN_ONLINE_SALES_SQL = "SELECT * FROM online_sales"
 SCAN_TOTALS_TABLE_SQL = "SELECT * FROM sales_aggregated"
