@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "salestally",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: int = 128 * 1024 * 1024, **conf: str) -> SparkSession:
     """A session with the settings the jobs expect.
 
     UTC session time (dates and run cut-offs are UTC), adaptive query
     execution with partition coalescing and skew-join splitting, and the
-    UI off. ``master`` is left to spark-submit when not given. On a
-    cluster, pass ``shuffle_partitions`` sized so that one shuffle
-    partition fits comfortably in an executor's memory.
+    UI off. ``master`` is left to spark-submit when not given.
+
+    Sizing: ``partition_bytes`` is both the target size of a file split
+    and the size adaptive execution aims for when it merges or splits
+    shuffle partitions. ``shuffle_partitions`` is the upper bound it starts
+    from; on a cluster set it to about the largest shuffle's bytes divided
+    by ``partition_bytes`` (for example 20000 for a few terabytes) and let
+    adaptive execution coalesce the smaller shuffles.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "salestally",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+               .config("spark.sql.files.maxPartitionBytes", str(partition_bytes))
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
