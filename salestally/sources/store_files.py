@@ -9,7 +9,10 @@ and missing-value tokens become nulls.
 
 How it scales. A record can only span lines inside a quoted field, and a
 line ends inside quotes exactly when the running count of double quotes
-in its file is odd. That running count is computed in two levels so no
+in its file is odd. (This holds because a field that contains a quote is
+itself quoted, as the files are written; a stray quote in the middle of an
+unquoted field would open a quoted span here, while some CSV readers keep
+it as a literal character.) That running count is computed in two levels so no
 file, however large, has to be handled by one task:
 
 1. Lines are cut into chunks of ``chunk_lines`` consecutive line numbers.
