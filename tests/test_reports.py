@@ -187,3 +187,19 @@ def test_estimates_within_bounds(spark, data):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, est, rel_tol=1e-12)]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_history_dates_are_replaceable_alone(spark, sf001, out_dir):
+    import glob
+    import os
+
+    full = reports.daily_product_totals(spark, sf001, out_dir=out_dir)
+    before = {r.sale_date: r for r in full.groupBy("sale_date").count().collect()}
+    day = sorted(before)[len(before) // 2]
+    others = sorted(p for p in glob.glob(f"{out_dir}/daily_product_totals/sale_date=*")
+                    if not p.endswith(str(day)))
+    stamps = {p: os.path.getmtime(p) for p in others}
+    again = reports.daily_product_totals(spark, sf001, out_dir=out_dir, dates=[day])
+    after = {r.sale_date: r for r in again.groupBy("sale_date").count().collect()}
+    assert after == before
+    assert {p: os.path.getmtime(p) for p in others} == stamps
