@@ -36,6 +36,24 @@ def strip_line_end_sql(line: str, first_line: str | None = None) -> str:
             f"THEN substr({text}, 2) ELSE {text} END)")
 
 
+# Quote state across a line break, as a CSV reader sees it: a quote opens
+# a quoted field only at the start of a cell; inside one, a doubled quote is
+# text and a single quote closes it; any other quote is an ordinary
+# character. "Outside" means the line starts a new record.
+_INSIDE_RUN = r'(?:[^"]++|"")*+'
+_ANY_CELL = rf'(?:"{_INSIDE_RUN}"[^,]*+|[^,"][^,]*+|)'
+OPENS_FROM_OUTSIDE = rf'^(?:{_ANY_CELL},)*+"{_INSIDE_RUN}$'
+STAYS_INSIDE = rf'^{_INSIDE_RUN}$'
+REOPENS_FROM_INSIDE = rf'^{_INSIDE_RUN}"[^,]*+(?:,{_ANY_CELL})*+,"{_INSIDE_RUN}$'
+
+
+def ends_inside_sql(text: str, starts_inside: bool) -> str:
+    """Whether the line ends inside an open quoted field, given where it starts."""
+    if not starts_inside:
+        return f"({text} RLIKE r'{OPENS_FROM_OUTSIDE}')"
+    return f"({text} RLIKE r'{STAYS_INSIDE}' OR {text} RLIKE r'{REOPENS_FROM_INSIDE}')"
+
+
 def quote_parity_sql(text: str) -> str:
     """1 when the text holds an odd number of double quotes, else 0.
 

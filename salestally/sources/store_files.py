@@ -7,20 +7,18 @@ would: the header names the columns, cells bind by name, quoted fields may
 contain commas, doubled quotes and line breaks, blank lines are skipped,
 and missing-value tokens become nulls.
 
-How it scales. A record can only span lines inside a quoted field, and a
-line ends inside quotes exactly when the running count of double quotes
-in its file is odd. (This holds because a field that contains a quote is
-itself quoted, as the files are written; a stray quote in the middle of an
-unquoted field would open a quoted span here, while some CSV readers keep
-it as a literal character.) That running count is computed in two levels so no
-file, however large, has to be handled by one task:
+How it scales. A record can only span lines inside a quoted field. Each
+line with a quote is a transition of the quote state (where it ends, for a
+start outside or inside quotes, as a CSV reader sees it); other lines keep
+the state. The running state is computed in two levels so no file, however
+large, has to be handled by one task:
 
 1. Lines are cut into chunks of ``chunk_lines`` consecutive line numbers.
-   A partial aggregation keeps, per chunk, the line numbers holding an odd
-   number of quotes (at most ``chunk_lines`` values).
-2. A window over the small chunk table sums those counts per file, which
-   gives every chunk its quote state at its first line, and pairs the odd
-   lines into quoted spans: the lines from an opening quote to its close.
+   A partial aggregation keeps, per chunk, its quote lines (at most
+   ``chunk_lines``) and folds them into the chunk's own transition.
+2. Running windows over the small chunk table give every chunk its state
+   at its first line; from it each quote line's state before and after,
+   and so the quoted spans: the lines from an opening quote to its close.
 3. Lines join their chunk on ``(file_name, chunk)``, which also brings the
    file's header positions and store facts. Lines outside every span are
    records on their own. Lines inside a span (rare) are grouped by the
@@ -42,7 +40,7 @@ from pyspark.sql import functions as F
 from salestally.functions.csv_text import (
     cell_at_sql,
     csv_cells_sql,
-    quote_parity_sql,
+    ends_inside_sql,
     strip_line_end_sql,
     unquote_cell_sql,
 )
@@ -90,31 +88,60 @@ class StoreParse:
         return bad_records.unionByName(bad_files)
 
 
-def _chunk_states(lines: DataFrame) -> DataFrame:
-    """Per chunk: its odd-quote lines, the quote state at its start and the file's header.
+# The quote state a chunk of lines leaves behind, as a function of the state
+# it starts in: "o" for a start outside quotes, "i" for a start inside.
+_COMPOSE = ("aggregate(quote_lines, named_struct('o', false, 'i', true), (acc, x) -> "
+            "named_struct('o', IF(acc.o, x.i2i, x.o2i), 'i', IF(acc.i, x.i2i, x.o2i)))")
+# Each quote line's state before and after it, from the chunk's start state.
+_STEPS = ("aggregate(quote_lines, named_struct('s', starts_inside, 'steps', "
+          "filter(array(named_struct('line_no', 0, 'before', false, 'after', false)), x -> false)), "
+          "(acc, x) -> named_struct('s', IF(acc.s, x.i2i, x.o2i), 'steps', concat(acc.steps, "
+          "array(named_struct('line_no', x.line_no, 'before', acc.s, "
+          "'after', IF(acc.s, x.i2i, x.o2i)))))).steps")
+
 
-    The header (line 1) is picked up by the same partial aggregation and
-    spread to every chunk of its file by the window, so no separate pass
-    over the lines is needed for it.
+def _chunk_states(lines: DataFrame) -> DataFrame:
+    """Per chunk: the quote state at its start, its quote lines' states and the file's header.
+
+    A line without a quote leaves the state as it is; every other line is
+    a transition (where it ends for a start outside or inside quotes).
+    Within a chunk the transitions are folded in line order (at most
+    ``chunk_lines`` of them). Across the chunks of a file the fold is a
+    running window: a chunk whose end state does not depend on its start
+    fixes the state, and a chunk that flips it counts; the state at a
+    chunk's start follows from the last fixing chunk and the flips since.
+    The header (line 1) is picked up by the same aggregation and spread to
+    every chunk of its file.
     """
+    changes = ~(~F.col("o2i") & F.col("i2i"))
     chunks = lines.groupBy("file_name", "chunk").agg(
-        F.sort_array(F.collect_list(F.when(F.col("odd") == 1, F.col("line_no")))).alias("odd_lines"),
+        F.sort_array(F.collect_list(F.when(F.col("quoted") & changes,
+                                           F.struct("line_no", "o2i", "i2i")))).alias("quote_lines"),
         F.max("line_no").alias("last_line"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-    ).withColumn("n_odd", F.size("odd_lines"))
-    # Both directions use frames that grow from the partition start, which
-    # Spark evaluates in one pass; a frame ending at the partition end would
-    # be recomputed for every row.
+    ).withColumn("f", F.expr(_COMPOSE))
+    # Frames that grow from the partition start are evaluated in one pass;
+    # a frame ending at the partition end would be recomputed for every row.
     whole_file = Window.partitionBy("file_name")
     before = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    upto = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     after = whole_file.orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (chunks
-            .withColumn("first_odd", F.when(F.col("n_odd") > 0, F.element_at("odd_lines", 1)))
-            .withColumn("odd_before", F.coalesce(F.sum("n_odd").over(before), F.lit(0)))
-            .withColumn("next_odd", F.min("first_odd").over(after))
-            .withColumn("file_last_line", F.max("last_line").over(whole_file))
-            .withColumn("header_line", F.max("first_line").over(whole_file))
-            .withColumn("header_line", F.expr(strip_line_end_sql("header_line", "true"))))
+    fixes = F.col("f.o") == F.col("f.i")
+    flips = (F.col("f.o") & ~F.col("f.i")).cast("int")
+    states = (chunks
+              .withColumn("flips_upto", F.sum(flips).over(upto))
+              .withColumn("last_fix", F.last(F.when(fixes, F.struct(
+                  F.col("f.o").alias("state"), F.col("flips_upto").alias("flips"))), True).over(before))
+              .withColumn("flips_since", F.col("flips_upto") - flips
+                          - F.coalesce(F.col("last_fix.flips"), F.lit(0)))
+              .withColumn("starts_inside", F.coalesce(F.col("last_fix.state"), F.lit(False))
+                          != (F.col("flips_since") % 2 == 1))
+              .withColumn("steps", F.expr(_STEPS))
+              .withColumn("first_close", F.expr("try_element_at(filter(quote_lines, x -> NOT x.i2i), 1).line_no"))
+              .withColumn("next_close", F.min("first_close").over(after))
+              .withColumn("file_last_line", F.max("last_line").over(whole_file))
+              .withColumn("header_line", F.max("first_line").over(whole_file)))
+    return states.withColumn("header_line", F.expr(strip_line_end_sql("header_line", "true")))
 
 
 def _file_facts(store_files: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -142,21 +169,22 @@ def _file_facts(store_files: DataFrame, chunks: DataFrame) -> DataFrame:
 def _quoted_spans(chunks: DataFrame, chunk_lines: int) -> DataFrame:
     """Line ranges of records that continue over a line break inside quotes.
 
-    An odd-quote line opens a quoted field when the number of odd-quote
-    lines before it in the file is even; the field closes at the next
-    odd-quote line, or runs to the end of the file when there is none.
-    Each span is listed once per chunk it touches, so lines can find their
-    span with an equi-join on ``(file_name, chunk)``.
+    A span opens at a line that starts outside quotes and ends inside, and
+    closes at the next line that ends outside: later in the same chunk, or
+    the first closing line of a following chunk, or the end of the file
+    when the quote never closes. Each span is listed once per chunk it
+    touches, so lines find their span with an equi-join on
+    ``(file_name, chunk)``.
     """
     opened = chunks.select(
-        "file_name", "odd_before", "next_odd", "file_last_line", "odd_lines",
-        F.posexplode("odd_lines").alias("i", "span_open"),
-    ).where((F.col("odd_before") + F.col("i")) % 2 == 0)
-    following = F.when(F.col("i") + 1 < F.size("odd_lines"),
-                       F.element_at("odd_lines", (F.col("i") + 2).cast("int")))
+        "file_name", "next_close", "file_last_line", "steps",
+        F.posexplode("steps").alias("i", "step"),
+    ).where(~F.col("step.before") & F.col("step.after"))
+    in_chunk = F.expr("try_element_at(filter(slice(steps, i + 2, size(steps)), "
+                      "x -> NOT x.after), 1).line_no")
     spans = opened.select(
-        "file_name", "span_open",
-        F.coalesce(following, F.col("next_odd"), F.col("file_last_line")).alias("span_close"),
+        "file_name", F.col("step.line_no").alias("span_open"),
+        F.coalesce(in_chunk, F.col("next_close"), F.col("file_last_line")).alias("span_close"),
     )
     first_chunk = F.floor((F.col("span_open") - 1) / chunk_lines).cast("int")
     last_chunk = F.floor((F.col("span_close") - 1) / chunk_lines).cast("int")
@@ -214,10 +242,13 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
     """
     if chunk_lines < 1:
         raise ValueError("chunk_lines must be positive")
+    text = strip_line_end_sql("line", "line_no = 1")
     lines = store_lines.select(
         "file_name", "line_no", "line",
         F.floor((F.col("line_no") - 1) / chunk_lines).cast("int").alias("chunk"),
-        F.expr(quote_parity_sql("line")).alias("odd"),
+        F.col("line").contains('"').alias("quoted"),
+        F.expr(f"contains(line, '\"') AND {ends_inside_sql(text, False)}").alias("o2i"),
+        F.expr(f"NOT contains(line, '\"') OR {ends_inside_sql(text, True)}").alias("i2i"),
     )
     # The chunk table is small (one row per chunk_lines lines) and feeds
     # three branches that need different columns of it; written once to the
@@ -228,7 +259,7 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
 
     readable = files.where(F.col("header_ok")).drop("header_ok", "header_line")
     chunk_facts = chunks.select("file_name", "chunk").join(readable, "file_name")
-    text = F.expr(strip_line_end_sql("line", "line_no = 1"))
+    text = F.expr(text)
 
     in_span = ((F.col("file_name") == F.col("span_file")) & (F.col("chunk") == F.col("span_chunk"))
                & F.col("line_no").between(F.col("span_open"), F.col("span_close")))

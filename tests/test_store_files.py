@@ -111,3 +111,42 @@ def test_column_helpers(spark):
     amount = spark.range(1).select(F.lit("1.005").alias("x")).select(
         parse_number("sale_amount", "x").alias("a")).collect()[0].a
     assert amount == Decimal("1.01")
+
+
+# Invented files with quotes where a CSV reader takes them literally (in the
+# middle of an unquoted cell) or ends a quoted field early.
+STRAY = {
+    "s.csv": ["product_id,quantity,sale_amount,note",
+              '1,1,1.00,he said "hi',
+              "2,2,2.00,plain",
+              '3,3,3.00,x"y"z',
+              '4,4,4.00,"opens',
+              '"" still inside, a ""quote""',
+              'closes here" and more,',
+              '5,5,5.00,"a""b"c',
+              '6,6,6.00,"opens again',
+              'x"y',
+              "7,7,7.00,end"],
+    "t.csv": ["note,product_id,quantity,sale_amount",
+              'a"b,1,1,1.00',
+              '"open, 2,2,2.00',
+              "",
+              '3,3,3.00"',
+              "4,4,4,4.00"],
+}
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 1024])
+def test_stray_quotes_read_like_csv_module(spark, chunk_lines):
+    files, lines = _lines_frame(spark, STRAY)
+    got = Counter((r.file_name, r.line_no, r.product_id, r.quantity, r.sale_amount, r.reason,
+                   r.raw_record)
+                  for r in parse_store_files(files, lines, chunk_lines).records.collect())
+    file_rows = [dict(file_name=n, store_code="ST1", business_date=None, delivered_at=None)
+                 for n in STRAY]
+    line_rows = [dict(file_name=n, line_no=i + 1, line=t)
+                 for n, ls in STRAY.items() for i, t in enumerate(ls)]
+    records, _ = pp.read_store_files(file_rows, line_rows)
+    want = Counter((r["file"]["file_name"], r["line_no"], r["product_id"], r["quantity"],
+                    r["sale_amount"], r["reason"], r["raw_record"]) for r in records)
+    assert got == want
