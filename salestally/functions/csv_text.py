@@ -54,15 +54,6 @@ def ends_inside_sql(text: str, starts_inside: bool) -> str:
     return f"({text} RLIKE r'{STAYS_INSIDE}' OR {text} RLIKE r'{REOPENS_FROM_INSIDE}')"
 
 
-def quote_parity_sql(text: str) -> str:
-    """1 when the text holds an odd number of double quotes, else 0.
-
-    Doubled quotes inside a quoted field add two, so a running sum of this
-    value tells whether a line ends inside an open quoted field.
-    """
-    return f"CAST((length({text}) - length(replace({text}, '\"', ''))) % 2 AS INT)"
-
-
 def csv_cells_sql(record: str) -> str:
     """Split one CSV record into its raw cells (still quoted).
 
@@ -97,10 +88,6 @@ def strip_line_end(line: str, first_line: str | None = None) -> Column:
     return F.expr(strip_line_end_sql(_name(line), first_line))
 
 
-def quote_parity(text: str) -> Column:
-    return F.expr(quote_parity_sql(_name(text)))
-
-
 def csv_cells(record: str) -> Column:
     return F.expr(csv_cells_sql(_name(record)))
 
