@@ -110,8 +110,7 @@ def _chunk_states(lines: DataFrame) -> DataFrame:
     running window: a chunk whose end state does not depend on its start
     fixes the state, and a chunk that flips it counts; the state at a
     chunk's start follows from the last fixing chunk and the flips since.
-    The header (line 1) is picked up by the same aggregation and spread to
-    every chunk of its file.
+    The header (line 1) is picked up by the same aggregation, in chunk 0.
     """
     changes = ~(~F.col("o2i") & F.col("i2i"))
     chunks = lines.groupBy("file_name", "chunk").agg(
@@ -119,7 +118,9 @@ def _chunk_states(lines: DataFrame) -> DataFrame:
                                            F.struct("line_no", "o2i", "i2i")))).alias("quote_lines"),
         F.max("line_no").alias("last_line"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-    ).withColumn("f", F.expr(_COMPOSE))
+    ).select("*", F.expr(_COMPOSE).alias("f"),
+             F.expr("try_element_at(filter(quote_lines, x -> NOT x.i2i), 1).line_no")
+             .alias("first_close"))
     # Frames that grow from the partition start are evaluated in one pass;
     # a frame ending at the partition end would be recomputed for every row.
     whole_file = Window.partitionBy("file_name")
@@ -128,25 +129,26 @@ def _chunk_states(lines: DataFrame) -> DataFrame:
     after = whole_file.orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     fixes = F.col("f.o") == F.col("f.i")
     flips = (F.col("f.o") & ~F.col("f.i")).cast("int")
-    states = (chunks
-              .withColumn("flips_upto", F.sum(flips).over(upto))
-              .withColumn("last_fix", F.last(F.when(fixes, F.struct(
-                  F.col("f.o").alias("state"), F.col("flips_upto").alias("flips"))), True).over(before))
-              .withColumn("flips_since", F.col("flips_upto") - flips
-                          - F.coalesce(F.col("last_fix.flips"), F.lit(0)))
-              .withColumn("starts_inside", F.coalesce(F.col("last_fix.state"), F.lit(False))
-                          != (F.col("flips_since") % 2 == 1))
-              .withColumn("steps", F.expr(_STEPS))
-              .withColumn("first_close", F.expr("try_element_at(filter(quote_lines, x -> NOT x.i2i), 1).line_no"))
-              .withColumn("next_close", F.min("first_close").over(after))
-              .withColumn("file_last_line", F.max("last_line").over(whole_file))
-              .withColumn("header_line", F.max("first_line").over(whole_file)))
-    return states.withColumn("header_line", F.expr(strip_line_end_sql("header_line", "true")))
+    states = chunks.select(
+        "*", F.sum(flips).over(upto).alias("flips_upto"),
+        F.min("first_close").over(after).alias("next_close"),
+        F.max("last_line").over(whole_file).alias("file_last_line"),
+    ).select(
+        "*", F.last(F.when(fixes, F.struct(F.col("f.o").alias("state"),
+                                           F.col("flips_upto").alias("flips"))), True)
+        .over(before).alias("last_fix"),
+    ).select(
+        "*", (F.coalesce(F.col("last_fix.state"), F.lit(False))
+              != ((F.col("flips_upto") - flips - F.coalesce(F.col("last_fix.flips"), F.lit(0)))
+                  % 2 == 1)).alias("starts_inside"),
+    )
+    return states.select("*", F.expr(_STEPS).alias("steps"))
 
 
 def _file_facts(store_files: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per delivered file: store facts, header text and column positions."""
-    header = chunks.where(F.col("chunk") == 0).select("file_name", "header_line")
+    header = chunks.where(F.col("chunk") == 0).select(
+        "file_name", F.expr(strip_line_end_sql("first_line", "true")).alias("header_line"))
     files = (store_files.select("file_name", *FILE_FACTS).join(header, "file_name", "left")
              .withColumn("names", F.expr(f"transform({csv_cells_sql('header_line')}, "
                                          f"c -> {unquote_cell_sql('c')})")))
