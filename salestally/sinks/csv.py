@@ -17,9 +17,12 @@ _OPTIONS = {
 
 
 def sink_csv(df: DataFrame, path: str, sort_keys: Sequence[str] | None = None,
-             mode: str = "overwrite") -> str:
+             mode: str = "errorifexists") -> str:
     """Write ``df`` as a folder of CSV parts with a header row.
 
+    The folder must not exist yet unless the caller asks for another
+    ``mode`` (such as ``"overwrite"`` to replace an earlier export).
+
     With ``sort_keys`` the rows are range-partitioned and sorted, so the
     parts, taken in name order, hold the keys in ascending order. Quotes
     inside fields are doubled and white space is kept, so reading the

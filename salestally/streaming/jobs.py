@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salestally.functions.dates import utc_midnight
 from salestally.operators.sales import drop_incomplete, totals_by_product
@@ -105,6 +105,15 @@ def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return totals.select(*TOTALS.fieldNames())
 
 
+_DAY_TOTALS = T.StructType([
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("total_quantity", T.LongType()),
+    T.StructField("total_sale_amount", TOTAL_AMOUNT),
+])
+_LATE = T.StructType([T.StructField("late_rows", T.LongType())])
+
+
 def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                close_after_days: int = 3, available_now: bool = True,
                                max_files_per_trigger: int | None = None,
@@ -112,20 +121,22 @@ def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: st
     """Per sale date and product, online totals that close a fixed time after the day.
 
     The totals of sale date S close at S + ``close_after_days`` days, 00:00
-    UTC: a row counts only when it was recorded before then. Later rows are
-    dropped and counted per batch in ``out_dir/late``. The stream's clock is
-    the latest recorded_at seen; when it passes a day's closing time, that
-    day's totals are emitted once to ``out_dir/closed`` and leave the open
-    state. Returns all totals: closed days and those still open.
+    UTC: a row counts only when it was recorded before then; later rows are
+    dropped and counted. The stream's clock is the latest recorded_at seen;
+    when it passes a day's closing time, that day's totals are emitted once
+    and leave the open state. Each batch commits one version of the state
+    table in ``out_dir/state`` holding the open totals, the totals closed by
+    that batch and its count of late rows. Returns all totals: closed days
+    and those still open.
     """
     out_dir = out_dir or run_folder(spark, "stream_online_daily_totals")
     online_sales_path = online_sales_path or table_path(tables_dir, "online_sales")
-    state = WarehouseTable(spark, f"{out_dir}/open")
+    state = WarehouseTable(spark, f"{out_dir}/state")
     keys = ["sale_date", "product_id"]
     if state.latest() is None:
-        empty = spark.createDataFrame([], "sale_date date, product_id bigint, "
-                                          "total_quantity bigint, total_sale_amount decimal(28,2)")
-        state.commit(empty, kind="initial")
+        empty = spark.createDataFrame([], _DAY_TOTALS)
+        state.commit_parts({"open": empty, "closed": empty,
+                            "late": spark.createDataFrame([], _LATE)}, kind="initial")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in state.committed_batches():
@@ -138,35 +149,37 @@ def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: st
                          F.count(F.when(late, F.lit(1))).alias("late_rows")).collect()[0]
         clocks = [int(c) for c in (head.clock, stats.clock) if c is not None]
         clock = max(clocks) if clocks else None
-        (spark.createDataFrame([(batch_id, int(stats.late_rows))], "batch_id bigint, late_rows bigint")
-         .write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}"))
         delta = totals_by_product(rows.where(~late), keys=keys)
-        merged = add_totals(state.read(), delta, keys)
+        merged = add_totals(state.read_part("open", _DAY_TOTALS), delta, keys)
+        closing = F.lit(False)
         if clock is not None:
             closes = utc_midnight(F.date_add(F.col("sale_date"), close_after_days))
             closing = F.unix_micros(closes) <= F.lit(clock)
-            (merged.where(closing).write.mode("overwrite")
-             .parquet(f"{out_dir}/closed/batch_id={batch_id}"))
-            merged = merged.where(~closing)
-        state.commit(merged, kind="batch", batch_id=batch_id,
-                     clock=None if clock is None else str(clock))
+        late_count = spark.range(1).select(F.lit(int(stats.late_rows)).cast("long").alias("late_rows"))
+        state.commit_parts({"open": merged.where(~closing), "closed": merged.where(closing),
+                            "late": late_count},
+                           kind="batch", batch_id=batch_id,
+                           clock=None if clock is None else str(clock))
 
     _run(_file_stream(spark, online_sales_path, ONLINE_SALES, max_files_per_trigger), handle,
          f"{out_dir}/checkpoint", available_now, max_files_per_trigger)
     return daily_totals_so_far(spark, out_dir)
 
 
+def _committed_paths(state: WarehouseTable) -> list[str]:
+    log = state.commits()
+    return [] if log is None else [r.path for r in log.select("path").collect()]
+
+
 def daily_totals_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     """Closed and open totals of a :func:`stream_online_daily_totals` run, one row per key.
 
-    A day closed twice (rows out of recorded_at order) adds its parts.
+    Closed totals come from every committed batch; a day closed twice (rows
+    out of recorded_at order) adds its parts.
     """
-    state = WarehouseTable(spark, f"{out_dir}/open")
-    parts = state.read()
-    try:
-        parts = parts.unionByName(spark.read.parquet(f"{out_dir}/closed").drop("batch_id"))
-    except AnalysisException:
-        pass
+    state = WarehouseTable(spark, f"{out_dir}/state")
+    closed = spark.read.schema(_DAY_TOTALS).parquet(*[f"{p}/closed" for p in _committed_paths(state)])
+    parts = state.read_part("open", _DAY_TOTALS).unionByName(closed)
     return totals_by_product(parts.withColumnsRenamed(
         {"total_quantity": "quantity", "total_sale_amount": "sale_amount"}),
         keys=["sale_date", "product_id"])
@@ -174,7 +187,9 @@ def daily_totals_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, out_dir: str) -> int:
     """Rows a :func:`stream_online_daily_totals` run dropped as recorded too late."""
-    return int(spark.read.parquet(f"{out_dir}/late").agg(F.sum("late_rows")).collect()[0][0] or 0)
+    state = WarehouseTable(spark, f"{out_dir}/state")
+    late = spark.read.schema(_LATE).parquet(*[f"{p}/late" for p in _committed_paths(state)])
+    return int(late.agg(F.sum("late_rows")).collect()[0][0] or 0)
 
 
 def stream_online_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

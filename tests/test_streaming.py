@@ -7,6 +7,7 @@ from decimal import Decimal
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from salestally.sinks.warehouse import WarehouseTable
 from salestally.streaming import jobs
 from tests import plain_python as pp
 
@@ -66,7 +67,9 @@ def test_online_daily_stream_closes_days(spark, sf001, out_dir):
     assert {(r.sale_date, r.product_id): [r.total_quantity, r.total_sale_amount]
             for r in got.collect()} == dict(want)
     assert jobs.late_rows_dropped(spark, state) == late
-    closed = spark.read.parquet(os.path.join(state, "closed"))
+    versions = WarehouseTable(spark, os.path.join(state, "state")).commits().collect()
+    assert sum(1 for v in versions if v.batch_id is not None) == 5
+    closed = spark.read.parquet(*[f"{v.path}/closed" for v in versions])
     assert closed.count() > 0
 
 
