@@ -198,3 +198,23 @@ SELECT store_code, business_date FROM days
 EXCEPT
 SELECT store_code, business_date FROM store_files
 """
+
+
+def store_delivery_delays(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per store and month of business date: how long after the day its files arrive.
+
+    The delay of a file is the time from the end of its business day
+    (business_date + 1 day, 00:00 UTC) to its delivery, in hours. Reported
+    per store_code and month: files, median_delay_hours (a mergeable
+    quantile estimate, rank error at most files / ``accuracy``, so a store
+    sending most files is summarised in many tasks) and max_delay_hours
+    (exact). Redelivered copies count as their own deliveries.
+    """
+    files = Sources.read(spark, tables_dir).store_files
+    day_end = utc_midnight(F.date_add(F.col("business_date"), 1))
+    delay = ((F.unix_micros("delivered_at") - F.unix_micros(day_end)) / 3_600_000_000).alias("delay")
+    return (files.select("store_code", F.trunc("business_date", "month").alias("month"), delay)
+            .groupBy("store_code", "month")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_hours"),
+                 F.max("delay").alias("max_delay_hours")))

@@ -203,3 +203,26 @@ def test_history_dates_are_replaceable_alone(spark, sf001, out_dir):
     after = {r.sale_date: r for r in again.groupBy("sale_date").count().collect()}
     assert after == before
     assert {p: os.path.getmtime(p) for p in others} == stamps
+
+
+def test_store_delivery_delays(spark, data):
+    from collections import defaultdict as dd
+
+    got = {(r.store_code, r.month): r for r in
+           quality.store_delivery_delays(spark, data["dir"]).collect()}
+    want = dd(list)
+    for f in data["files"]:
+        d = f["business_date"] + dt.timedelta(days=1)
+        end = dt.datetime(d.year, d.month, d.day, tzinfo=pp.UTC)
+        hours = (pp._as_utc(f["delivered_at"]) - end).total_seconds() / 3600
+        want[(f["store_code"], f["business_date"].replace(day=1))].append(hours)
+    assert set(got) == set(want)
+    for key, delays in want.items():
+        delays.sort()
+        row = got[key]
+        assert row.files == len(delays)
+        assert math.isclose(row.max_delay_hours, delays[-1], rel_tol=1e-9, abs_tol=1e-9)
+        target = math.ceil(0.5 * len(delays))
+        ranks = [i + 1 for i, v in enumerate(delays)
+                 if math.isclose(v, row.median_delay_hours, rel_tol=1e-9, abs_tol=1e-9)]
+        assert any(abs(k - target) <= max(1, 0.01 * len(delays)) for k in ranks)
