@@ -226,3 +226,19 @@ def test_store_delivery_delays(spark, data):
         ranks = [i + 1 for i, v in enumerate(delays)
                  if math.isclose(v, row.median_delay_hours, rel_tol=1e-9, abs_tol=1e-9)]
         assert any(abs(k - target) <= max(1, 0.01 * len(delays)) for k in ranks)
+
+
+def test_unit_price_outliers_against_their_product_median(spark, data):
+    got = estimates.unit_price_outliers(spark, data["dir"]).collect()
+    medians = {r.product_id: r.p50 for r in
+               estimates.approx_unit_price_quantiles(spark, data["dir"]).collect()}
+    prices = [r for r in data["online"] if r["product_id"] is not None
+              and r["sale_amount"] is not None and r["quantity"] is not None and r["quantity"] > 0]
+    want = Counter()
+    for r in prices:
+        p = float(r["sale_amount"]) / r["quantity"]
+        m = medians[r["product_id"]]
+        if p > 3 * m or p * 3 < m:
+            want[(r["sale_id"], r["product_id"])] += 1
+    assert Counter((r.sale_id, r.product_id) for r in got) == want
+    assert all(r.median_unit_price == medians[r.product_id] for r in got)
