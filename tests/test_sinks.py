@@ -50,3 +50,23 @@ def test_upsert_statements():
         upsert_statement("t", "s", ["k"], ["k", "v"], dialect="postgresql")
 
 
+
+
+def test_jdbc_upsert_checks_keys_before_touching_the_database(spark):
+    from salestally.sinks.jdbc import sink_jdbc_upsert
+
+    sent = []
+    schema = "product_id bigint, total_quantity bigint, total_sale_amount decimal(28,2)"
+    repeated = spark.createDataFrame([(1, 1, Decimal("1.00")), (1, 2, Decimal("2.00"))], schema)
+    with pytest.raises(ValueError):
+        sink_jdbc_upsert(repeated, "jdbc:none", "sales_aggregated", ["product_id"], sent.append)
+    empty = spark.createDataFrame([], schema)
+    assert sink_jdbc_upsert(empty, "jdbc:none", "sales_aggregated", ["product_id"], sent.append) == 0
+    assert sent == []
+
+
+def test_jdbc_scan_needs_complete_partitioning(spark):
+    from salestally.sources.jdbc import scan_jdbc
+
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:none", "online_sales", partition_column="sale_id", lower_bound=1)
