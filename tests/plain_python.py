@@ -43,7 +43,7 @@ def read_store_files(files: list[dict], lines: list[dict]):
         if rows and rows[0].startswith("﻿"):
             rows[0] = rows[0][1:]
         header_line = rows[0] if rows else None
-        reader = csv.reader(io.StringIO("\n".join(rows), newline=""))
+        reader = csv.reader(io.StringIO("\n".join(rows), newline="\n"))
         header, previous = None, 0
         ok = False
         for cells in reader:
