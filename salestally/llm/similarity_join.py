@@ -1,20 +1,19 @@
-"""Exact join of documents whose word shingles overlap, and the groups that the links form.
+"""Join of documents whose word shingles overlap, and the groups that the links form.
 
 Two documents link when their sets of n-word shingles have a Jaccard
 similarity of at least ``percent`` / 100. Comparing all pairs is out of the
-question, so documents are first brought into groups that no link can leave,
-and only then compared:
+question, so documents are first brought into groups of candidates, and only
+then compared:
 
 1. Documents with equal sets collapse into the one with the smallest doc_id.
-2. Each set is split into parts by hash, one more than the number of shingles
-   in which linked sets of that size can differ. At least one part of two
-   linked sets is then the same in both (pigeonhole), so sharing a part makes
-   two documents candidates, and no link is missed. A passage that many
-   documents share fills no whole part and makes no candidates by itself.
+2. The least values of a set under many hash functions are combined into bands.
+   Sharing a band makes two documents candidates. There are so many bands that a
+   link right at the threshold is missed once in a hundred million times, and
+   closer ones far less; a passage that many documents share makes no candidates by itself.
 3. Connected candidates form a group. A task holds the group's token matrix: for
    each component found so far, which shingles occur in it. A document opens a
-   component and is compared with its members only if its overlap with that
-   union is large enough for a link. Large groups are dealt into blocks, and a
+   component and is compared with its members, exactly, only if its overlap with
+   that union is large enough for a link. Large groups are dealt into blocks, and a
    task takes two of them, so that memory stays bounded.
 
 - A text with fewer than n words has its whole word sequence as its one shingle.
@@ -24,6 +23,7 @@ and only then compared:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +38,10 @@ from salestally.llm.words import find_words, mix, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: Minima per band: more of them keep unlike documents apart, at the price of more bands.
+ROWS = 5
+#: Probability of missing a link right at the threshold.
+MISS = 1e-8
 #: Shingles per block of a large candidate group; a task holds two blocks.
 BLOCK_SHINGLES = 200_000
 
@@ -67,62 +71,36 @@ def shingle_counts(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(count, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-def part_scheme(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size classes of sets up to ``largest``: first size of each, and most differing shingles.
+def n_bands(rows: int, percent: int, miss: float = MISS) -> int:
+    """Bands of ``rows`` minima after which a link at the threshold is missed with probability ``miss``."""
+    return math.ceil(math.log(miss) / math.log1p(-(percent / 100) ** rows))
+
+
+def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: int, bands: int) -> Iterator[np.ndarray]:
+    """For each band, a key per set (none of them empty) that combines ``rows`` minima."""
+    seeds = mix(np.arange(1, 2 * rows * bands + 1, dtype=np.uint64)).reshape(bands, rows, 2)
+    for band in range(bands):
+        key = np.full(len(bounds) - 1, band, np.uint64)
+        for flip, factor in seeds[band]:
+            least = np.minimum.reduceat((shingles ^ flip) * (factor | np.uint64(1)), bounds[:-1])
+            key = mix(key * np.uint64(31) + least)
+        yield key
+
+
+def candidate_links(docs: DataFrame, n: int, percent: int, rows: int) -> DataFrame:
+    """Links (a, b) from each document to the smallest one that shares a band with it."""
+    bands = n_bands(rows, percent)
 
-    The smaller of two linked sets is in the class of the larger one or in the
-    class below. The differences are those of linked sets whose larger one is in the class.
-    """
-    edges = [1]
-    while edges[-1] <= largest:
-        edges.append(max(edges[-1] + 1, edges[-1] * 100 // percent))
-    edges.append(max(edges[-1] + 1, edges[-1] * 100 // percent))
-    edges.append(max(edges[-1] + 1, edges[-1] * 100 // percent))
-    sizes = np.array(edges)
-    return sizes[:-1], 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
-
-
-def part_keys(shingles: np.ndarray, bounds: np.ndarray,
-              percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(keys, index of the set) of the parts of each set; linked sets share a key.
-
-    A set is split for its own size class and for the next one. Some parts may
-    be empty, and equal only for that reason. A few parts are spare therefore,
-    and while a set has too few filled parts for the pigeonhole argument it is
-    split once more by another hash.
-    """
-    sizes = np.diff(bounds)
-    first_size, differences = part_scheme(int(sizes.max(initial=1)), percent)
-    of_set = np.repeat(np.arange(len(sizes)), sizes)
-    for step in (0, 1):
-        scheme = np.searchsorted(first_size, sizes, "right") - 1 + step
-        most = differences[scheme]
-        n_parts = np.where(most > 0, most + 2 + most // 12, 1)
-        open_sets, attempt = sizes > 0, 0
-        while open_sets.any():
-            base = np.concatenate([[0], np.cumsum(np.where(open_sets, n_parts, 0))])
-            own = open_sets[of_set]
-            tokens, owner = shingles[own], of_set[own]
-            deal = mix(tokens + np.uint64(977 + attempt)) >> np.uint64(33)
-            part = base[owner] + (deal % n_parts[owner].astype(np.uint64)).astype(np.int64)
-            content = np.zeros(base[-1], np.uint64)
-            np.add.at(content, part, mix(tokens))
-            filled = np.bincount(part, minlength=base[-1]) > 0
-            holder = np.repeat(np.arange(len(sizes)), np.diff(base))
-            place = (np.arange(base[-1]) - base[holder]).astype(np.uint64)
-            place += scheme[holder].astype(np.uint64) << np.uint64(40)
-            place += np.uint64(attempt << 56)
-            yield mix(content + mix(place))[filled], holder[filled]
-            open_sets &= np.bincount(holder[filled], minlength=len(sizes)) <= most
-            attempt += 1
-
-
-def candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) from each document to the smallest one that shares a part with it."""
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+        found = []
         for ids, shingles, bounds in _sets(batch, n):
-            for keys, owner in part_keys(shingles, bounds, percent):
-                yield keys, {"key": keys, "doc": ids[owner]}
+            filled = np.diff(bounds) > 0
+            starts = np.append(bounds[:-1][filled], bounds[-1])
+            if len(starts) > 1:
+                found += [(key, ids[filled]) for key in band_keys(shingles, starts, rows, bands)]
+        if found:
+            keys = np.concatenate([f[0] for f in found])
+            yield keys, {"key": keys, "doc": np.concatenate([f[1] for f in found])}
 
     def receive(parts: Columns) -> Iterator[pa.RecordBatch]:
         order = np.argsort(parts["key"])
@@ -210,7 +188,8 @@ def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int
     return texts.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT,
+                    rows: int = ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, per row."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = staged(shingle_counts(docs, n), "shingle_counts")
@@ -222,7 +201,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERC
     firsts = staged(firsts, "first_ids")
     copies = staged(firsts.where("doc_id <> first_id").select("doc_id"), "copies")
     distinct = docs.join(copies, "doc_id", "left_anti")
-    groups = staged(components(candidate_links(distinct, n, percent)), "candidate_groups")
+    groups = staged(components(candidate_links(distinct, n, percent, rows)), "candidate_groups")
     links = verified_links(distinct, groups, counts, n, percent)
     found = components(links).withColumnRenamed("node", "first_id")
     return (firsts.join(staged(found, "components"), "first_id", "left")
@@ -239,4 +218,4 @@ def keep_one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PER
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group at 90 % similarity of three-word shingles."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return near_duplicates(docs, n=3, percent=90)
+    return near_duplicates(docs, n=3, percent=90, rows=8)
