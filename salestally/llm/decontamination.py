@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.llm.staging import staged
+from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import NOT_ALPHANUMERIC, Lexicon, find_words, split_words, text_blocks, word_hashes
 
 SCORE_SHARE = 0.6
@@ -180,7 +180,7 @@ def _search_all(docs: DataFrame, shared) -> DataFrame:
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
                 names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
+    return null_ids(ids_and_texts(docs).mapInArrow(search, _HITS))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.packing import Columns, exchange
-from salestally.llm.staging import staged
+from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import Lexicon, find_words, mix, text_blocks
 
 COMMON_WORDS = 65_535
@@ -164,6 +164,7 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
 
     Keys of the table below 2**32 are pairs (first * 65536 + second), others hashes of words.
     """
+    docs = ids_and_texts(docs)
     words = count_table(docs, lambda batch: text_tokens(batch)[0], "word_counts")
     n_train, n_words, few = counts_of_counts(words)
     word_discounts = discounts(few)
@@ -220,6 +221,7 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
 
 def score_texts(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every document."""
+    docs = ids_and_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
@@ -268,7 +270,7 @@ def score_texts(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
     counts = table.select("key", "n", F.lit(0).cast("long").alias("doc_id"), F.lit("").alias("text"))
     schema = ", ".join(f"{name} binary" for name in _SUMS)
     parts = exchange(counts.union(texts), send, add, _COUNTS | {"doc": np.int64}, schema)
-    return _total(parts.union(docs.mapInArrow(own, schema)))
+    return null_ids(_total(parts.union(docs.mapInArrow(own, schema))))
 
 
 def _document_sums(doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
@@ -299,14 +301,13 @@ def _total(parts: DataFrame) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from training: one in five, by the checksum of its id."""
-    return F.crc32(doc_id.cast("string")) % 5 == 1
+    """Whether a document is kept from training: one in five, by the checksum of its id; never without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 1, F.lit(False))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under a model that a fifth of them didn't train."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
-        F.col("doc_id").cast("long"), "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model, table = train(docs.where(~held_out(F.col("doc_id"))))
     return score_texts(docs, model, table).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",

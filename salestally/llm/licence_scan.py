@@ -20,8 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from salestally.llm.staging import ids_and_texts, null_ids
 from salestally.llm.words import NOT_ALPHANUMERIC, Lexicon, find_words, split_words, text_blocks, word_hashes
 
 #: Phrases that name a licence, and its label.
@@ -167,9 +167,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n_words", "n_base", "first_word", "last_word",
                            "base_labels", "labels", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return null_ids(ids_and_texts(docs).mapInArrow(
         scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, "
-              "base_labels string, labels string, score double")
+              "base_labels string, labels string, score double"))
 
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from salestally.llm.components import components
 from salestally.llm.packing import Columns, exchange
-from salestally.llm.staging import staged
+from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import find_words, mix, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
@@ -191,7 +191,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT,
                     rows: int = ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, per row."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = ids_and_texts(docs)
     counts = staged(shingle_counts(docs, n), "shingle_counts")
     same = staged(counts.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                   .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
@@ -204,8 +204,9 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERC
     groups = staged(components(candidate_links(distinct, n, percent, rows)), "candidate_groups")
     links = verified_links(distinct, groups, counts, n, percent)
     found = components(links).withColumnRenamed("node", "first_id")
-    return (firsts.join(staged(found, "components"), "first_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
+    return null_ids(firsts.join(staged(found, "components"), "first_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")),
+        "doc_id", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -28,6 +28,20 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+#: Stands for a null doc_id while rows are handled as numpy arrays.
+NO_ID = -(1 << 63)
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs``, with ``NO_ID`` in place of null ids; see :func:`null_ids`."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+
+
+def null_ids(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with ``NO_ID`` turned back to null in ``columns``, by default in doc_id."""
+    return df.withColumns({c: F.nullif(F.col(c), F.lit(NO_ID)) for c in columns or ("doc_id",)})
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

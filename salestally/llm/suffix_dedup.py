@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.packing import Columns, exchange
-from salestally.llm.staging import staged
+from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import BLOCK_BYTES, Block, mix, span_hashes, text_blocks
 
 LENGTH = 100
@@ -265,8 +265,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_B
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, and kept: the remaining bytes of every text."""
-    docs = docs.select(F.col("doc_id").cast("long"),
-                       F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    docs = ids_and_texts(docs).withColumn("text", F.coalesce("text", F.lit("")))
     prints = docs.where(F.octet_length("text") >= length).select(
         "doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(length), "text").alias("b"))
     firsts = staged(prints.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"),
@@ -298,8 +297,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return marked.select("doc_id", "text", "first", "last").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return null_ids(marked.select("doc_id", "text", "first", "last").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
