@@ -19,8 +19,9 @@ import datetime as dt
 import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salestally.functions.dates import as_date, utc_midnight
 from salestally.operators.sales import (
@@ -47,6 +48,9 @@ from salestally.sources.store_files import DEFAULT_CHUNK_LINES, StoreParse, pars
 from salestally.sources.tables import read_table, table_path
 
 
+_STORED_TOTALS = T.StructType([*WAREHOUSE_TOTALS.fields, T.StructField("run_date", T.DateType())])
+
+
 class Sources:
     """The job's input tables, each read on first use with its declared types."""
 
@@ -121,6 +125,20 @@ def refreshed_table(target: DataFrame, totals: DataFrame, run_date: dt.date | st
                          default={"created_at": utc_midnight(as_date(run_date))})
 
 
+def commit_run(table: WarehouseTable, totals: DataFrame, run_date: dt.date, kind: str) -> None:
+    """Upsert one run's totals into the warehouse table and commit it.
+
+    The stored table also keeps, per product, the date of the run that its
+    totals come from. Totals of an older run never replace those of a newer
+    one, so missed days can be caught up on at any time.
+    """
+    stored = table.read(_STORED_TOTALS)
+    newer = stored.where(F.col("run_date") > F.lit(run_date)).select("product_id")
+    updates = (totals.select(*TOTALS.fieldNames()).join(newer, "product_id", "left_anti")
+               .withColumn("run_date", F.lit(run_date)))
+    table.commit(refreshed_table(stored, updates, run_date), str(run_date), kind)
+
+
 # ------------------------------------------------------------------ staging
 
 def stage_store_records(spark: SparkSession, sources: Sources, path: str,
@@ -156,7 +174,7 @@ def extract_online(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     """Export the online extract for ``run_date`` as a CSV folder; return it read back."""
     out_dir = out_dir or run_folder(spark, "extract_online")
     src = read_table(spark, tables_dir, "online_sales")
-    path = sink_csv(online_extract(src, run_date), f"{out_dir}/online_sales_extract")
+    path = sink_csv(online_extract(src, run_date), f"{attempt_folder(out_dir)}/online_sales_extract")
     return read_csv_folder(spark, path, SALES)
 
 
@@ -165,15 +183,16 @@ def extract_in_store(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Read all delivered store files, quarantine what cannot be read, export the rest.
 
     Writes ``quarantine`` (Parquet) and ``store_sales_extract`` (CSV with a
-    header) under ``out_dir`` and returns the exported records read back.
+    header) to a new folder under ``out_dir``, so that a stopped run can be
+    repeated, and returns the exported records read back.
     """
     out_dir = out_dir or run_folder(spark, "extract_in_store")
     sources = Sources.read(spark, tables_dir)
     stage = attempt_folder(out_dir)
     records, files = stage_store_records(spark, sources, f"{stage}/store_records", chunk_lines)
-    write_quarantine(records, files, f"{out_dir}/quarantine")
+    write_quarantine(records, files, f"{stage}/quarantine")
     typed = records.where(F.col("reason").isNull()).select(*STORE_RECORDS.fieldNames())
-    path = sink_csv(typed, f"{out_dir}/store_sales_extract")
+    path = sink_csv(typed, f"{stage}/store_sales_extract")
     return read_csv_folder(spark, path, STORE_RECORDS)
 
 
@@ -215,12 +234,13 @@ def load_totals(spark: SparkSession, tables_dir: str, run_date: dt.date | str |
     run_date = as_date(run_date)
     out_dir = out_dir or run_folder(spark, "load_totals")
     if totals_csv is None:
-        consolidate_sales(spark, tables_dir, run_date, out_dir=out_dir)
-        totals_csv = f"{out_dir}/totals"
+        export = attempt_folder(out_dir)
+        consolidate_sales(spark, tables_dir, run_date, out_dir=export)
+        totals_csv = f"{export}/totals"
     updates = read_csv_folder(spark, totals_csv, TOTALS)
     check_unique_keys(updates, ["product_id"])
     table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
-    table.commit(refreshed_table(table.read(), updates, run_date), str(run_date), "load")
+    commit_run(table, updates, run_date, "load")
     return table.read()
 
 
@@ -245,9 +265,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
 
     Extracts recent online sales and every readable store record (writing
     the quarantine table), totals them per product and upserts the totals
-    into the warehouse table in one commit. A run date that already has a
-    commit is not applied again unless ``force``, so repeating or
-    restarting the job leaves the table as one clean run would.
+    into the warehouse table in one commit. A run date that this job has
+    already committed is not applied again unless ``force``, so repeating or
+    restarting the job leaves the table as one clean run would. Loads and
+    backfills of the same date don't count: they may have seen less.
 
     With ``store_state_dir``, store files are read once across runs: the
     run takes in only files not yet recorded there and adds the kept
@@ -256,21 +277,20 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     run_date = as_date(run_date)
     out_dir = out_dir or run_folder(spark, "daily_refresh")
     table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
-    if not force and str(run_date) in table.committed_run_dates():
+    if not force and str(run_date) in table.committed_run_dates("daily"):
         return table.read()
     sources = Sources.read(spark, tables_dir)
     stage = attempt_folder(out_dir)
     online = online_extract(sources.online_sales, run_date)
     if store_state_dir is not None:
         store_totals = take_new_store_files(spark, sources.store_files, sources.store_lines,
-                                            store_state_dir, f"{stage}/quarantine",
-                                            chunk_lines=chunk_lines)
+                                            store_state_dir, chunk_lines=chunk_lines)
         totals = add_store_totals(online, store_totals)
     else:
         records, files = stage_store_records(spark, sources, f"{stage}/store_records", chunk_lines)
         write_quarantine(records, files, f"{stage}/quarantine")
         totals = consolidate(online, records.where(F.col("reason").isNull()))
-    table.commit(refreshed_table(table.read(), totals, run_date), str(run_date), "daily")
+    commit_run(table, totals, run_date, "daily")
     return table.read()
 
 
@@ -289,8 +309,9 @@ def totals_by_run_date(online_sales: DataFrame, store_sales: DataFrame,
     So an online row belongs to the runs from the day after it was recorded
     to the day after its sale date (usually one or two runs), and a store
     record to every run from the day after its delivery. Store records are
-    first summed per (first run that sees them, product), so the spread over
-    later runs multiplies products, not records. The result has one row per
+    summed per (first run that sees them, product) and then added up along the
+    run dates, so the rows in between are about as many as those of the result.
+    The result has one row per
     (run_date, product_id) with rows in that run, equal to what
     :func:`consolidate` gives for each run alone.
     """
@@ -305,8 +326,14 @@ def totals_by_run_date(online_sales: DataFrame, store_sales: DataFrame,
     first_seen = (store.where(s_lo <= F.lit(last))
                   .groupBy(s_lo.alias("first_run"), "product_id")
                   .agg(F.sum("quantity").alias("quantity"), F.sum("sale_amount").alias("sale_amount")))
+    # From one addition to the day before the next, a product's sums stay the same.
+    by_product = Window.partitionBy("product_id").orderBy("first_run")
+    so_far = by_product.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.date_sub(F.lead("first_run").over(by_product), 1), F.lit(last))
     store_runs = first_seen.select(
-        F.explode(F.sequence("first_run", F.lit(last))).alias("run_date"), *keep)
+        "first_run", until.alias("until"), "product_id", F.sum("quantity").over(so_far).alias("quantity"),
+        F.sum("sale_amount").over(so_far).alias("sale_amount"),
+    ).select(F.explode(F.sequence("first_run", "until")).alias("run_date"), *keep)
     runs = online_runs.unionByName(store_runs)
     return totals_by_product(runs, keys=["run_date", "product_id"])
 
@@ -321,7 +348,8 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     delivered before then, as a run on that day would have. All runs'
     totals are computed in one pass and staged by run date; then each run
     date is one upsert and one commit, in date order, reading only its own
-    totals. Dates already committed are skipped, so a restarted backfill
+    totals. Products that a later run has totalled keep those totals. Dates
+    already refreshed or backfilled are skipped, so a restarted backfill
     resumes at the first date not yet loaded.
     """
     first, last = as_date(first_date), as_date(last_date)
@@ -329,7 +357,7 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
         raise ValueError("last_date is before first_date")
     out_dir = out_dir or run_folder(spark, "backfill_refresh")
     table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
-    done = table.committed_run_dates()
+    done = table.committed_run_dates("daily", "backfill")
     pending = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     pending = [d for d in pending if str(d) not in done]
     if not pending:
@@ -341,11 +369,11 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     runs_path = f"{stage}/totals_by_run_date"
     (totals_by_run_date(sources.online_sales, records.where(F.col("reason").isNull()),
                         pending[0], last)
-     .repartition("run_date").write.partitionBy("run_date").parquet(runs_path))
+     .hint("rebalance", "run_date").write.partitionBy("run_date").parquet(runs_path))
     runs = spark.read.parquet(runs_path)
     for day in pending:
         totals = runs.where(F.col("run_date") == F.lit(day)).drop("run_date")
-        table.commit(refreshed_table(table.read(), totals, day), str(day), "backfill")
+        commit_run(table, totals, day, "backfill")
     return table.read()
 
 

@@ -35,13 +35,12 @@ def incremental_store_ingest(spark: SparkSession, tables_dir: str,
                              chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Take in the store files delivered in (since, until]; return the running totals.
 
-    ``out_dir`` holds the state (``state``) and the quarantined input of
-    each run (``quarantine/run=...``); pass the same folder to later runs
-    and restarts.
+    ``out_dir/state`` holds the totals, the files taken and what could not be
+    read; pass the same folder to later runs and restarts.
     """
     out_dir = out_dir or run_folder(spark, "incremental_store_ingest")
     sources = Sources.read(spark, tables_dir)
     window = ((F.col("delivered_at") > F.lit(_instant(since)))
               & (F.col("delivered_at") <= F.lit(_instant(until))))
     return take_new_store_files(spark, sources.store_files, sources.store_lines,
-                                f"{out_dir}/state", f"{out_dir}/quarantine", window, chunk_lines)
+                                f"{out_dir}/state", window, chunk_lines)

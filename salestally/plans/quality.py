@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestally.functions.dates import as_date, lookback_cutoff, utc_midnight
 from salestally.operators.dedupe import copies_of_files, distinct_by_key, repeated_keys
-from salestally.operators.sales import drop_incomplete
+from salestally.operators.sales import drop_incomplete, filter_recent
 from salestally.plans.daily import Sources, consolidate, online_extract
 from salestally.schemas import (
     BAD_NUMBER,
@@ -20,6 +20,7 @@ from salestally.schemas import (
     TOTAL_AMOUNT,
 )
 from salestally.session import run_folder
+from salestally.sources.store_files import parse_store_files
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -101,10 +102,12 @@ def consolidate_sales_deduplicated(spark: SparkSession, tables_dir: str,
                                    run_date: dt.date | str | None = None) -> DataFrame:
     """Per-product totals counting each double-inserted sale and redelivered file once."""
     sources = Sources.read(spark, tables_dir)
-    online = distinct_by_key(sources.online_sales, ["sale_id"])
+    # Copies of a sale are equal in every column, so the date filter can go first.
+    online = distinct_by_key(filter_recent(sources.online_sales, as_date(run_date)), ["sale_id"])
     copies = copies_of_files(sources.store_files, sources.store_lines).select("file_name")
-    store = sources.store().sales().join(copies, "file_name", "left_anti")
-    return consolidate(online_extract(online, run_date), store)
+    store = parse_store_files(sources.store_files.join(copies, "file_name", "left_anti"),
+                              sources.store_lines.join(copies, "file_name", "left_anti"))
+    return consolidate(online, store.sales())
 
 
 def late_online_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def sink_jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str],
                      dialect: str = "mysql") -> int:
     """Upsert ``df`` into ``table``: insert new keys, replace existing totals, keep the rest.
 
-    Fails before touching the database when a key is null or repeated.
+    Fails before touching the database when a key is null or repeated, and
+    before touching ``table`` when a retried task has staged rows twice.
     Returns the number of rows staged. An empty ``df`` does nothing.
     """
     check_unique_keys(df, keys)
@@ -67,9 +68,10 @@ def sink_jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str],
     if rows == 0:
         return 0
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    df.write.jdbc(url, staging, mode="errorifexists", properties=dict(properties or {}))
     try:
+        df.write.jdbc(url, staging, mode="errorifexists", properties=dict(properties or {}))
+        check_unique_keys(df.sparkSession.read.jdbc(url, staging, properties=dict(properties or {})), keys)
         execute(upsert_statement(table, staging, keys, df.columns, dialect))
     finally:
-        execute(f"DROP TABLE {staging}")
+        execute(f"DROP TABLE IF EXISTS {staging}")
     return rows

@@ -47,7 +47,9 @@ class WarehouseTable:
         """The commit log, one row per committed version; None before the first commit."""
         try:
             return self.spark.read.schema(_LOG).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest(self) -> Row | None:
@@ -62,30 +64,31 @@ class WarehouseTable:
             self._head = rows[0] if rows else None
         return self._head
 
-    def committed_run_dates(self) -> set[str]:
-        """Run dates that have a commit (the log holds one small row per load)."""
+    def committed_run_dates(self, *kinds: str) -> set[str]:
+        """Run dates that have a commit, of one of ``kinds`` if given (one small row per load)."""
         log = self.commits()
         if log is None:
             return set()
+        if kinds:
+            log = log.where(F.col("kind").isin(*kinds))
         return {r.run_date for r in log.select("run_date").distinct().collect() if r.run_date}
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The table as of its latest commit, with ``schema`` in place of the table's own if given."""
         head = self.latest()
         if head is None:
             raise ValueError(f"warehouse table at {self.root} has no commit")
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
+        schema = schema or self.schema
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(head.path)
 
-    def committed_batches(self) -> set[int]:
-        """Stream batch ids that have a commit."""
-        log = self.commits()
-        if log is None:
-            return set()
-        return {r.batch_id for r in log.select("batch_id").distinct().collect()
-                if r.batch_id is not None}
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is committed.
+
+        Batches come in order, so the latest commit tells; the log isn't read again.
+        """
+        head = self.latest()
+        return head is not None and head.batch_id is not None and head.batch_id >= batch_id
 
     def _append_log(self, version: int, path: str, run_date: str | None, kind: str,
                     batch_id: int | None = None, clock: str | None = None) -> None:

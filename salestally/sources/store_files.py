@@ -92,12 +92,13 @@ class StoreParse:
 # it starts in: "o" for a start outside quotes, "i" for a start inside.
 _COMPOSE = ("aggregate(quote_lines, named_struct('o', false, 'i', true), (acc, x) -> "
             "named_struct('o', IF(acc.o, x.i2i, x.o2i), 'i', IF(acc.i, x.i2i, x.o2i)))")
-# Each quote line's state before and after it, from the chunk's start state.
+# The quote lines that open or close a span, from the chunk's start state. Lines
+# whose quotes are all closed again change nothing and aren't copied along.
 _STEPS = ("aggregate(quote_lines, named_struct('s', starts_inside, 'steps', "
           "filter(array(named_struct('line_no', 0, 'before', false, 'after', false)), x -> false)), "
-          "(acc, x) -> named_struct('s', IF(acc.s, x.i2i, x.o2i), 'steps', concat(acc.steps, "
-          "array(named_struct('line_no', x.line_no, 'before', acc.s, "
-          "'after', IF(acc.s, x.i2i, x.o2i)))))).steps")
+          "(acc, x) -> named_struct('s', IF(acc.s, x.i2i, x.o2i), 'steps', "
+          "IF(acc.s = IF(acc.s, x.i2i, x.o2i), acc.steps, concat(acc.steps, "
+          "array(named_struct('line_no', x.line_no, 'before', acc.s, 'after', NOT acc.s)))))).steps")
 
 
 def _chunk_states(lines: DataFrame) -> DataFrame:

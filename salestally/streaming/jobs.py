@@ -50,13 +50,10 @@ def add_totals(state: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataF
         (F.coalesce("_sa", zero_a) + F.coalesce("_da", zero_a)).cast(TOTAL_AMOUNT).alias("total_sale_amount"))
 
 
-def _run(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool,
-         max_files_per_trigger: int | None) -> None:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
+    """Process all that has arrived since the last run, then stop."""
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -73,7 +70,7 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = None,
                         chunk_lines: int = DEFAULT_CHUNK_LINES,
                         store_files_path: str | None = None) -> DataFrame:
     """Per-product store totals, kept current as store files are delivered.
@@ -82,7 +79,7 @@ def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | Non
     of delivered files. Each batch's files are taken into the running
     totals of :mod:`salestally.plans.store_state` (``out_dir/state``):
     files already taken are skipped, so a replayed batch adds nothing, and
-    unreadable records and files go to ``out_dir/quarantine``. Returns the
+    unreadable records and files are committed with the totals. Returns the
     totals as committed after the last batch.
     """
     out_dir = out_dir or run_folder(spark, "stream_store_totals")
@@ -91,14 +88,10 @@ def stream_store_totals(spark: SparkSession, tables_dir: str, out_dir: str | Non
     state_dir = f"{out_dir}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # With a file limit per trigger the batch's file list has a known
-        # bound, so its names may be broadcast to pick the batch's lines.
-        take_new_store_files(spark, batch, store_lines, state_dir, f"{out_dir}/quarantine",
-                             chunk_lines=chunk_lines,
-                             broadcast_files=bool(max_files_per_trigger))
+        take_new_store_files(spark, batch, store_lines, state_dir, chunk_lines=chunk_lines)
 
     _run(_file_stream(spark, store_files_path, STORE_FILES, max_files_per_trigger), handle,
-         f"{out_dir}/checkpoint", available_now, max_files_per_trigger)
+         f"{out_dir}/checkpoint")
     totals = WarehouseTable(spark, state_dir).read_part("totals", STORE_TOTALS)
     if totals is None:
         return spark.createDataFrame([], TOTALS)
@@ -115,7 +108,7 @@ _LATE = T.StructType([T.StructField("late_rows", T.LongType())])
 
 
 def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               close_after_days: int = 3, available_now: bool = True,
+                               close_after_days: int = 3,
                                max_files_per_trigger: int | None = None,
                                online_sales_path: str | None = None) -> DataFrame:
     """Per sale date and product, online totals that close a fixed time after the day.
@@ -139,7 +132,7 @@ def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: st
                             "late": spark.createDataFrame([], _LATE)}, kind="initial")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed_batches():
+        if state.has_batch(batch_id):
             return
         head = state.latest()
         rows = drop_incomplete(batch, ["sale_date", *SALES_COLUMNS]).withColumn(
@@ -162,7 +155,7 @@ def stream_online_daily_totals(spark: SparkSession, tables_dir: str, out_dir: st
                            clock=None if clock is None else str(clock))
 
     _run(_file_stream(spark, online_sales_path, ONLINE_SALES, max_files_per_trigger), handle,
-         f"{out_dir}/checkpoint", available_now, max_files_per_trigger)
+         f"{out_dir}/checkpoint")
     return daily_totals_so_far(spark, out_dir)
 
 
@@ -193,7 +186,7 @@ def late_rows_dropped(spark: SparkSession, out_dir: str) -> int:
 
 
 def stream_online_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = None,
                          online_sales_path: str | None = None) -> DataFrame:
     """Upsert each arriving batch's per-product online totals into the warehouse table.
 
@@ -209,7 +202,7 @@ def stream_online_upsert(spark: SparkSession, tables_dir: str, out_dir: str | No
         table.adopt(table_path(tables_dir, "sales_aggregated"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_batches():
+        if table.has_batch(batch_id):
             return
         rows = drop_incomplete(batch, SALES_COLUMNS)
         totals = totals_by_product(rows)
@@ -219,5 +212,5 @@ def stream_online_upsert(spark: SparkSession, tables_dir: str, out_dir: str | No
         table.commit(new.select(*WAREHOUSE_TOTALS.fieldNames()), kind="batch", batch_id=batch_id)
 
     _run(_file_stream(spark, online_sales_path, ONLINE_SALES, max_files_per_trigger), handle,
-         f"{out_dir}/checkpoint", available_now, max_files_per_trigger)
+         f"{out_dir}/checkpoint")
     return table.read()

@@ -49,7 +49,7 @@ def test_extract_in_store(spark, odd, out_dir):
     want = [(r["file"]["file_name"], r["line_no"], r["product_id"], r["quantity"], r["sale_amount"])
             for r in records if r["reason"] is None]
     assert pp.multiset(got.collect()) == pp.multiset(want)
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    quarantined = spark.read.parquet(f"{out_dir}/attempt-*/quarantine")
     assert quarantined.count() == sum(1 for r in records if r["reason"]) + 1
 
 

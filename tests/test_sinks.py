@@ -33,7 +33,7 @@ def test_warehouse_table_ignores_uncommitted_versions(spark, out_dir):
     assert table.committed_run_dates() == {"2025-06-01"}
     table.commit(spark.createDataFrame([(2, 2)], "k bigint, v bigint"), batch_id=7)
     assert [tuple(r) for r in table.read().collect()] == [(2, 2)]
-    assert table.committed_batches() == {7}
+    assert table.has_batch(7) and table.has_batch(6) and not table.has_batch(8)
 
 
 def test_upsert_statements():
