@@ -134,12 +134,20 @@ def linked_roots(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.n
         mark = np.zeros(n_shared, bool)
         mark[own] = True
         for g in np.flatnonzero((100 * overlap >= percent * sizes[x]) & (overlap > 0)):
-            group = np.array(members[g])
-            lengths = cuts[group + 1] - cuts[group]
-            hits = mark[np.concatenate([ids[cuts[y]:cuts[y + 1]] for y in group])]
-            both = _sums(hits.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
-            if (100 * both >= percent * (sizes[x] + sizes[group] - both)).any():
-                linked.append(int(g))
+            # One link is enough. Whoever gave the last one is asked first, then ever more members.
+            group, start, step = members[g], 0, 8
+            while start < len(group):
+                part = np.array(group[start:start + step])
+                lengths = cuts[part + 1] - cuts[part]
+                hits = mark[np.concatenate([ids[cuts[y]:cuts[y + 1]] for y in part])]
+                both = _sums(hits.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
+                close = np.flatnonzero(100 * both >= percent * (sizes[x] + sizes[part] - both))
+                if len(close):
+                    last = start + int(close[0])
+                    group[0], group[last] = group[last], group[0]
+                    linked.append(int(g))
+                    break
+                start, step = start + step, 2 * step
         if not linked:
             linked = [len(members)]
             members.append([])
@@ -170,10 +178,12 @@ def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "group_sizes")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (groups.join(totals, "component")
-             .select("node", "component", own.alias("own"),
+             .select("node", "component", "blocks", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(F.col("node").alias("doc_id"), "component",
-                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+             .select(F.col("node").alias("doc_id"), "component", "blocks",
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             # Two blocks in one task are also compared within themselves.
+             .where("low < high OR blocks = 1").drop("blocks"))
     texts = docs.join(staged(dealt, "group_members"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
