@@ -7,11 +7,13 @@ probabilities, with a weight per first word that makes everything add up to
 exactly one. Words alone are discounted in the same way; the remainder is the
 probability of an unknown word.
 
-Pairs are counted among the most frequent words (``COMMON_WORDS``), which are
-few enough for every task to hold; all other words are predicted by their own
-probability. Counts cover every training text. They are kept in a table
-partitioned by the hash of the word or pair. To score a document, its pairs and
-rare words travel to the partition that has their counts, and the sums come back.
+Counts cover every word and pair of every training text, in tables partitioned by
+hash. A text's log probability is a sum over its words and pairs: each word adds its
+own log probability and its weight as first word, and each pair seen in training adds
+what it gains over these two. Every task holds the figures of the most frequent words
+and pairs (``FREQUENT``), so no partition is asked for one of them by all documents.
+Other words and pairs travel to the partition that has their terms, and the sums come
+back. The number held changes only how the work is spread, not the scores.
 
 - A text's tokens are its words, lower-cased (A-Z), then one end mark; the end
   mark also stands before the first word. Null and empty texts are an end mark.
@@ -32,12 +34,20 @@ from salestally.llm.packing import Columns, exchange
 from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import Lexicon, find_words, mix, text_blocks
 
-COMMON_WORDS = 65_535
+#: Words, and pairs, that every task holds; at most 65,535.
+FREQUENT = 65_535
 #: Counts above this aren't discounted.
 LARGE_COUNT = 5
 
 END = np.uint64(0x5E17_E17D_0C00_0001)
+#: A frequent word is coded as its number from 1, any other as its hash with these bits set.
+#: Pairs of frequent words have keys below 2**32; keys of other pairs are even hashes.
+RARE = np.uint64(1 << 63 | 1)
 _COUNTS = {"key": np.uint64, "n": np.int64}
+#: Pairs with their count; ``total`` is the second word's own count if it isn't frequent.
+_PAIRS = {"first": np.uint64, "second": np.uint64, "n": np.int64, "total": np.int64}
+#: What a key adds to a score. In questions, n is the document and the value isn't a number.
+_TERMS = {"key": np.uint64, "n": np.int64, "value": np.float64}
 _SUMS = {"doc": np.int64, "tokens": np.int32, "known": np.int32, "base": np.float64,
          "score": np.float64}
 
@@ -68,16 +78,20 @@ def _add_up(counts: Columns) -> Columns:
             "n": np.add.reduceat(counts["n"][order], starts) if len(starts) else counts["n"]}
 
 
-def _as_rows(counts: Columns) -> Iterator[pa.RecordBatch]:
-    """One packed row per partition; see :func:`_table_counts`."""
-    table = _add_up(counts)
-    yield pa.RecordBatch.from_arrays([pa.array([table[c].tobytes()], pa.binary()) for c in _COUNTS],
-                                     names=list(_COUNTS))
+def _packed(columns: Columns) -> pa.RecordBatch:
+    """One row that holds whole columns; see :func:`_unpacked`."""
+    return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns.values()],
+                                      names=list(columns))
 
 
-def _table_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
-    for row in batch.to_pylist():
-        yield {name: np.frombuffer(row[name], kind) for name, kind in _COUNTS.items()}
+def _unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[Columns]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield {name: np.frombuffer(row[name], kind) for name, kind in types.items()}
+
+
+def _schema(types: dict[str, type]) -> str:
+    return ", ".join(f"{name} binary" for name in types)
 
 
 def count_table(docs: DataFrame, keys, name: str) -> DataFrame:
@@ -85,18 +99,20 @@ def count_table(docs: DataFrame, keys, name: str) -> DataFrame:
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         yield _counted(keys(batch))
 
-    return staged(exchange(docs, send, _as_rows, _COUNTS, "key binary, n binary"), name)
+    def receive(counts: Columns) -> Iterator[pa.RecordBatch]:
+        yield _packed(_add_up(counts))
+
+    return staged(exchange(docs, send, receive, _COUNTS, _schema(_COUNTS)), name)
 
 
 def counts_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray]:
     """(sum of all counts, number of keys, keys with count 0, 1, ... LARGE_COUNT + 1)."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in _table_counts(batch):
-                few = np.bincount(np.minimum(counts["n"], LARGE_COUNT + 2), minlength=LARGE_COUNT + 3)
-                values = [int(counts["n"].sum()), len(counts["n"]), *few[:LARGE_COUNT + 2].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()),
-                                                  pa.array(values, pa.int64())], names=["i", "v"])
+        for counts in _unpacked(batches, {"n": np.int64}):
+            few = np.bincount(np.minimum(counts["n"], LARGE_COUNT + 2), minlength=LARGE_COUNT + 3)
+            values = [int(counts["n"].sum()), len(counts["n"]), *few[:LARGE_COUNT + 2].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()),
+                                              pa.array(values, pa.int64())], names=["i", "v"])
 
     sums = {r.i: r.v for r in table.mapInArrow(tally, "i int, v long").groupBy("i")
             .agg(F.sum("v").alias("v")).collect()}
@@ -120,12 +136,12 @@ def discounts(few: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """What every task holds: figures of the common words, and the discounts.
+    """What every task holds: figures of the frequent words and pairs, and the discounts.
 
-    Arrays with a value per common word have one more in front, for all others.
+    ``count``, ``weight`` and ``scale`` have a value per frequent word, after one for none.
     """
 
-    common: Lexicon
+    words: Lexicon
     n_train: int
     n_words: int
     word_discounts: np.ndarray
@@ -134,6 +150,8 @@ class Model(NamedTuple):
     count: np.ndarray
     weight: np.ndarray
     scale: np.ndarray
+    pairs: Lexicon
+    pair_gains: np.ndarray
 
     def word_scores(self, n: np.ndarray) -> np.ndarray:
         """log10 probability of words that occur ``n`` times, without looking at the word before."""
@@ -144,148 +162,259 @@ class Model(NamedTuple):
         """log10 probability with half a count added to every word."""
         return np.log10((n + 0.5) / (self.n_train + 0.5 * (self.n_words + 1)))
 
-    def pair_scores(self, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """log10 probability of ``second`` after ``first``, common words whose pair occurs n times."""
-        with np.errstate(divide="ignore"):
-            seen = np.log10(self.pair_discounts[np.minimum(n, LARGE_COUNT + 1)] * n
-                            * self.scale[first] / np.maximum(self.count[first], 1))
-        return np.where(n > 0, seen, np.log10(self.weight[first]) + self.word_scores(self.count[second]))
+    def discounted(self, n: np.ndarray) -> np.ndarray:
+        """What is left of the counts ``n`` of pairs."""
+        return self.pair_discounts[np.minimum(n, LARGE_COUNT + 1)] * n
+
+    def second_scores(self, pairs: Columns) -> np.ndarray:
+        """log10 probability of the second words of ``pairs`` by themselves."""
+        held = pairs["second"] < RARE
+        return self.word_scores(np.where(held, self.count[np.where(held, pairs["second"], 0).astype(int)],
+                                         pairs["total"]))
+
+    def backoff(self, count: np.ndarray, mass: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(scale, weight) of first words, from their count and the sums over the pairs they begin.
+
+        ``mass`` adds up discounted counts, ``own`` the second words' own probabilities.
+        Where no discount leaves anything, half a count is kept for other words.
+        """
+        scale = np.minimum(1, (count - 0.5) / mass)
+        return scale, (1 - mass * scale / count) / np.maximum(1 - own, self.unknown)
+
+    def gains(self, pairs: Columns) -> np.ndarray:
+        """log10 of what ``pairs`` with a frequent first word gain over backing off."""
+        first = pairs["first"].astype(int)
+        return (np.log10(self.discounted(pairs["n"]) * self.scale[first] / self.count[first] / self.weight[first])
+                - self.second_scores(pairs))
+
+
+def coded(tokens: np.ndarray, words: Lexicon) -> np.ndarray:
+    """The code of each word; see ``RARE``."""
+    ids = words.ids(tokens)
+    return np.where(ids >= 0, (ids + 1).astype(np.uint64), tokens | RARE)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key per pair of coded words; see ``RARE``."""
+    hashed = (mix(first * np.uint64(0x9E3779B97F4A7C15) + second) | RARE) ^ np.uint64(1)
+    return np.where((first < RARE) & (second < RARE), first << np.uint64(16) | second, hashed)
+
+
+def _frequent_pairs(keys: np.ndarray, n: np.ndarray) -> Columns:
+    """Columns of pairs of frequent words, from their keys."""
+    return {"first": keys >> np.uint64(16), "second": keys & np.uint64(0xFFFF), "n": n, "total": np.zeros_like(n)}
+
+
+def _pairs(tokens: np.ndarray, words: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of (word before, word) for every token."""
+    codes = coded(tokens, words)
+    return np.concatenate([coded(np.array([END]), words), codes[:-1]])[:len(codes)], codes
+
+
+def _look_up(keys: np.ndarray, asked: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For each key asked for its entry of each of ``values``, or 0."""
+    if not len(keys):
+        return [np.zeros(len(asked), v.dtype) for v in values]
+    order = np.argsort(keys)
+    at = order[np.minimum(np.searchsorted(keys, asked, sorter=order), len(keys) - 1)]
+    return [np.where(keys[at] == asked, v[at], 0) for v in values]
+
 
+def _beside(table: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of a packed table and those of ``docs``, to be sent to the same partitions."""
+    texts = docs.select(*(F.lit(None).cast("binary").alias(c) for c in table.columns), "doc_id", "text")
+    return table.select("*", F.lit(0).cast("long").alias("doc_id"), F.lit("").alias("text")).union(texts)
 
-def _pairs(tokens: np.ndarray, common: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """(word before, word) as numbers of common words from 1; 0 for all others."""
-    ids = common.ids(tokens).astype(np.int64) + 1
-    before = np.concatenate([common.ids(np.array([END])).astype(np.int64) + 1, ids[:-1]])
-    return before[:len(ids)], ids
+
+def most_frequent(table: DataFrame, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` keys that occur most and how often, the end mark first; ``counts`` reads a part of the table."""
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in map(counts, batches):
+            best = np.argsort(-n, kind="stable")[:k]
+            yield pa.RecordBatch.from_arrays([pa.array(key[best].view(np.int64)), pa.array(n[best])],
+                                             names=["key", "n"])
+
+    found = (table.mapInArrow(top, "key long, n long")
+             .orderBy((F.col("key") != int(END.view(np.int64))), F.desc("n"), "key").limit(k).toPandas())
+    return found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
 
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Count words and pairs of all of ``docs``: the model, and the table of its counts.
+def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> DataFrame:
+    """How often each pair of words occurs in ``docs``: a partitioned table of ``_PAIRS``.
 
-    Keys of the table below 2**32 are pairs (first * 65536 + second), others hashes of words.
+    A pair goes where the count of its second word is, or, if that word is
+    frequent, to a partition of its own hash.
     """
+    types = {name: _PAIRS[name] for name in ("first", "second", "n")}
+
+    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+        for counts in _unpacked([batch.filter(batch["key"].is_valid())], _COUNTS):
+            codes = coded(counts["key"], words)
+            rare = codes >= RARE
+            yield mix(codes[rare]), {"first": np.zeros(rare.sum(), np.uint64), "second": codes[rare],
+                                     "n": counts["n"][rare]}
+        first, second = _pairs(text_tokens(batch.filter(batch["key"].is_null()))[0], words)
+        keys = pair_keys(first, second)
+        held = keys < RARE >> np.uint64(1)
+        few, n = np.unique(keys[held], return_counts=True)
+        yield mix(few), {name: _frequent_pairs(few, n)[name] for name in types}
+        keys, at, n = np.unique(keys[~held], return_index=True, return_counts=True)
+        first, second = first[~held][at], second[~held][at]
+        yield mix(np.where(second >= RARE, second, keys)), {"first": first, "second": second, "n": n}
+
+    def receive(sent: Columns) -> Iterator[pa.RecordBatch]:
+        pair = sent["first"] > 0
+        first, second, n = (sent[name][pair] for name in types)
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        if len(starts):
+            at = order[starts]
+            total, = _look_up(sent["second"][~pair], second[at], sent["n"][~pair])
+            yield _packed({"first": first[at], "second": second[at], "n": np.add.reduceat(n[order], starts),
+                           "total": total})
+
+    return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS)), "pair_counts")
+
+
+def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
+    """``_TERMS`` of all words that aren't frequent, and of the pairs they begin."""
+    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+        for part in _unpacked([batch], _PAIRS):
+            rare = part["first"] >= RARE
+            yield mix(part["first"][rare]), {name: column[rare] for name, column in part.items()}
+
+    def receive(part: Columns) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(part["first"])
+        part = {name: column[order] for name, column in part.items()}
+        first, n = part["first"], part["n"]
+        starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]])[:len(first)])
+        if not len(starts):
+            return
+        second = model.second_scores(part)
+        count = np.add.reduceat(n, starts)
+        scale, weight = model.backoff(count, np.add.reduceat(model.discounted(n), starts),
+                                      np.add.reduceat(10 ** second, starts))
+        gain = np.log10(model.discounted(n) * np.repeat(scale / count / weight, np.diff([*starts, len(n)])))
+        yield _packed({"key": np.concatenate([first[starts], pair_keys(first, part["second"])]),
+                       "n": np.concatenate([count, n]),
+                       "value": np.concatenate([model.word_scores(count) + np.log10(weight), gain - second])})
+
+    return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS)), "rare_terms")
+
+
+def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
+    """Count words and pairs of all of ``docs``: the model, and the table of all terms it doesn't hold."""
     docs = ids_and_texts(docs)
-    words = count_table(docs, lambda batch: text_tokens(batch)[0], "word_counts")
-    n_train, n_words, few = counts_of_counts(words)
-    word_discounts = discounts(few)
+    word_counts = count_table(docs, lambda batch: text_tokens(batch)[0], "word_counts")
+    n_train, n_words, few = counts_of_counts(word_counts)
 
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in _table_counts(batch):
-                best = np.argsort(-counts["n"], kind="stable")[:COMMON_WORDS]
-                yield pa.RecordBatch.from_arrays([pa.array(counts["key"][best].view(np.int64)),
-                                                  pa.array(counts["n"][best])], names=["word", "n"])
-
-    found = (words.mapInArrow(top, "word long, n long")
-             .orderBy((F.col("word") != int(END.view(np.int64))), F.desc("n"), "word")
-             .limit(COMMON_WORDS).toPandas())
-    common = Lexicon(found["word"].to_numpy(np.int64).view(np.uint64))
-    count = np.concatenate([[0], found["n"].to_numpy(np.int64)])
-
-    def pair_keys(batch: pa.RecordBatch) -> np.ndarray:
-        before, word = _pairs(text_tokens(batch)[0], common)
-        both = (before > 0) & (word > 0)
-        return (before[both] << 16 | word[both]).astype(np.uint64)
-
-    pairs = count_table(docs, pair_keys, "pair_counts")
-    pair_discounts = discounts(counts_of_counts(pairs)[2])
+    def counted_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        parts = list(_unpacked([batch], _COUNTS))
+        return tuple(np.concatenate([p[name] for p in parts]) for name in _COUNTS)
+
+    hashes, count = most_frequent(word_counts, counted_words, frequent)
+    words, count = Lexicon(hashes), np.concatenate([[0], count])
+    pairs = count_pairs(docs, word_counts, words)
+    word_discounts = discounts(few)
     unknown = 1.0
     if n_train:
         unknown = float(((1 - word_discounts[:-1]) * np.arange(LARGE_COUNT + 1)
                          * few[:-1]).sum() / n_train) or 0.5 / n_train
-    model = Model(common, n_train, n_words, word_discounts, pair_discounts, unknown, count,
-                  np.ones(len(count)), np.ones(len(count)))
-    own = np.where(count > 0, 10 ** model.word_scores(count), 0)
+    ones = np.ones(len(count))
+    model = Model(words, n_train, n_words, word_discounts, discounts(counts_of_counts(pairs)[2]), unknown,
+                  count, ones, ones, Lexicon(np.zeros(0, np.uint64)), np.zeros(0))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in _table_counts(batch):
-                first, second = (counts["key"] >> np.uint64(16)).astype(int), (
-                    counts["key"] & np.uint64(0xFFFF)).astype(int)
-                n = counts["n"]
-                mass = np.bincount(first, pair_discounts[np.minimum(n, LARGE_COUNT + 1)] * n)
-                full = np.flatnonzero(mass)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32()), pa.array(mass[full]),
-                     pa.array(np.bincount(first, own[second])[full])], names=["first", "mass", "own"])
+        for part in _unpacked(batches, _PAIRS):
+            part = {name: column[part["first"] < RARE] for name, column in part.items()}
+            first = part["first"].astype(int)
+            mass, own = np.bincount(first, model.discounted(part["n"])), np.bincount(first, 10 ** model.second_scores(part))
+            full = np.flatnonzero(mass)
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(mass[full]), pa.array(own[full])],
+                                             names=["first", "mass", "own"])
 
     totals = (pairs.mapInArrow(sums, "first int, mass double, own double").groupBy("first")
               .agg(F.sum("mass").alias("mass"), F.sum("own").alias("own")).toPandas())
-    first, mass = totals["first"].to_numpy(int), totals["mass"].to_numpy(float)
-    # Where no discount leaves anything, half a count is kept for other words.
-    model.scale[first] = np.minimum(1, (count[first] - 0.5) / mass)
-    model.weight[first] = ((1 - mass * model.scale[first] / count[first])
-                           / np.maximum(1 - totals["own"].to_numpy(float), unknown))
-    return model, words.union(pairs)
+    first, scale, weight = totals["first"].to_numpy(int), ones.copy(), ones.copy()
+    scale[first], weight[first] = model.backoff(count[first], totals["mass"].to_numpy(float),
+                                                totals["own"].to_numpy(float))
+    model = model._replace(scale=scale, weight=weight)
+
+    def counted_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        parts = list(_unpacked([batch], _PAIRS))
+        keys = np.concatenate([pair_keys(p["first"], p["second"]) for p in parts])
+        held = keys < RARE >> np.uint64(1)
+        return keys[held], np.concatenate([p["n"] for p in parts])[held]
+
+    keys, n = most_frequent(pairs, counted_pairs, frequent)
+    model = model._replace(pairs=Lexicon(mix(keys)), pair_gains=model.gains(_frequent_pairs(keys, n)))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _unpacked(batches, _PAIRS):
+            part = {name: column[part["first"] < RARE] for name, column in part.items()}
+            value = np.zeros(len(part["n"]))  # gains of two frequent words are worked out where they are needed
+            rare = part["second"] >= RARE
+            value[rare] = model.gains({name: column[rare] for name, column in part.items()})
+            yield _packed({"key": pair_keys(part["first"], part["second"]), "n": part["n"], "value": value})
 
+    return model, rare_terms(pairs, model).union(pairs.mapInArrow(terms, _schema(_TERMS)))
 
-def score_texts(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
+
+def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every document."""
     docs = ids_and_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-        if len(batch) and batch["key"][0].is_valid:  # rows of the table of counts come first
-            for counts in _table_counts(batch.filter(batch["key"].is_valid())):
-                yield mix(counts["key"]), counts | {"doc": np.zeros(len(counts["n"]), np.int64)}
-            batch = batch.filter(batch["key"].is_null())
-        tokens, docs = text_tokens(batch)
-        before, word = _pairs(tokens, shared.value.common)
-        # Rare words look up themselves, pairs of common words their pair.
-        keys = np.where(word == 0, tokens, (before << 16 | word).astype(np.uint64))
-        asked = (word == 0) | (before > 0)
-        yield mix(keys[asked]), {"key": keys[asked], "n": np.zeros(asked.sum(), np.int64),
-                                 "doc": docs[asked]}
-
-    def add(columns: Columns) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = columns["n"] > 0
-        order = np.argsort(columns["key"][known])
-        keys, counts = columns["key"][known][order], columns["n"][known][order]
-        asked, doc = columns["key"][~known], columns["doc"][~known]
-        at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
-        n = np.where(keys[at] == asked, counts[at], 0) if len(keys) else np.zeros(len(asked), int)
-        pair = asked < np.uint64(1 << 32)
-        score = np.empty(len(asked))
-        score[~pair] = model.word_scores(n[~pair])
-        score[pair] = model.pair_scores((asked[pair] >> np.uint64(16)).astype(int),
-                                        (asked[pair] & np.uint64(0xFFFF)).astype(int), n[pair])
-        base = np.where(pair, 0, model.base_scores(n))
-        yield _document_sums(doc, np.zeros(len(doc)), ~pair & (n > 0), base, score)
+        for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
+            yield mix(part["key"]), part
+        tokens, docs = text_tokens(batch.filter(batch["key"].is_null()))
+        first, second = _pairs(tokens, shared.value.words)
+        keys = pair_keys(first, second)
+        asked, rare = shared.value.pairs.ids(mix(keys)) < 0, second >= RARE
+        for key, doc in ((keys[asked], docs[asked]), (second[rare], docs[rare])):
+            yield mix(key), {"key": key, "n": doc, "value": np.full(len(key), np.nan)}
+
+    def add(sent: Columns) -> Iterator[pa.RecordBatch]:
+        model, asks = shared.value, np.isnan(sent["value"])
+        asked, doc = sent["key"][asks], sent["n"][asks]
+        n, score = _look_up(sent["key"][~asks], asked, sent["n"][~asks], sent["value"][~asks])
+        word = asked & RARE == RARE
+        score[word & (n == 0)] = np.log10(model.unknown)
+        held = (asked < RARE >> np.uint64(1)) & (n > 0)
+        score[held] = model.gains(_frequent_pairs(asked[held], n[held]))
+        base = np.where(word, model.base_scores(np.where(word, n, 0)), 0)
+        yield _document_sums(doc, np.zeros(len(doc)), word & (n > 0), base, score)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What needs no look at the table: figures of common words, and weights before rare ones."""
+        """What needs no look at the table: terms of frequent words and pairs."""
         model = shared.value
+        bases, scores = model.base_scores(model.count), model.word_scores(model.count) + np.log10(model.weight)
+        bases[0] = scores[0] = 0
+        gains = np.append(model.pair_gains, 0)  # the last one is for pairs that aren't held
         for batch in batches:
             tokens, docs = text_tokens(batch)
-            before, word = _pairs(tokens, model.common)
-            n = model.count[word]
-            base = np.where(word > 0, model.base_scores(n), 0)
-            score = np.where(word == 0, np.log10(model.weight[before]),
-                             np.where(before == 0, model.word_scores(n), 0))
-            yield _document_sums(docs, np.ones(len(docs)), word > 0, base, score)
+            first, second = _pairs(tokens, model.words)
+            word = np.where(second < RARE, second, 0).astype(int)
+            yield _document_sums(docs, np.ones(len(docs)), word > 0, bases[word],
+                                 scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
 
-    texts = docs.select(F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("n"),
-                        "doc_id", "text")
-    counts = table.select("key", "n", F.lit(0).cast("long").alias("doc_id"), F.lit("").alias("text"))
-    schema = ", ".join(f"{name} binary" for name in _SUMS)
-    parts = exchange(counts.union(texts), send, add, _COUNTS | {"doc": np.int64}, schema)
-    return null_ids(_total(parts.union(docs.mapInArrow(own, schema))))
+    parts = exchange(_beside(terms, docs), send, add, _TERMS, _schema(_SUMS))
+    return null_ids(_total(parts.union(docs.mapInArrow(own, _schema(_SUMS)))))
 
 
 def _document_sums(doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """One packed row with the sums of ``values`` by document."""
     ids, where = np.unique(doc, return_inverse=True)
     sums = [ids, *(np.bincount(where, v, len(ids)) for v in values)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([s.astype(kind).tobytes()], pa.binary()) for s, kind in zip(sums, _SUMS.values())],
-        names=list(_SUMS))
+    return _packed({name: s.astype(kind) for s, (name, kind) in zip(sums, _SUMS.items())})
 
 
 def _total(parts: DataFrame) -> DataFrame:
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-        for row in batch.to_pylist():
-            columns = {name: np.frombuffer(row[name], kind) for name, kind in _SUMS.items()}
+        for columns in _unpacked([batch], _SUMS):
             yield mix(columns["doc"].view(np.uint64)), columns
 
     def add(columns: Columns) -> Iterator[pa.RecordBatch]:
@@ -308,7 +437,7 @@ def held_out(doc_id: Column) -> Column:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under a model that a fifth of them didn't train."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    model, table = train(docs.where(~held_out(F.col("doc_id"))))
-    return score_texts(docs, model, table).select(
+    model, terms = train(docs.where(~held_out(F.col("doc_id"))))
+    return score_texts(docs, model, terms).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_train).cast("long").alias("train_tokens"), "base_score", "score")

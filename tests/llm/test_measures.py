@@ -35,19 +35,50 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
-def test_model_probabilities_add_up_to_one(spark):
-    docs = table(spark, [words(300, i % 7) + " " + words(40, i) for i in range(30)])
-    model, counts = language_model.train(docs)
-    assert model.n_train == 30 * 341
-    singles = {k: n for r in counts.collect() for k, n in zip(
-        np.frombuffer(r.key, np.uint64).tolist(), np.frombuffer(r.n, np.int64).tolist())}
-    own = np.array([n for k, n in singles.items() if k >= 1 << 32])
-    assert math.isclose((10 ** model.word_scores(own)).sum() + model.unknown, 1, rel_tol=1e-9)
-    second = np.arange(1, len(model.count))
-    for first in (1, 2, 5, len(model.count) - 1):
-        n = np.array([singles.get(first << 16 | w, 0) for w in second])
-        total = (10 ** model.pair_scores(np.full(len(second), first), second, n)).sum()
-        assert math.isclose(total + model.weight[first] * model.unknown, 1, rel_tol=1e-9)
+def _plain_model(texts):
+    """P(word | word before) in plain Python, and the words it knows."""
+    tokens = [[w.lower() for w in _WORD.findall(t or "")] + [None] for t in texts]
+    words = Counter(w for t in tokens for w in t)
+    pairs = Counter(p for t in tokens for p in zip([None, *t], t))
+
+    def kept(counts):
+        few = Counter(counts.values())
+        factors = language_model.discounts(np.array([few[r] for r in range(language_model.LARGE_COUNT + 2)]))
+        return {k: factors[min(n, language_model.LARGE_COUNT + 1)] * n for k, n in counts.items()}
+
+    total, own, seen = sum(words.values()), kept(words), kept(pairs)
+    unknown = 1 - sum(own.values()) / total
+    after = defaultdict(list)
+    for first, second in pairs:
+        after[first].append(second)
+
+    def probability(first, second):
+        alone = own[second] / total if second in words else unknown
+        if first not in words:
+            return alone
+        mass = sum(seen[first, w] for w in after[first])
+        scale = min(1, (words[first] - 0.5) / mass)
+        if (first, second) in pairs:
+            return seen[first, second] * scale / words[first]
+        return alone * (1 - mass * scale / words[first]) / (1 - sum(own[w] / total for w in after[first]))
+
+    return probability, [*words, "never seen"]
+
+
+@pytest.mark.parametrize("frequent", [1, 12, language_model.FREQUENT])
+def test_model_equals_a_plain_one_however_many_words_tasks_hold(spark, frequent):
+    texts = [words(60, i % 7) + " " + words(15, i) for i in range(30)] + [None, "odd", "the the the"]
+    probability, known = _plain_model(texts)
+    for first in known[::9]:
+        assert math.isclose(sum(probability(first, w) for w in known), 1, rel_tol=1e-9)
+    asked = texts[:3] + [words(40, 77), "Quite new words, odd quite", "", None]
+    model, terms = language_model.train(table(spark, texts), frequent)
+    got = {r.doc_id: r for r in language_model.score_texts(table(spark, asked), model, terms).collect()}
+    for i, text in enumerate(asked, 1):
+        tokens = [w.lower() for w in _WORD.findall(text or "")] + [None]
+        want = sum(math.log10(probability(*p)) for p in zip([None, *tokens], tokens))
+        assert math.isclose(got[i].score, want, rel_tol=1e-9)
+        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in known for w in tokens))
 
 
 def test_model_beats_half_counts_on_texts_it_has_not_seen(spark, sf001):
