@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.components import components
@@ -44,6 +44,8 @@ ROWS = 5
 MISS = 1e-8
 #: Shingles per block of a large candidate group; a task holds two blocks.
 BLOCK_SHINGLES = 200_000
+#: Marks that tell most documents outside all candidate groups before their texts are sent anywhere.
+MARKS = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -167,6 +169,19 @@ def linked_roots(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.n
     return roots
 
 
+def likely_members(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without most of those that aren't a node of ``groups``; all nodes stay.
+
+    Each node sets one of ``MARKS`` marks. These are few enough for every task to
+    hold, whatever the size of the corpus; the more nodes, the fewer others go.
+    """
+    def mark(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).cast("int")
+
+    marks = groups.select(mark("node").alias("mark")).distinct()
+    return docs.join(F.broadcast(marks), mark("doc_id") == F.col("mark"), "left_semi")
+
+
 def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int,
                    percent: int) -> DataFrame:
     """Links (a, b) that tie together the true components inside candidate groups.
@@ -184,7 +199,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
              # Two blocks in one task are also compared within themselves.
              .where("low < high OR blocks = 1").drop("blocks"))
-    texts = docs.join(staged(dealt, "group_members"), "doc_id")
+    texts = likely_members(docs, groups).join(staged(dealt, "group_members"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -212,7 +227,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERC
     copies = staged(firsts.where("doc_id <> first_id").select("doc_id"), "copies")
     distinct = docs.join(copies, "doc_id", "left_anti")
     groups = staged(components(candidate_links(distinct, n, percent, rows)), "candidate_groups")
-    links = verified_links(distinct, groups, counts, n, percent)
+    links = verified_links(docs, groups, counts, n, percent)
     found = components(links).withColumnRenamed("node", "first_id")
     return null_ids(firsts.join(staged(found, "components"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")),
