@@ -23,6 +23,7 @@ back. The number held changes only how the work is spread, not the scores.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,9 @@ FREQUENT = 65_535
 #: Counts above this aren't discounted.
 LARGE_COUNT = 5
 
+#: Tokens that are worked on at once, or one block of texts if it has more.
+PIECE_TOKENS = 1 << 20
+
 END = np.uint64(0x5E17_E17D_0C00_0001)
 #: A frequent word is coded as its number from 1, any other as its hash with these bits set.
 #: Pairs of frequent words have keys below 2**32; keys of other pairs are even hashes.
@@ -52,9 +56,9 @@ _SUMS = {"doc": np.int64, "tokens": np.int32, "known": np.int32, "base": np.floa
          "score": np.float64}
 
 
-def text_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(word hash, doc_id) of every token of a batch, an end mark after each text."""
-    tokens, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def text_tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(word hash, doc_id) of every token of a batch, an end mark after each text, in pieces of whole texts."""
+    tokens, docs, size = [], [], 0
     for block in text_blocks(batch):
         words = find_words(block)
         counts = np.bincount(words.text, minlength=len(block.ids)) + 1
@@ -62,12 +66,17 @@ def text_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         own[np.arange(len(words.text)) + words.text] = words.hash
         tokens.append(own)
         docs.append(np.repeat(block.ids, counts))
-    return np.concatenate(tokens), np.concatenate(docs)
+        size += len(own)
+        if size >= PIECE_TOKENS:
+            yield np.concatenate(tokens), np.concatenate(docs)
+            tokens, docs, size = [], [], 0
+    if size:
+        yield np.concatenate(tokens), np.concatenate(docs)
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, Columns]:
+def _counted(keys: np.ndarray) -> Columns:
     keys, n = np.unique(keys, return_counts=True)
-    return mix(keys), {"key": keys, "n": n}
+    return {"key": keys, "n": n}
 
 
 def _add_up(counts: Columns) -> Columns:
@@ -94,15 +103,18 @@ def _schema(types: dict[str, type]) -> str:
     return ", ".join(f"{name} binary" for name in types)
 
 
-def count_table(docs: DataFrame, keys, name: str) -> DataFrame:
-    """How often each of the 64-bit ``keys(batch)`` occurs in ``docs``, in a partitioned table."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in ``docs``, in a partitioned table of ``_COUNTS``."""
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-        yield _counted(keys(batch))
+        pieces = [_counted(tokens) for tokens, _ in text_tokens(batch)]
+        if pieces:
+            counts = _add_up({name: np.concatenate([p[name] for p in pieces]) for name in _COUNTS})
+            yield mix(counts["key"]), counts
 
     def receive(counts: Columns) -> Iterator[pa.RecordBatch]:
         yield _packed(_add_up(counts))
 
-    return staged(exchange(docs, send, receive, _COUNTS, _schema(_COUNTS)), name)
+    return staged(exchange(docs, send, receive, _COUNTS, _schema(_COUNTS)), "word_counts")
 
 
 def counts_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray]:
@@ -212,11 +224,10 @@ def _pairs(tokens: np.ndarray, words: Lexicon) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _look_up(keys: np.ndarray, asked: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """For each key asked for its entry of each of ``values``, or 0."""
+    """For each key asked for its entry of each of ``values``, or 0; ``keys`` are sorted."""
     if not len(keys):
         return [np.zeros(len(asked), v.dtype) for v in values]
-    order = np.argsort(keys)
-    at = order[np.minimum(np.searchsorted(keys, asked, sorter=order), len(keys) - 1)]
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
     return [np.where(keys[at] == asked, v[at], 0) for v in values]
 
 
@@ -253,14 +264,19 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> Data
             rare = codes >= RARE
             yield mix(codes[rare]), {"first": np.zeros(rare.sum(), np.uint64), "second": codes[rare],
                                      "n": counts["n"][rare]}
-        first, second = _pairs(text_tokens(batch.filter(batch["key"].is_null()))[0], words)
-        keys = pair_keys(first, second)
-        held = keys < RARE >> np.uint64(1)
-        few, n = np.unique(keys[held], return_counts=True)
-        yield mix(few), {name: _frequent_pairs(few, n)[name] for name in types}
-        keys, at, n = np.unique(keys[~held], return_index=True, return_counts=True)
-        first, second = first[~held][at], second[~held][at]
-        yield mix(np.where(second >= RARE, second, keys)), {"first": first, "second": second, "n": n}
+        frequent = []
+        for tokens, _ in text_tokens(batch.filter(batch["key"].is_null())):
+            first, second = _pairs(tokens, words)
+            keys = pair_keys(first, second)
+            held = keys < RARE >> np.uint64(1)
+            frequent.append(_counted(keys[held]))
+            keys, at, n = np.unique(keys[~held], return_index=True, return_counts=True)
+            first, second = first[~held][at], second[~held][at]
+            yield mix(np.where(second >= RARE, second, keys)), {"first": first, "second": second, "n": n}
+        if frequent:
+            counts = _add_up({name: np.concatenate([p[name] for p in frequent]) for name in _COUNTS})
+            pairs = _frequent_pairs(counts["key"], counts["n"])
+            yield mix(counts["key"]), {name: pairs[name] for name in types}
 
     def receive(sent: Columns) -> Iterator[pa.RecordBatch]:
         pair = sent["first"] > 0
@@ -271,7 +287,9 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> Data
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
         if len(starts):
             at = order[starts]
-            total, = _look_up(sent["second"][~pair], second[at], sent["n"][~pair])
+            told = np.flatnonzero(~pair)
+            told = told[np.argsort(sent["second"][told])]
+            total, = _look_up(sent["second"][told], second[at], sent["n"][told])
             yield _packed({"first": first[at], "second": second[at], "n": np.add.reduceat(n[order], starts),
                            "total": total})
 
@@ -307,7 +325,7 @@ def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
 def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     """Count words and pairs of all of ``docs``: the model, and the table of all terms it doesn't hold."""
     docs = ids_and_texts(docs)
-    word_counts = count_table(docs, lambda batch: text_tokens(batch)[0], "word_counts")
+    word_counts = count_words(docs)
     n_train, n_words, few = counts_of_counts(word_counts)
 
     def counted_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -370,23 +388,28 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
             yield mix(part["key"]), part
-        tokens, docs = text_tokens(batch.filter(batch["key"].is_null()))
-        first, second = _pairs(tokens, shared.value.words)
-        keys = pair_keys(first, second)
-        asked, rare = shared.value.pairs.ids(mix(keys)) < 0, second >= RARE
-        for key, doc in ((keys[asked], docs[asked]), (second[rare], docs[rare])):
-            yield mix(key), {"key": key, "n": doc, "value": np.full(len(key), np.nan)}
+        for tokens, docs in text_tokens(batch.filter(batch["key"].is_null())):
+            first, second = _pairs(tokens, shared.value.words)
+            keys = pair_keys(first, second)
+            asked, rare = shared.value.pairs.ids(mix(keys)) < 0, second >= RARE
+            for key, doc in ((keys[asked], docs[asked]), (second[rare], docs[rare])):
+                yield mix(key), {"key": key, "n": doc, "value": np.full(len(key), np.nan)}
 
     def add(sent: Columns) -> Iterator[pa.RecordBatch]:
-        model, asks = shared.value, np.isnan(sent["value"])
-        asked, doc = sent["key"][asks], sent["n"][asks]
-        n, score = _look_up(sent["key"][~asks], asked, sent["n"][~asks], sent["value"][~asks])
-        word = asked & RARE == RARE
-        score[word & (n == 0)] = np.log10(model.unknown)
-        held = (asked < RARE >> np.uint64(1)) & (n > 0)
-        score[held] = model.gains(_frequent_pairs(asked[held], n[held]))
-        base = np.where(word, model.base_scores(np.where(word, n, 0)), 0)
-        yield _document_sums(doc, np.zeros(len(doc)), word & (n > 0), base, score)
+        model, told = shared.value, np.flatnonzero(~np.isnan(sent["value"]))
+        told = told[np.argsort(sent["key"][told])]
+        table = {name: column[told] for name, column in sent.items()}
+        for start in range(0, len(sent["key"]), PIECE_TOKENS):
+            piece = {name: column[start:start + PIECE_TOKENS] for name, column in sent.items()}
+            asks = np.isnan(piece["value"])
+            asked, doc = piece["key"][asks], piece["n"][asks]
+            n, score = _look_up(table["key"], asked, table["n"], table["value"])
+            word = asked & RARE == RARE
+            score[word & (n == 0)] = np.log10(model.unknown)
+            held = (asked < RARE >> np.uint64(1)) & (n > 0)
+            score[held] = model.gains(_frequent_pairs(asked[held], n[held]))
+            base = np.where(word, model.base_scores(np.where(word, n, 0)), 0)
+            yield _document_sums(doc, np.zeros(len(doc)), word & (n > 0), base, score)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What needs no look at the table: terms of frequent words and pairs."""
@@ -394,8 +417,7 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
         bases, scores = model.base_scores(model.count), model.word_scores(model.count) + np.log10(model.weight)
         bases[0] = scores[0] = 0
         gains = np.append(model.pair_gains, 0)  # the last one is for pairs that aren't held
-        for batch in batches:
-            tokens, docs = text_tokens(batch)
+        for tokens, docs in chain.from_iterable(map(text_tokens, batches)):
             first, second = _pairs(tokens, model.words)
             word = np.where(second < RARE, second, 0).astype(int)
             yield _document_sums(docs, np.ones(len(docs)), word > 0, bases[word],
