@@ -323,7 +323,11 @@ def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
 
 
 def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
-    """Count words and pairs of all of ``docs``: the model, and the table of all terms it doesn't hold."""
+    """Count words and pairs of all of ``docs``: the model, and tables of what it doesn't hold.
+
+    The second result has packed rows of ``_TERMS``, for words that aren't frequent and
+    the pairs they begin, and of ``_PAIRS``, for :func:`score_texts`.
+    """
     docs = ids_and_texts(docs)
     word_counts = count_words(docs)
     n_train, n_words, few = counts_of_counts(word_counts)
@@ -369,15 +373,18 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     keys, n = most_frequent(pairs, counted_pairs, frequent)
     model = model._replace(pairs=Lexicon(mix(keys)), pair_gains=model.gains(_frequent_pairs(keys, n)))
 
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _unpacked(batches, _PAIRS):
-            part = {name: column[part["first"] < RARE] for name, column in part.items()}
-            value = np.zeros(len(part["n"]))  # gains of two frequent words are worked out where they are needed
-            rare = part["second"] >= RARE
-            value[rare] = model.gains({name: column[rare] for name, column in part.items()})
-            yield _packed({"key": pair_keys(part["first"], part["second"]), "n": part["n"], "value": value})
+    return model, rare_terms(pairs, model).unionByName(pairs, allowMissingColumns=True)
 
-    return model, rare_terms(pairs, model).union(pairs.mapInArrow(terms, _schema(_TERMS)))
+
+def _frequent_terms(pairs: Columns, model: Model) -> Columns:
+    """``_TERMS`` of those pairs whose first word is frequent.
+
+    Gains of two frequent words are left at 0 and worked out where they are needed.
+    """
+    pairs = {name: column[pairs["first"] < RARE] for name, column in pairs.items()}
+    value, rare = np.zeros(len(pairs["n"])), pairs["second"] >= RARE
+    value[rare] = model.gains({name: column[rare] for name, column in pairs.items()})
+    return {"key": pair_keys(pairs["first"], pairs["second"]), "n": pairs["n"], "value": value}
 
 
 def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
@@ -388,7 +395,10 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
             yield mix(part["key"]), part
-        for tokens, docs in text_tokens(batch.filter(batch["key"].is_null())):
+        for pairs in _unpacked([batch.filter(batch["first"].is_valid())], _PAIRS):
+            part = _frequent_terms(pairs, shared.value)
+            yield mix(part["key"]), part
+        for tokens, docs in text_tokens(batch.filter(batch["n"].is_null())):
             first, second = _pairs(tokens, shared.value.words)
             keys = pair_keys(first, second)
             asked, rare = shared.value.pairs.ids(mix(keys)) < 0, second >= RARE
