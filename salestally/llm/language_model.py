@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.llm.packing import Columns, exchange
+from salestally.llm.packing import Columns, deal, dealt_schema, exchange, gather, n_buckets
 from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import Lexicon, find_words, mix, text_blocks
 
@@ -40,8 +40,8 @@ FREQUENT = 65_535
 #: Counts above this aren't discounted.
 LARGE_COUNT = 5
 
-#: Tokens that are worked on at once, or one block of texts if it has more.
-PIECE_TOKENS = 1 << 20
+#: Tokens, or entries of a table, that are worked on at once; more if one block of texts has more.
+PIECE_TOKENS = 1 << 18
 
 END = np.uint64(0x5E17_E17D_0C00_0001)
 #: A frequent word is coded as its number from 1, any other as its hash with these bits set.
@@ -87,16 +87,18 @@ def _add_up(counts: Columns) -> Columns:
             "n": np.add.reduceat(counts["n"][order], starts) if len(starts) else counts["n"]}
 
 
-def _packed(columns: Columns) -> pa.RecordBatch:
-    """One row that holds whole columns; see :func:`_unpacked`."""
-    return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns.values()],
-                                      names=list(columns))
+def _packed(columns: Columns) -> Iterator[pa.RecordBatch]:
+    """Rows that each hold a piece of all columns; see :func:`_unpacked`."""
+    for start in range(0, len(next(iter(columns.values()))), PIECE_TOKENS):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([c[start:start + PIECE_TOKENS].tobytes()], pa.binary()) for c in columns.values()],
+            names=list(columns))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[Columns]:
     for batch in batches:
-        for row in batch.to_pylist():
-            yield {name: np.frombuffer(row[name], kind) for name, kind in types.items()}
+        for i in range(len(batch)):
+            yield {name: np.frombuffer(batch[name][i].as_py(), kind) for name, kind in types.items()}
 
 
 def _schema(types: dict[str, type]) -> str:
@@ -112,7 +114,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield mix(counts["key"]), counts
 
     def receive(counts: Columns) -> Iterator[pa.RecordBatch]:
-        yield _packed(_add_up(counts))
+        yield from _packed(_add_up(counts))
 
     return staged(exchange(docs, send, receive, _COUNTS, _schema(_COUNTS)), "word_counts")
 
@@ -290,8 +292,8 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> Data
             told = np.flatnonzero(~pair)
             told = told[np.argsort(sent["second"][told])]
             total, = _look_up(sent["second"][told], second[at], sent["n"][told])
-            yield _packed({"first": first[at], "second": second[at], "n": np.add.reduceat(n[order], starts),
-                           "total": total})
+            yield from _packed({"first": first[at], "second": second[at],
+                                "n": np.add.reduceat(n[order], starts), "total": total})
 
     return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS)), "pair_counts")
 
@@ -315,9 +317,10 @@ def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
         scale, weight = model.backoff(count, np.add.reduceat(model.discounted(n), starts),
                                       np.add.reduceat(10 ** second, starts))
         gain = np.log10(model.discounted(n) * np.repeat(scale / count / weight, np.diff([*starts, len(n)])))
-        yield _packed({"key": np.concatenate([first[starts], pair_keys(first, part["second"])]),
-                       "n": np.concatenate([count, n]),
-                       "value": np.concatenate([model.word_scores(count) + np.log10(weight), gain - second])})
+        yield from _packed({
+            "key": np.concatenate([first[starts], pair_keys(first, part["second"])]),
+            "n": np.concatenate([count, n]),
+            "value": np.concatenate([model.word_scores(count) + np.log10(weight), gain - second])})
 
     return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS)), "rare_terms")
 
@@ -390,7 +393,7 @@ def _frequent_terms(pairs: Columns, model: Model) -> Columns:
 def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every document."""
     docs = ids_and_texts(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, n_parts = docs.sparkSession.sparkContext.broadcast(model), n_buckets(docs)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
@@ -419,7 +422,7 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             held = (asked < RARE >> np.uint64(1)) & (n > 0)
             score[held] = model.gains(_frequent_pairs(asked[held], n[held]))
             base = np.where(word, model.base_scores(np.where(word, n, 0)), 0)
-            yield _document_sums(doc, np.zeros(len(doc)), word & (n > 0), base, score)
+            yield _document_sums(n_parts, doc, np.zeros(len(doc)), word & (n > 0), base, score)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What needs no look at the table: terms of frequent words and pairs."""
@@ -430,25 +433,22 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
         for tokens, docs in chain.from_iterable(map(text_tokens, batches)):
             first, second = _pairs(tokens, model.words)
             word = np.where(second < RARE, second, 0).astype(int)
-            yield _document_sums(docs, np.ones(len(docs)), word > 0, bases[word],
+            yield _document_sums(n_parts, docs, np.ones(len(docs)), word > 0, bases[word],
                                  scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
 
-    parts = exchange(_beside(terms, docs), send, add, _TERMS, _schema(_SUMS))
-    return null_ids(_total(parts.union(docs.mapInArrow(own, _schema(_SUMS)))))
+    parts = exchange(_beside(terms, docs), send, add, _TERMS, dealt_schema(_SUMS))
+    return null_ids(_total(parts.union(docs.mapInArrow(own, dealt_schema(_SUMS)))))
 
 
-def _document_sums(doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """One packed row with the sums of ``values`` by document."""
+def _document_sums(n_parts: int, doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """The sums of ``values`` by document, packed for :func:`_total`."""
     ids, where = np.unique(doc, return_inverse=True)
     sums = [ids, *(np.bincount(where, v, len(ids)) for v in values)]
-    return _packed({name: s.astype(kind) for s, (name, kind) in zip(sums, _SUMS.items())})
+    return deal(mix(ids.view(np.uint64)),
+                {name: s.astype(kind) for s, (name, kind) in zip(sums, _SUMS.items())}, n_parts)
 
 
 def _total(parts: DataFrame) -> DataFrame:
-    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-        for columns in _unpacked([batch], _SUMS):
-            yield mix(columns["doc"].view(np.uint64)), columns
-
     def add(columns: Columns) -> Iterator[pa.RecordBatch]:
         ids, where = np.unique(columns["doc"], return_inverse=True)
         sums = [np.bincount(where, columns[name], len(ids)) for name in list(_SUMS)[1:]]
@@ -457,8 +457,8 @@ def _total(parts: DataFrame) -> DataFrame:
              pa.array(sums[2]), pa.array(sums[3])],
             names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return exchange(parts, send, add, _SUMS,
-                    "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return gather(parts, add, _SUMS,
+                  "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out(doc_id: Column) -> Column:

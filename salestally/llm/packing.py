@@ -36,7 +36,31 @@ def unpack(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Columns
     for batch in batches:
         for name in types:
             parts[name] += batch[name].to_pylist()
-    return {name: np.frombuffer(b"".join(parts[name]), kind) for name, kind in types.items()}
+    return {name: np.frombuffer(b"".join(parts.pop(name)), kind) for name, kind in types.items()}
+
+
+def n_buckets(df: DataFrame) -> int:
+    """Buckets that records are dealt into: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal(keys: np.ndarray, columns: Columns, n: int) -> pa.RecordBatch:
+    """Keyed records packed for the ``n`` buckets that :func:`gather` brings together."""
+    return pack(columns, (keys >> np.uint64(33)) % np.uint64(n), n)
+
+
+def dealt_schema(types: dict[str, type]) -> str:
+    """Schema of what :func:`deal` returns."""
+    return ", ".join(["bucket int", *(f"{c} binary" for c in types)])
+
+
+def gather(dealt: DataFrame, receive: Callable[[Columns], Iterator[pa.RecordBatch]],
+           types: dict[str, type], schema: str) -> DataFrame:
+    """Bring each bucket's records to one task, where ``receive`` gets them all."""
+    def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from receive(unpack(batches, types))
+
+    return dealt.repartitionById(n_buckets(dealt), dealt.bucket).mapInArrow(back, schema)
 
 
 def exchange(df: DataFrame, send: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Columns]]],
@@ -47,16 +71,12 @@ def exchange(df: DataFrame, send: Callable[[pa.RecordBatch], Iterator[tuple[np.n
     ``send`` gives (keys, columns) for each batch of rows; ``receive`` gets all
     records of its buckets and returns Arrow batches of ``schema``.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = n_buckets(df)
 
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, columns in send(batch):
                 if len(keys):
-                    yield pack(columns, (keys >> np.uint64(33)) % np.uint64(n), n)
-
-    def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from receive(unpack(batches, types))
+                    yield deal(keys, columns, n)
 
-    packed = df.mapInArrow(out, ", ".join(["bucket int", *(f"{c} binary" for c in types)]))
-    return packed.repartitionById(n, packed.bucket).mapInArrow(back, schema)
+    return gather(df.mapInArrow(out, dealt_schema(types)), receive, types, schema)
