@@ -31,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.llm.packing import Columns, deal, dealt_schema, exchange, gather, n_buckets
+from salestally.llm.packing import (Columns, deal, dealt_schema, exchange, from_bytes, gather, n_buckets,
+                                      to_bytes)
 from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import Lexicon, find_words, mix, text_blocks
 
@@ -91,14 +92,14 @@ def _packed(columns: Columns) -> Iterator[pa.RecordBatch]:
     """Rows that each hold a piece of all columns; see :func:`_unpacked`."""
     for start in range(0, len(next(iter(columns.values()))), PIECE_TOKENS):
         yield pa.RecordBatch.from_arrays(
-            [pa.array([c[start:start + PIECE_TOKENS].tobytes()], pa.binary()) for c in columns.values()],
+            [pa.array([to_bytes(c[start:start + PIECE_TOKENS])], pa.binary()) for c in columns.values()],
             names=list(columns))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[Columns]:
     for batch in batches:
         for i in range(len(batch)):
-            yield {name: np.frombuffer(batch[name][i].as_py(), kind) for name, kind in types.items()}
+            yield {name: from_bytes(batch[name][i].as_py(), kind) for name, kind in types.items()}
 
 
 def _schema(types: dict[str, type]) -> str:

@@ -18,6 +18,20 @@ from pyspark.sql import DataFrame
 Columns = dict[str, np.ndarray]
 
 
+def to_bytes(column: np.ndarray) -> bytes:
+    """The column's bytes, first those at the first place of each value, then those at the second, and so on.
+
+    Small numbers and runs leave long stretches of equal bytes, which Spark's codecs shrink well.
+    """
+    return np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    """The column that :func:`to_bytes` gave ``data`` for."""
+    places = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def pack(columns: Columns, buckets: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """One row per bucket that has records: bucket, and one binary value per column."""
     order = np.argsort(buckets.astype(np.uint32 if n_buckets > 65536 else np.uint16), kind="stable")
@@ -26,7 +40,7 @@ def pack(columns: Columns, buckets: np.ndarray, n_buckets: int) -> pa.RecordBatc
     arrays = [pa.array(full.astype(np.int32))]
     for column in columns.values():
         data = column[order]
-        arrays.append(pa.array([data[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()))
+        arrays.append(pa.array([to_bytes(data[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
@@ -36,7 +50,8 @@ def unpack(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Columns
     for batch in batches:
         for name in types:
             parts[name] += batch[name].to_pylist()
-    return {name: np.frombuffer(b"".join(parts.pop(name)), kind) for name, kind in types.items()}
+    return {name: np.concatenate([np.zeros(0, kind), *(from_bytes(p, kind) for p in parts.pop(name))])
+            for name, kind in types.items()}
 
 
 def n_buckets(df: DataFrame) -> int:
