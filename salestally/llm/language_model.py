@@ -120,33 +120,38 @@ def count_words(docs: DataFrame) -> DataFrame:
     return staged(exchange(docs, send, receive, _COUNTS, _schema(_COUNTS)), "word_counts")
 
 
-def counts_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray]:
-    """(sum of all counts, number of keys, keys with count 0, 1, ... LARGE_COUNT + 1)."""
+def counts_of_counts(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counts that occur in ``table``, ascending, and how many keys have each."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _unpacked(batches, {"n": np.int64}):
-            few = np.bincount(np.minimum(counts["n"], LARGE_COUNT + 2), minlength=LARGE_COUNT + 3)
-            values = [int(counts["n"].sum()), len(counts["n"]), *few[:LARGE_COUNT + 2].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()),
-                                              pa.array(values, pa.int64())], names=["i", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(counts["n"], return_counts=True)],
+                                             names=["n", "keys"])
 
-    sums = {r.i: r.v for r in table.mapInArrow(tally, "i int, v long").groupBy("i")
-            .agg(F.sum("v").alias("v")).collect()}
-    return sums.get(0, 0), sums.get(1, 0), np.array([sums.get(i + 2, 0) for i in range(LARGE_COUNT + 2)])
+    found = (table.mapInArrow(tally, "n long, keys long").groupBy("n")
+             .agg(F.sum("keys").alias("keys")).orderBy("n").toPandas())
+    return found["n"].to_numpy(np.int64), found["keys"].to_numpy(np.int64)
 
 
-def discounts(few: np.ndarray) -> np.ndarray:
+def discounts(seen: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Good-Turing factors for counts 0 to LARGE_COUNT, and 1 for all larger ones.
 
-    ``few[r]`` is the number of keys with count r. Small or odd corpora may not
-    support the estimate; half a count is then taken from each key instead.
+    ``keys[i]`` is the number of keys with count ``seen[i]``, ascending. Copied texts
+    make some counts more frequent than lower ones, which the plain estimate can't take.
+    So the numbers are smoothed first (simple Good-Turing): each is spread over the gap
+    to its neighbours, and a line is fitted to their logarithms. On a line every factor
+    lies between 0 and 1, whatever its slope. Equal counts alone have no slope; they get
+    that of Zipf's law, -2.
     """
+    slope = -2.0
+    if len(seen) > 1:
+        before = np.concatenate([[0], seen[:-1]])
+        after = np.concatenate([seen[1:], [2 * seen[-1] - seen[-2]]])
+        slope = np.polyfit(np.log(seen), np.log(2 * keys / (after - before)), 1)[0]
+    power = slope + 1 if abs(slope + 1) > 1e-6 else 1e-6  # at 0 the factors are a limit
     r = np.arange(1, LARGE_COUNT + 1)
+    rest = (LARGE_COUNT + 1) ** power
     factors = np.ones(LARGE_COUNT + 2)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rest = (LARGE_COUNT + 1) * few[LARGE_COUNT + 1] / few[1]
-        good = ((r + 1) * few[r + 1] / (r * few[r]) - rest) / (1 - rest)
-    usable = np.isfinite(good).all() and (good > 0).all() and (good < 1).all()
-    factors[1:-1] = good if usable else (r - 0.5) / r
+    factors[1:-1] = (((r + 1) / r) ** power - rest) / (1 - rest)
     return factors
 
 
@@ -334,7 +339,8 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     """
     docs = ids_and_texts(docs)
     word_counts = count_words(docs)
-    n_train, n_words, few = counts_of_counts(word_counts)
+    seen, keys = counts_of_counts(word_counts)
+    n_train, n_words = int((seen * keys).sum()), int(keys.sum())
 
     def counted_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         parts = list(_unpacked([batch], _COUNTS))
@@ -343,13 +349,13 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     hashes, count = most_frequent(word_counts, counted_words, frequent)
     words, count = Lexicon(hashes), np.concatenate([[0], count])
     pairs = count_pairs(docs, word_counts, words)
-    word_discounts = discounts(few)
+    word_discounts = discounts(seen, keys)
     unknown = 1.0
     if n_train:
-        unknown = float(((1 - word_discounts[:-1]) * np.arange(LARGE_COUNT + 1)
-                         * few[:-1]).sum() / n_train) or 0.5 / n_train
+        taken = 1 - word_discounts[np.minimum(seen, LARGE_COUNT + 1)]
+        unknown = float((taken * seen * keys).sum() / n_train) or 0.5 / n_train
     ones = np.ones(len(count))
-    model = Model(words, n_train, n_words, word_discounts, discounts(counts_of_counts(pairs)[2]), unknown,
+    model = Model(words, n_train, n_words, word_discounts, discounts(*counts_of_counts(pairs)), unknown,
                   count, ones, ones, Lexicon(np.zeros(0, np.uint64)), np.zeros(0))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

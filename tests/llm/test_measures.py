@@ -42,8 +42,7 @@ def _plain_model(texts):
     pairs = Counter(p for t in tokens for p in zip([None, *t], t))
 
     def kept(counts):
-        few = Counter(counts.values())
-        factors = language_model.discounts(np.array([few[r] for r in range(language_model.LARGE_COUNT + 2)]))
+        factors = language_model.discounts(*np.unique(list(counts.values()), return_counts=True))
         return {k: factors[min(n, language_model.LARGE_COUNT + 1)] * n for k, n in counts.items()}
 
     total, own, seen = sum(words.values()), kept(words), kept(pairs)
@@ -65,6 +64,19 @@ def _plain_model(texts):
     return probability, [*words, "never seen"]
 
 
+def test_discounts_stay_good_turing_where_copies_make_a_count_frequent():
+    seen = np.arange(1, 200)
+    keys = 10_000_000 // seen ** 2
+    keys[4] *= 2  # more keys with count 5 than with count 4
+    assert np.allclose(language_model.discounts(seen, keys), [1, 0.4, 0.6, 0.7, 0.76, 0.8, 1], atol=0.01)
+
+
+@pytest.mark.parametrize("seen, keys", [([1], [9]), ([7], [2]), ([1, 2], [4, 4]), ([1, 2], [4, 2]), ([2, 3, 9], [1, 5, 80])])
+def test_discounts_are_valid_for_any_counts(seen, keys):
+    factors = language_model.discounts(np.array(seen), np.array(keys))[1:-1]
+    assert (factors > 0).all() and (factors < 1).all() and (np.diff(factors) > 0).all()
+
+
 @pytest.mark.parametrize("frequent", [1, 12, language_model.FREQUENT])
 def test_model_equals_a_plain_one_however_many_words_tasks_hold(spark, frequent):
     texts = [words(60, i % 7) + " " + words(15, i) for i in range(30)] + [None, "odd", "the the the"]
