@@ -1,14 +1,17 @@
 """Removing passages that already stand earlier in the corpus, by runs of sentences.
 
-From every sentence of a text a run starts: the shortest one of at least two
-sentences and sixteen words. Runs overlap. A run that also occurs earlier, in
-a document with a smaller doc_id or higher up in the same one, is a repeat,
-and all its sentences go. The word minimum keeps short sentences that meet by
-chance ("It was. So it is.").
+A passage is a run of one or more sentences with sixteen words or more. If it also
+occurs earlier, in a document with a smaller doc_id or higher up in the same one, it
+is a repeat, and all its sentences go. The word minimum keeps short sentences that
+meet by chance ("It was. So it is.").
+
+Only the shortest passages that start or end at a sentence are compared. They cover
+every longer one: any sentence of a repeated passage lies in a shortest one that
+starts or ends within it.
 
 - A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a line end.
 - White space around sentences doesn't count in comparisons.
-- Null, empty and very short texts hold no run and stay as they are.
+- Null, empty and very short texts hold no passage and stay as they are.
 - Rows with the same doc_id count as copies of one document: they don't make
   each other's sentences repeats.
 """
@@ -29,7 +32,6 @@ from pyspark.sql import types as T
 from salestally.llm.repeats import later_occurrences
 from salestally.llm.staging import unused_name
 
-MIN_SENTENCES = 2
 MIN_RUN_WORDS = 16
 
 _END = re.compile(r"(?<=[.!?])\s+|\n\s*")
@@ -38,31 +40,34 @@ _RUNS = "doc_id long, key_a long, key_b long, first int, last int"
 _BATCH_RUNS = 200_000
 
 
-def sentence_runs(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of the run that starts at each sentence; end includes white space."""
+def sentence_runs(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, digest) of the shortest runs that start or end at each sentence; end includes white space."""
     bounds = [0, *(m.end() for m in _END.finditer(text))]
     if bounds[-1] < len(text):
         bounds.append(len(text))
-    sentences = []
+    starts, ends, digests, before = [], [], [], [0]
     for start, end in zip(bounds, bounds[1:]):
         words = text[start:end].split()
         if words:
-            sentences.append((start, end, len(words),
-                              xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
-    last = words = 0
-    for first, sentence in enumerate(sentences):
-        while last < len(sentences) and (last - first < min_sentences or words < min_words):
-            words += sentences[last][2]
+            starts.append(start)
+            ends.append(end)
+            digests.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
+            before.append(before[-1] + len(words))
+    runs, first, last = set(), 0, 0
+    for i in range(len(starts)):
+        while last < len(starts) and before[last] - before[i] < min_words:
             last += 1
-        if last - first < min_sentences or words < min_words:
-            return
-        digest = xxhash.xxh3_128_digest(b"".join(s[3] for s in sentences[first:last]))
-        yield sentence[0], sentences[last - 1][1], digest
-        words -= sentence[2]
+        if before[last] - before[i] >= min_words:
+            runs.add((i, last))
+        while before[i + 1] - before[first + 1] >= min_words:
+            first += 1
+        if before[i + 1] - before[first] >= min_words:
+            runs.add((first, i + 1))
+    for first, last in runs:
+        yield starts[first], ends[last - 1], xxhash.xxh3_128_digest(b"".join(digests[first:last]))
 
 
-def text_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
-              min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def text_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """One row per run: doc_id, key_a, key_b (its 128-bit digest), first, last (character offsets)."""
     def batch(ids: list, places: list, digests: list) -> pa.RecordBatch:
         keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
@@ -76,7 +81,7 @@ def text_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
         ids, places, digests = [], [], []
         for b in batches:
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                for start, end, digest in sentence_runs(text.as_py() or "", min_sentences, min_words):
+                for start, end, digest in sentence_runs(text.as_py() or "", min_words):
                     ids.append(doc_id)
                     places.append((start, end))
                     digests.append(digest)
@@ -103,10 +108,9 @@ def _cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
     return pd.Series([one(*row) for row in zip(texts, firsts, lasts)], dtype=object)
 
 
-def dedup_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
-                   min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def dedup_passages(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all other columns stay."""
-    covered = (later_occurrences(text_runs(docs, min_sentences, min_words), "repeated_runs")
+    covered = (later_occurrences(text_runs(docs, min_words), "repeated_runs")
                .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")))
     gone = unused_name(docs, "covered")
     spans, cut = F.col(gone), F.pandas_udf(_cut, T.StringType())

@@ -27,6 +27,28 @@ def test_repeated_passage_goes_from_the_middle_of_a_text(spark):
     assert got == {1: texts[1], 2: f"{sentences(3, 3)} {sentences(3, 4)}", 3: texts[3]}
 
 
+def test_single_long_sentences_and_short_ends_of_passages_go(spark):
+    long, end = words(20, 7).capitalize() + ".", "So it was."
+    texts = {1: f"{sentences(3, 1)} {long} {end} {sentences(2, 2)}", 2: f"{sentences(2, 3)} {long} {sentences(2, 4)}",
+             3: f"{sentences(2, 5)} {long} {end} {sentences(2, 6)}", 4: f"{sentences(2, 8)} {end}",
+             5: words(40, 9), 6: words(40, 9)}
+    got = {r.doc_id: r.text for r in substring_dedup.dedup_passages(table(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: f"{sentences(2, 3)} {sentences(2, 4)}", 3: f"{sentences(2, 5)} {sentences(2, 6)}",
+                   4: texts[4], 5: texts[5], 6: ""}
+
+
+def test_shortest_runs_cover_every_repeated_passage():
+    rng = random.Random(2)
+    for _ in range(200):
+        both = [words(rng.randint(1, 9), rng.random()) + "." for _ in range(rng.randint(1, 12))]
+        a, b = (" ".join([f"{side} x.", *both, f"{side} y."]) for side in ("left", "right"))
+        seen = {digest for _, _, digest in substring_dedup.sentence_runs(a, 16)}
+        gone = {p for start, end, digest in substring_dedup.sentence_runs(b, 16) if digest in seen
+                for p in range(start, end)}
+        whole = sum(len(s.split()) for s in both) >= 16
+        assert gone == (set(range(len("right x. "), len(b) - len("right y."))) if whole else set())
+
+
 def _plain_cut(texts: dict[int, str], length: int) -> dict[int, tuple]:
     seen, out = set(), {}
     for doc_id in sorted(texts):
