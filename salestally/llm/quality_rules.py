@@ -6,6 +6,8 @@ measures that it names, into a single column; no Python runs on the rows.
 - Words are runs without white space; a null or empty text has none and fails.
 - Repeated words are those inside a three-word window that occurs at least
   twice in the text.
+- Repeated lines weigh by their characters, without white space: one short line that
+  stands twice says little about a text of a few long lines.
 - A rule fails if its measure is below ``low`` or above ``high``.
 """
 
@@ -32,7 +34,7 @@ RULES = (
     Rule("word_chars", "n_words", 2.0, 20.0),
     Rule("n_symbols", "n_words", 0.0, 0.1),
     Rule("n_stop_words", "n_words", 0.02, 0.9),
-    Rule("n_dup_lines", "n_lines", 0.0, 0.3),
+    Rule("dup_line_chars", "word_chars", 0.0, 0.3),
 )
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -90,15 +92,17 @@ def measure(text: Column) -> Column:
     by_word = let(words, lambda w: F.struct(
         F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"),
         F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).alias("n_stop_words")))
-    by_line = let(lines, lambda x: F.struct(
-        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    by_line = let(lines, lambda x: let(F.array_distinct(x), lambda d: F.struct(
+        F.size(x).alias("n_lines"), (F.size(x) - F.size(d)).alias("n_dup_lines"),
+        F.length(F.translate(F.array_join(d, ""), _SPACE, "")).alias("distinct_chars"))))
     return let(F.struct(by_word.alias("w"), by_line.alias("l"),
                         *[c.alias(n) for n, c in counts.items()]), lambda m: F.struct(*[
                             c.cast("long").alias(n) for n, c in (
                                 ("n_words", m.w.n_words), ("word_chars", m.word_chars),
                                 ("n_symbols", m.n_symbols), ("n_dup_lines", m.l.n_dup_lines),
                                 ("n_repeat_words", m.w.n_repeat_words),
-                                ("n_lines", m.l.n_lines), ("n_stop_words", m.w.n_stop_words))]))
+                                ("n_lines", m.l.n_lines), ("n_stop_words", m.w.n_stop_words),
+                                ("dup_line_chars", m.word_chars - m.l.distinct_chars))]))
 
 
 def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -117,7 +121,8 @@ def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(*[m[n].alias(n) for n in names], base.alias("base_failed"),
                         kept.alias("kept"), m.n_lines.alias("n_lines"),
-                        m.n_stop_words.alias("n_stop_words"))
+                        m.n_stop_words.alias("n_stop_words"),
+                        m.dup_line_chars.alias("dup_line_chars"))
 
     return let(measure(text), verdict)
 

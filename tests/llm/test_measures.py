@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salestally.llm import (decontamination, language_model, licence_scan, mixing, personal_data,
                             quality_rules, tagger)
@@ -35,6 +36,15 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_repeated_lines_weigh_by_their_length(spark):
+    prose = " ".join(f"the {words(4, i)} of {words(3, i + 99)} and" for i in range(12))
+    title, line = "News of the day", words(10, 500)
+    texts = [f"{title}\n{prose}\n{title}", "\n".join([prose, *[line] * 9])]
+    got = table(spark, texts).select("doc_id", quality_rules.judge(F.col("text")).alias("q")).orderBy("doc_id")
+    assert [(r.q.base_failed, r.q.kept, r.q.dup_line_chars) for r in got.collect()] == [
+        (False, True, 12), (False, False, 8 * len(line.replace(" ", "")))]
+
+
 def _plain_model(texts):
     """P(word | word before) in plain Python, and the words it knows."""
     tokens = [[w.lower() for w in _WORD.findall(t or "")] + [None] for t in texts]
