@@ -45,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents repeated, whole or in part, until the sources have their weights."""
+    """The documents repeated, always whole, until the sources have their weights."""
     mixed = mixing.mix_sources(docs, mixing.cycling_weights(docs))
     return mixing.repeat_documents(mixed, docs.columns)
 

@@ -5,8 +5,9 @@ more than ``max_epochs`` times its own size. What a clamped source can't take
 goes to the others by weight, until none is above its limit (water-filling).
 The documents of a source are then repeated: each one the whole number of
 times that the target holds the source, and a seeded random choice of them
-once more for the remaining fraction. One document per source is cut where the
-target ends, so that a source meets its target to the word.
+once more for the remaining fraction. The target of a source ends within one of its
+documents. That one is taken whole or not at all, by a seeded draw in proportion to the
+part within the target, so that sources meet their targets on average and no text is cut.
 
 - Size counts words; a null or empty text has size 0 and is never taken.
 - A null source is a source of its own.
@@ -103,20 +104,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = MAX_EPO
             .drop(key, block, order, before))
 
 
-def repeat_documents(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: each document once per repetition, the last one cut where it ends.
+def repeat_documents(mixed: DataFrame, columns: list[str], seed: int = SEED) -> DataFrame:
+    """The mix itself: each document once per repetition, always whole.
 
     ``mixed`` comes from :func:`mix_sources`; ``repetition`` numbers the copies from 1.
     """
     size = F.greatest("size", F.lit(1))
-    copies = F.when(F.col("taken") > 0, F.sequence(F.lit(1), F.ceil(F.col("taken") / size)
-                                                   .cast("int")))
-    rows = mixed.withColumn("repetition", F.explode(copies))
-    left = F.col("taken") - (F.col("repetition") - 1) * size
-    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
-    text = F.when(left >= size, F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
-    return rows.withColumn("text", text).select(*columns, "repetition")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("last copy"), F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0 ** 53)
+    copies = (F.floor(F.col("taken") / size) + (F.col("taken") % size > draw * size).cast("long")).cast("int")
+    return (mixed.withColumn("repetition", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+            .select(*columns, "repetition"))
 
 
 def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:

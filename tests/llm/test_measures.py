@@ -199,5 +199,19 @@ def test_sources_meet_their_targets(spark):
         taken = sum(r.taken for r in mixed if r.source == source)
         assert abs(taken - target) <= 1 and target <= 3 * size + 1e-6
     assert all(0 <= r.taken <= 3 * r.size for r in mixed)
-    copies = mixing.repeat_documents(mixing.mix_sources(docs, mixing.cycling_weights(docs)), docs.columns)
-    assert sum(len(r.text.split()) for r in copies.collect()) == sum(r.taken for r in mixed)
+    copies = mixing.repeat_documents(mixing.mix_sources(docs, mixing.cycling_weights(docs)), docs.columns).collect()
+    times, texts = Counter(r.doc_id for r in copies), {r.doc_id: r.text for r in mixed}
+    assert all(r.text == texts[r.doc_id] for r in copies)
+    assert all(r.taken // r.size <= times[r.doc_id] <= -(-r.taken // r.size) for r in mixed)
+    for source in sources:
+        taken = [(r.taken, times[r.doc_id] * r.size) for r in mixed if r.source == source]
+        assert sum(a != b for a, b in taken) <= 1
+
+
+def test_sources_of_one_document_meet_their_targets_on_average(spark):
+    rows = [(i, words(40, i), None, f"site {i}", None) for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = docs.selectExpr("*", "40L AS size", "50L AS taken")
+    copies = mixing.repeat_documents(mixed, docs.columns).collect()
+    assert {len(r.text.split()) for r in copies} == {40}
+    assert abs(len(copies) - 2500) < 100
