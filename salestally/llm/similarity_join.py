@@ -10,7 +10,9 @@ then compared:
    Sharing a band makes two documents candidates. There are so many bands that a
    link right at the threshold is missed once in a hundred million times, and
    closer ones far less; a passage that many documents share makes no candidates by itself.
-3. Connected candidates form a group. A task holds the group's token matrix: for
+3. Connected candidates form a group. Two linked documents also share one of their rarest
+   shingles, which splits groups of texts that are alike only in what many have.
+4. A task holds the group's token matrix: for
    each component found so far, which shingles occur in it. A document opens a
    component and is compared with its members, exactly, only if its overlap with
    that union is large enough for a link. Large groups are dealt into blocks, and a
@@ -28,13 +30,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestally.llm.candidate_groups import compared, linked_documents, members, rare_links, sets_of, sums
 from salestally.llm.components import components
 from salestally.llm.packing import Columns, exchange
-from salestally.llm.staging import ids_and_texts, null_ids, staged
-from salestally.llm.words import find_words, mix, shingle_sets, text_blocks
+from salestally.llm.staging import staged
+from salestally.llm.words import mix
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -42,35 +45,8 @@ PERCENT = 80
 ROWS = 5
 #: Probability of missing a link right at the threshold.
 MISS = 1e-8
-#: Shingles per block of a large candidate group; a task holds two blocks.
-BLOCK_SHINGLES = 200_000
-#: Marks that tell most documents outside all candidate groups before their texts are sent anywhere.
-MARKS = 1 << 20
-
-
-def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(doc_ids, shingles, bounds) for each block of texts."""
-    for block in text_blocks(batch):
-        yield block.ids, *shingle_sets(find_words(block), len(block.ids), n)
-
-
-def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum of each slice of ``values``; empty slices give 0."""
-    sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
-    return sums[bounds[1:]] - sums[bounds[:-1]]
-
-
-def shingle_counts(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles, and the set's 128-bit fingerprint as set_a and set_b."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, shingles, bounds in _sets(batch, n):
-                prints = [_sums(mix(shingles + np.uint64(k)), bounds).view(np.int64) for k in (1, 2)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids, np.diff(bounds), *prints)],
-                    names=["doc_id", "n_shingles", "set_a", "set_b"])
-
-    return docs.mapInArrow(count, "doc_id long, n_shingles long, set_a long, set_b long")
+#: Candidate groups of more documents are split by rare shingles before they are compared.
+LARGE_GROUP = 50
 
 
 def n_bands(rows: int, percent: int, miss: float = MISS) -> int:
@@ -80,11 +56,12 @@ def n_bands(rows: int, percent: int, miss: float = MISS) -> int:
 
 def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: int, bands: int) -> Iterator[np.ndarray]:
     """For each band, a key per set (none of them empty) that combines ``rows`` minima."""
-    seeds = mix(np.arange(1, 2 * rows * bands + 1, dtype=np.uint64)).reshape(bands, rows, 2)
+    seeds = mix(np.arange(1, 2 * rows * bands + 1, dtype=np.uint64)).astype(np.uint32).reshape(bands, rows, 2)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)  # half the bits take a quarter of the time
     for band in range(bands):
         key = np.full(len(bounds) - 1, band, np.uint64)
         for flip, factor in seeds[band]:
-            least = np.minimum.reduceat((shingles ^ flip) * (factor | np.uint64(1)), bounds[:-1])
+            least = np.minimum.reduceat((short ^ flip) * (factor | np.uint32(1)), bounds[:-1])
             key = mix(key * np.uint64(31) + least)
         yield key
 
@@ -95,7 +72,7 @@ def candidate_links(docs: DataFrame, n: int, percent: int, rows: int) -> DataFra
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         found = []
-        for ids, shingles, bounds in _sets(batch, n):
+        for ids, shingles, bounds in sets_of(batch, n):
             filled = np.diff(bounds) > 0
             starts = np.append(bounds[:-1][filled], bounds[-1])
             if len(starts) > 1:
@@ -128,21 +105,21 @@ def linked_roots(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.n
     cuts = np.searchsorted(owner, np.arange(len(sizes) + 1))
     n_shared = int((counts > 1).sum())
     matrix = np.zeros((8, n_shared), bool)  # row: component; column: shingle
-    members: list[list[int]] = []
+    parts: list[list[int]] = []
     for x in range(len(sizes)):
         own = ids[cuts[x]:cuts[x + 1]]
-        overlap = matrix[:len(members), own].sum(1) if len(own) else np.zeros(len(members), int)
+        overlap = matrix[:len(parts), own].sum(1) if len(own) else np.zeros(len(parts), int)
         linked = []
         mark = np.zeros(n_shared, bool)
         mark[own] = True
         for g in np.flatnonzero((100 * overlap >= percent * sizes[x]) & (overlap > 0)):
-            # One link is enough. Whoever gave the last one is asked first, then ever more members.
-            group, start, step = members[g], 0, 8
+            # One link is enough. Whoever gave the last one is asked first, then ever more parts.
+            group, start, step = parts[g], 0, 8
             while start < len(group):
                 part = np.array(group[start:start + step])
                 lengths = cuts[part + 1] - cuts[part]
                 hits = mark[np.concatenate([ids[cuts[y]:cuts[y + 1]] for y in part])]
-                both = _sums(hits.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
+                both = sums(hits.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
                 close = np.flatnonzero(100 * both >= percent * (sizes[x] + sizes[part] - both))
                 if len(close):
                     last = start + int(close[0])
@@ -151,87 +128,56 @@ def linked_roots(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.n
                     break
                 start, step = start + step, 2 * step
         if not linked:
-            linked = [len(members)]
-            members.append([])
-            if len(members) > len(matrix):
+            linked = [len(parts)]
+            parts.append([])
+            if len(parts) > len(matrix):
                 matrix = np.concatenate([matrix, np.zeros_like(matrix)])
         home = linked[0]
         for g in linked[1:]:
-            members[home] += members[g]
+            parts[home] += parts[g]
             matrix[home] |= matrix[g]
-            members[g], matrix[g] = [], False
-        members[home].append(x)
+            parts[g], matrix[g] = [], False
+        parts[home].append(x)
         matrix[home, own] = True
     roots = np.zeros(len(sizes), np.int64)
-    for group in members:
+    for group in parts:
         if group:
             roots[group] = min(group)
     return roots
 
 
-def likely_members(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without most of those that aren't a node of ``groups``; all nodes stay.
+def rare_groups(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> DataFrame:
+    """Large ``groups`` split into documents that share a shingle which is rare among all their members.
 
-    Each node sets one of ``MARKS`` marks. These are few enough for every task to
-    hold, whatever the size of the corpus; the more nodes, the fewer others go.
+    Texts made from one template, or around one long quotation, fall into one group by their bands.
+    Their rarest shingles, of which linked documents must share one, tell most of them apart.
     """
-    def mark(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).cast("int")
-
-    marks = groups.select(mark("node").alias("mark")).distinct()
-    return docs.join(F.broadcast(marks), mark("doc_id") == F.col("mark"), "left_semi")
-
-
-def verified_links(docs: DataFrame, groups: DataFrame, counts: DataFrame, n: int,
-                   percent: int) -> DataFrame:
-    """Links (a, b) that tie together the true components inside candidate groups.
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, values, bounds in sets_of(batch, n):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
+                                                             pa.array(values.view(np.int64)))], names=["doc_id", "keys"])
 
-    ``groups`` has node and component; ``counts`` the shingles of each document.
-    """
-    sized = groups.join(counts.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
-    totals = staged(sized.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "group_sizes")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (groups.join(totals, "component")
-             .select("node", "component", "blocks", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(F.col("node").alias("doc_id"), "component", "blocks",
-                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             # Two blocks in one task are also compared within themselves.
-             .where("low < high OR blocks = 1").drop("blocks"))
-    texts = likely_members(docs, groups).join(staged(dealt, "group_members"), "doc_id")
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        found = [s for b in table.combine_chunks().to_batches() for s in _sets(b, n)]
-        ids = np.concatenate([s[0] for s in found])
-        sizes = np.concatenate([np.diff(s[2]) for s in found])
-        roots = linked_roots(np.concatenate([s[1] for s in found]),
-                             np.concatenate([[0], np.cumsum(sizes)]), percent)
-        return pa.table({"a": ids, "b": ids[roots]})
-
-    return texts.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    sizes = staged(groups.groupBy("component").agg((F.count(F.lit(1)) > LARGE_GROUP).alias("large")), "large_groups")
+    groups = groups.join(sizes, "component")
+    large = groups.where("large").select(F.col("node").alias("doc_id"))
+    texts = members(docs, groups.where("large")).join(large, "doc_id", "left_semi")
+    sets = staged(texts.mapInArrow(shingles, "doc_id long, keys array<long>"), "member_shingles")
+    needed = F.ceil(F.size("keys") * percent / 100).cast("int")
+    split = components(rare_links(sets.withColumn("needed", needed)))
+    return groups.where("NOT large").select("node", "component").union(split)
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT,
                     rows: int = ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, per row."""
-    docs = ids_and_texts(docs)
-    counts = staged(shingle_counts(docs, n), "shingle_counts")
-    same = staged(counts.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                  .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").drop("n"), "equal_sets")
-    firsts = counts.join(same, ["set_a", "set_b", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
-    firsts = staged(firsts, "first_ids")
-    copies = staged(firsts.where("doc_id <> first_id").select("doc_id"), "copies")
-    distinct = docs.join(copies, "doc_id", "left_anti")
-    groups = staged(components(candidate_links(distinct, n, percent, rows)), "candidate_groups")
-    links = verified_links(docs, groups, counts, n, percent)
-    found = components(links).withColumnRenamed("node", "first_id")
-    return null_ids(firsts.join(staged(found, "components"), "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")),
-        "doc_id", "component_id")
+    def find_links(distinct: DataFrame, counts: DataFrame) -> DataFrame:
+        groups = staged(components(candidate_links(distinct, n, percent, rows)), "candidate_groups")
+        groups = staged(rare_groups(distinct, groups, n, percent), "rare_groups")
+        return compared(distinct, groups, counts, n, lambda *sets: linked_roots(*sets, percent))
+
+    return linked_documents(docs, n, find_links)
 
 
 def keep_one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

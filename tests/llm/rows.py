@@ -33,3 +33,22 @@ def odd_table(spark: SparkSession) -> DataFrame:
     df = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
     return df.selectExpr("*", "1 AS covered", "'x' AS size", "2 AS target", "3 AS component", "4 AS first_id",
                          "5 AS key_a", "6 AS taken", "7 AS n_lines")
+
+
+def plain_groups(texts: dict[int, str | None], n: int, percent: int) -> dict[int, tuple[int, int]]:
+    """For each text its number of n-word shingles and the first text of its component, by comparing all pairs."""
+    sets = {}
+    for doc_id, text in texts.items():
+        w = (text or "").lower().split()
+        sets[doc_id] = set(zip(*(w[k:] for k in range(n)))) if len(w) >= n else {tuple(w)} if w else set()
+    root = {i: i for i in sets}
+
+    def find(i: int) -> int:
+        return i if root[i] == i else find(root[i])
+
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((find(a), find(b)))
+                root[high] = low
+    return {i: (len(s), find(i)) for i, s in sets.items()}

@@ -5,9 +5,9 @@ import random
 
 import numpy as np
 
-from salestally.llm import line_dedup, similarity_join, substring_dedup, suffix_dedup
+from salestally.llm import candidate_groups, line_dedup, similarity_join, substring_dedup, suffix_dedup
 from salestally.llm.components import components
-from tests.llm.rows import sentences, table, words
+from tests.llm.rows import plain_groups, sentences, table, words
 
 
 def test_repeated_lines_go_and_first_ones_stay(spark):
@@ -89,26 +89,8 @@ def test_previous_factors_are_the_longest():
         assert got[i] == same.max(initial=0)
 
 
-def _plain_groups(texts: dict[int, str], n: int, percent: int) -> dict[int, tuple[int, int]]:
-    sets = {}
-    for doc_id, text in texts.items():
-        w = text.lower().split()
-        sets[doc_id] = set(zip(*(w[k:] for k in range(n)))) if len(w) >= n else {tuple(w)} if w else set()
-    root = {i: i for i in sets}
-
-    def find(i: int) -> int:
-        return i if root[i] == i else find(root[i])
-
-    for a in sorted(sets):
-        for b in sorted(sets):
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                low, high = sorted((find(a), find(b)))
-                root[high] = low
-    return {i: (len(s), find(i)) for i, s in sets.items()}
-
-
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 500)  # so that a group takes several blocks
+    monkeypatch.setattr(candidate_groups, "BLOCK_SHINGLES", 500)  # so that a group takes several blocks
     rng = random.Random(5)
     texts = {0: "", 1: "a b", 2: "A b", 3: "a"}
     for i in range(10, 90):
@@ -119,7 +101,7 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     for n, percent in ((3, 90), (5, 80)):
         got = {r.doc_id: (r.n_shingles, r.component_id)
                for r in similarity_join.near_duplicates(table(spark, texts), n, percent).collect()}
-        assert got == _plain_groups(texts, n, percent)
+        assert got == plain_groups(texts, n, percent)
 
 
 def test_components_of_a_long_path_and_a_star(spark):
