@@ -19,6 +19,13 @@ def as_date(value: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def as_instant(value: dt.datetime | str) -> dt.datetime:
+    """A point in time from a datetime or ISO text; UTC when it names no zone."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def lookback_cutoff(run_date: Column | dt.date | str | None = None, days: int = 1) -> Column:
     """The first sale date a run keeps: ``run_date`` minus ``days`` days.
 

@@ -213,7 +213,7 @@ def consolidate_sales(spark: SparkSession, tables_dir: str, run_date: dt.date |
     return read_csv_folder(spark, path, TOTALS)
 
 
-def _warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> WarehouseTable:
+def warehouse_table(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> WarehouseTable:
     """Open the warehouse table, starting it from ``sales_aggregated`` when new."""
     table = WarehouseTable(spark, warehouse_dir, WAREHOUSE_TOTALS)
     if table.latest() is None:
@@ -239,7 +239,7 @@ def load_totals(spark: SparkSession, tables_dir: str, run_date: dt.date | str |
         totals_csv = f"{export}/totals"
     updates = read_csv_folder(spark, totals_csv, TOTALS)
     check_unique_keys(updates, ["product_id"])
-    table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
+    table = warehouse_table(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
     commit_run(table, updates, run_date, "load")
     return table.read()
 
@@ -276,7 +276,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     """
     run_date = as_date(run_date)
     out_dir = out_dir or run_folder(spark, "daily_refresh")
-    table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
+    table = warehouse_table(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
     if not force and str(run_date) in table.committed_run_dates("daily"):
         return table.read()
     sources = Sources.read(spark, tables_dir)
@@ -356,7 +356,7 @@ def backfill_refresh(spark: SparkSession, tables_dir: str, first_date: dt.date |
     if last < first:
         raise ValueError("last_date is before first_date")
     out_dir = out_dir or run_folder(spark, "backfill_refresh")
-    table = _warehouse(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
+    table = warehouse_table(spark, tables_dir, warehouse_dir or f"{out_dir}/warehouse")
     done = table.committed_run_dates("daily", "backfill")
     pending = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     pending = [d for d in pending if str(d) not in done]

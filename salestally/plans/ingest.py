@@ -16,18 +16,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestally.functions.dates import as_instant
 from salestally.plans.daily import Sources
 from salestally.plans.store_state import take_new_store_files
 from salestally.session import run_folder
 from salestally.sources.store_files import DEFAULT_CHUNK_LINES
 
 
-def _instant(value: dt.datetime | str) -> dt.datetime:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-
-
 def incremental_store_ingest(spark: SparkSession, tables_dir: str,
                              since: dt.datetime | str = "2025-05-01T00:00:00+00:00",
                              until: dt.datetime | str = "2025-06-01T00:00:00+00:00",
@@ -40,7 +35,7 @@ def incremental_store_ingest(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or run_folder(spark, "incremental_store_ingest")
     sources = Sources.read(spark, tables_dir)
-    window = ((F.col("delivered_at") > F.lit(_instant(since)))
-              & (F.col("delivered_at") <= F.lit(_instant(until))))
+    window = ((F.col("delivered_at") > F.lit(as_instant(since)))
+              & (F.col("delivered_at") <= F.lit(as_instant(until))))
     return take_new_store_files(spark, sources.store_files, sources.store_lines,
                                 f"{out_dir}/state", window, chunk_lines)

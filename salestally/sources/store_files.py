@@ -32,9 +32,10 @@ so building the parse runs one small job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestally.functions.csv_text import (
@@ -54,6 +55,7 @@ from salestally.schemas import (
 DEFAULT_CHUNK_LINES = 1024
 
 FILE_FACTS = ("store_code", "business_date", "delivered_at")
+_COLUMNS = ("product_id", "quantity", "sale_amount")
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ class StoreParse:
 
     ``records``: one row per CSV record of a file whose header is ok, with
     the line it starts on, its typed values, ``reason`` (null when the
-    record is readable, else why it was set aside) and ``raw_record``.
+    record is readable, else why it was set aside), ``raw_record``, and any
+    further columns asked for, as text.
     """
 
     files: DataFrame
@@ -146,23 +149,34 @@ def _chunk_states(lines: DataFrame) -> DataFrame:
     return states.select("*", F.expr(_STEPS).alias("steps"))
 
 
-def _file_facts(store_files: DataFrame, chunks: DataFrame) -> DataFrame:
+def _position(column: str, names: Mapping[str, str]) -> Column:
+    """Where the header names ``column``, from 1; 0 if it doesn't.
+
+    Without the name itself, the one cell counts that ``names`` maps to it.
+    """
+    position = F.coalesce(F.array_position("names", column), F.lit(0))
+    others = [cell for cell, meant in names.items() if meant == column]
+    if others:
+        misnamed = F.filter("names", lambda cell: cell.isin(others))
+        position = F.when((position == 0) & (F.size(misnamed) == 1),
+                          F.array_position("names", F.get(misnamed, 0))).otherwise(position)
+    return position.cast("int")
+
+
+def _file_facts(store_files: DataFrame, chunks: DataFrame, more: Sequence[str],
+                names: Mapping[str, str]) -> DataFrame:
     """Per delivered file: store facts, header text and column positions."""
     header = chunks.where(F.col("chunk") == 0).select(
         "file_name", F.expr(strip_line_end_sql("first_line", "true")).alias("header_line"))
     files = (store_files.select("file_name", *FILE_FACTS).join(header, "file_name", "left")
              .withColumn("names", F.expr(f"transform({csv_cells_sql('header_line')}, "
                                          f"c -> {unquote_cell_sql('c')})")))
-    position = {c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int")
-                for c in ("product_id", "quantity", "sale_amount")}
+    position = {c: _position(c, names) for c in (*_COLUMNS, *more)}
     facts = F.struct(
         "file_name", *FILE_FACTS, "header_line",
         F.coalesce(F.size("names"), F.lit(0)).alias("header_size"),
-        position["product_id"].alias("pos_product_id"),
-        position["quantity"].alias("pos_quantity"),
-        position["sale_amount"].alias("pos_sale_amount"),
-        ((position["product_id"] > 0) & (position["quantity"] > 0)
-         & (position["sale_amount"] > 0)).alias("header_ok"),
+        *[at.alias(f"pos_{c}") for c, at in position.items()],
+        F.least(*[position[c] > 0 for c in _COLUMNS]).alias("header_ok"),
     )
     # A generator keeps filters on header_ok from copying the header
     # parsing into the plans below.
@@ -198,27 +212,24 @@ def _quoted_spans(chunks: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
-_COLUMNS = ("product_id", "quantity", "sale_amount")
-
-
-def _typed_records(records: DataFrame) -> DataFrame:
+def _typed_records(records: DataFrame, more: Sequence[str]) -> DataFrame:
     """Bind cells by header position, type them and give a reason if unreadable.
 
-    Cells are cut once; the three bound cells are unquoted and checked for
+    Cells are cut once; the bound cells are unquoted and checked for
     missing-value tokens, then typed. A record with more cells than its
     header is 'extra_fields'; one with a non-null required cell that does
     not type is 'bad_number'.
     """
     keep = ["file_name", "line_no", *FILE_FACTS, "raw_record"]
-    cut = records.selectExpr(*keep, "header_size", *[f"pos_{c}" for c in _COLUMNS],
+    cut = records.selectExpr(*keep, "header_size", *[f"pos_{c}" for c in (*_COLUMNS, *more)],
                              f"{csv_cells_sql('raw_record')} AS cells")
     bound = cut.selectExpr(
         *keep, "size(cells) > header_size AS too_long",
-        *[f"{null_if_missing_sql(cell_at_sql('cells', f'pos_{c}'))} AS text_{c}" for c in _COLUMNS])
-    return _finish(bound)
+        *[f"{null_if_missing_sql(cell_at_sql('cells', f'pos_{c}'))} AS text_{c}" for c in (*_COLUMNS, *more)])
+    return _finish(bound, more)
 
 
-def _finish(bound: DataFrame) -> DataFrame:
+def _finish(bound: DataFrame, more: Sequence[str]) -> DataFrame:
     """Give each bound record its reason and its typed values (null when rejected)."""
     valid = " AND ".join(f"(text_{c} IS NULL OR {PARSERS_SQL[c](f'text_{c}')} IS NOT NULL)"
                          for c in _COLUMNS)
@@ -226,22 +237,26 @@ def _finish(bound: DataFrame) -> DataFrame:
               f"WHEN NOT ({valid}) THEN '{BAD_NUMBER}' END")
     values = ", ".join(f"'{c}', CASE WHEN reason IS NULL THEN {PARSERS_SQL[c](f'text_{c}')} END"
                        for c in _COLUMNS)
+    texts = "".join(f", '{c}', text_{c}" for c in more)
     facts = ", ".join(f"'{c}', {c}" for c in ["file_name", "line_no", *FILE_FACTS])
     # Emitting the typed record through a generator keeps later filters on
     # reason or on null values above this point: pushed below, they would
     # copy the whole parsing expression into the join and run it twice.
     return (bound.selectExpr("*", f"{reason} AS reason")
             .selectExpr(f"inline(array(named_struct({facts}, {values}, "
-                        f"'reason', reason, 'raw_record', raw_record)))"))
+                        f"'reason', reason, 'raw_record', raw_record{texts})))"))
 
 
 def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
-                      chunk_lines: int = DEFAULT_CHUNK_LINES) -> StoreParse:
+                      chunk_lines: int = DEFAULT_CHUNK_LINES, more: Sequence[str] = (),
+                      names: Mapping[str, str] | None = None) -> StoreParse:
     """Read every delivered store file into typed records.
 
     ``store_files`` needs file_name and the store facts; ``store_lines``
     needs file_name, line_no (1-based) and line. Lines of files that are
-    not in ``store_files`` are ignored.
+    not in ``store_files`` are ignored. ``more`` names further columns to
+    keep as text; files without them give null. ``names`` maps header cells
+    to the required columns they are known to mean; it is used for files that lack these columns.
     """
     if chunk_lines < 1:
         raise ValueError("chunk_lines must be positive")
@@ -257,7 +272,7 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
     # three branches that need different columns of it; written once to the
     # checkpoint folder, it spares the line table two more passes.
     chunks = _chunk_states(lines).checkpoint(eager=True)
-    files = _file_facts(store_files, chunks)
+    files = _file_facts(store_files, chunks, more, names or {})
     spans = _quoted_spans(chunks, chunk_lines)
 
     readable = files.where(F.col("header_ok")).drop("header_ok", "header_line")
@@ -284,6 +299,6 @@ def parse_store_files(store_files: DataFrame, store_lines: DataFrame,
              .join(readable, "file_name"))
 
     columns = ["file_name", "line_no", *FILE_FACTS, "header_size",
-               "pos_product_id", "pos_quantity", "pos_sale_amount", "raw_record"]
+               *[f"pos_{c}" for c in (*_COLUMNS, *more)], "raw_record"]
     records = single.select(*columns).unionByName(multi.select(*columns))
-    return StoreParse(files=files, records=_typed_records(records))
+    return StoreParse(files=files, records=_typed_records(records, more))

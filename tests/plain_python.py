@@ -30,8 +30,11 @@ def _as_utc(ts: dt.datetime) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=UTC)
 
 
-def read_store_files(files: list[dict], lines: list[dict]):
-    """(records, file_facts): records carry reason and raw text, like the parser."""
+def read_store_files(files: list[dict], lines: list[dict], names: dict | None = None):
+    """(records, file_facts): records carry reason and raw text, like the parser.
+
+    ``names`` says what misnamed header cells mean; the cells of receipt_no come along as text.
+    """
     by_file = defaultdict(list)
     for r in lines:
         by_file[r["file_name"]].append((r["line_no"], r["line"]))
@@ -49,7 +52,7 @@ def read_store_files(files: list[dict], lines: list[dict]):
         for cells in reader:
             start, previous = previous + 1, reader.line_num
             if header is None:
-                header = cells
+                header = renamed(cells, names or {})
                 ok = all(c in header for c in REQUIRED)
                 if not ok:
                     break
@@ -57,18 +60,29 @@ def read_store_files(files: list[dict], lines: list[dict]):
             if cells == []:
                 continue
             raw = "\n".join(rows[start - 1:previous])
-            records.append(dict(file=f, line_no=start, **type_cells(header, cells), raw_record=raw))
+            records.append(dict(file=f, line_no=start, **type_cells(header, cells), raw_record=raw,
+                                receipt_no=cell(header, cells, "receipt_no") if "receipt_no" in header else None))
         facts[name] = dict(f, header_ok=ok, header_line=header_line)
     return records, facts
 
 
-def type_cells(header: list[str], cells: list[str]) -> dict:
-    def get(col):
-        i = header.index(col)
-        v = cells[i] if i < len(cells) else None
-        return None if v is None or v in TOKENS else v
+def renamed(header: list[str], names: dict) -> list[str]:
+    out = list(header)
+    for column in REQUIRED:
+        found = [i for i, c in enumerate(header) if names.get(c) == column]
+        if column not in header and len(found) == 1:
+            out[found[0]] = column
+    return out
+
 
-    pid, qty, amt = (get(c) for c in REQUIRED)
+def cell(header: list[str], cells: list[str], column: str) -> str | None:
+    i = header.index(column)
+    v = cells[i] if i < len(cells) else None
+    return None if v is None or v in TOKENS else v
+
+
+def type_cells(header: list[str], cells: list[str]) -> dict:
+    pid, qty, amt = (cell(header, cells, c) for c in REQUIRED)
     if len(cells) > len(header):
         return dict(product_id=None, quantity=None, sale_amount=None, reason="extra_fields")
     ok_p = pid is None or (re.fullmatch(r"[+-]?[0-9]+", pid.strip()) and -2**63 <= int(pid) < 2**63)
