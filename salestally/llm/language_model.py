@@ -22,7 +22,7 @@ back. The number held changes only how the work is spread, not the scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -245,17 +245,26 @@ def _beside(table: DataFrame, docs: DataFrame) -> DataFrame:
     return table.select("*", F.lit(0).cast("long").alias("doc_id"), F.lit("").alias("text")).union(texts)
 
 
-def most_frequent(table: DataFrame, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` keys that occur most and how often, the end mark first; ``counts`` reads a part of the table."""
+def most_frequent(table: DataFrame, types: dict[str, type], counts: Callable[[Columns], tuple],
+                  seen: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur most, ``k`` at most and the end mark among them, and how often each does.
+
+    ``seen`` and ``keys`` are the table's :func:`counts_of_counts`; they tell from which count on all
+    keys fit. So a task looks at one piece of the table at a time, and only what is held leaves it.
+    ``counts`` reads keys and their counts from a piece.
+    """
+    fit = np.cumsum(keys[::-1]) < k  # one place is for the end mark
+    least = int(seen[::-1][fit][-1]) if fit.any() else np.inf
+
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, n in map(counts, batches):
-            best = np.argsort(-n, kind="stable")[:k]
+        for key, n in map(counts, _unpacked(batches, types)):
+            best = (n >= least) | (key == END)
             yield pa.RecordBatch.from_arrays([pa.array(key[best].view(np.int64)), pa.array(n[best])],
                                              names=["key", "n"])
 
-    found = (table.mapInArrow(top, "key long, n long")
-             .orderBy((F.col("key") != int(END.view(np.int64))), F.desc("n"), "key").limit(k).toPandas())
-    return found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    found = table.mapInArrow(top, "key long, n long").toPandas()
+    order = np.lexsort((found["key"], -found["n"]))
+    return found["key"].to_numpy(np.int64)[order].view(np.uint64), found["n"].to_numpy(np.int64)[order]
 
 
 def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> DataFrame:
@@ -342,20 +351,17 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     seen, keys = counts_of_counts(word_counts)
     n_train, n_words = int((seen * keys).sum()), int(keys.sum())
 
-    def counted_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        parts = list(_unpacked([batch], _COUNTS))
-        return tuple(np.concatenate([p[name] for p in parts]) for name in _COUNTS)
-
-    hashes, count = most_frequent(word_counts, counted_words, frequent)
+    hashes, count = most_frequent(word_counts, _COUNTS, lambda part: (part["key"], part["n"]), seen, keys, frequent)
     words, count = Lexicon(hashes), np.concatenate([[0], count])
     pairs = count_pairs(docs, word_counts, words)
+    pair_counts = counts_of_counts(pairs)
     word_discounts = discounts(seen, keys)
     unknown = 1.0
     if n_train:
         taken = 1 - word_discounts[np.minimum(seen, LARGE_COUNT + 1)]
         unknown = float((taken * seen * keys).sum() / n_train) or 0.5 / n_train
     ones = np.ones(len(count))
-    model = Model(words, n_train, n_words, word_discounts, discounts(*counts_of_counts(pairs)), unknown,
+    model = Model(words, n_train, n_words, word_discounts, discounts(*pair_counts), unknown,
                   count, ones, ones, Lexicon(np.zeros(0, np.uint64)), np.zeros(0))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -374,13 +380,12 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
                                                 totals["own"].to_numpy(float))
     model = model._replace(scale=scale, weight=weight)
 
-    def counted_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        parts = list(_unpacked([batch], _PAIRS))
-        keys = np.concatenate([pair_keys(p["first"], p["second"]) for p in parts])
-        held = keys < RARE >> np.uint64(1)
-        return keys[held], np.concatenate([p["n"] for p in parts])[held]
+    def frequent_words(part: Columns) -> tuple[np.ndarray, np.ndarray]:
+        found = pair_keys(part["first"], part["second"])
+        held = found < RARE >> np.uint64(1)
+        return found[held], part["n"][held]
 
-    keys, n = most_frequent(pairs, counted_pairs, frequent)
+    keys, n = most_frequent(pairs, _PAIRS, frequent_words, *pair_counts, frequent)
     model = model._replace(pairs=Lexicon(mix(keys)), pair_gains=model.gains(_frequent_pairs(keys, n)))
 
     return model, rare_terms(pairs, model).unionByName(pairs, allowMissingColumns=True)

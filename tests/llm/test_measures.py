@@ -2,6 +2,7 @@
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -215,3 +216,17 @@ def test_sources_of_one_document_meet_their_targets_on_average(spark):
     copies = mixing.repeat_documents(mixed, docs.columns).collect()
     assert {len(r.text.split()) for r in copies} == {40}
     assert abs(len(copies) - 2500) < 100
+
+
+def test_base_score_and_held_out_texts_equal_a_plain_count(spark, sf001):
+    texts = {r.doc_id: _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")) + [None]
+             for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
+    counts = Counter(w for i, t in texts.items() if i not in held for w in t)
+    total = sum(counts.values())
+    for r in language_model.language_model_scores(spark, sf001).collect():
+        words_ = texts[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id in held, len(words_), sum(w in counts for w in words_), total)
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words_)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
