@@ -24,6 +24,7 @@ that counts, sums and distances from the mean are exact on any partitioning.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -107,17 +108,32 @@ def distinct_vectors(df: DataFrame, vector: str, size: int) -> DataFrame:
     return staged(codes.mapInArrow(pack, "n int, codes binary"), "distinct_vectors")
 
 
-def _add_up(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> list:
-    """The sum of ``part(codes)`` over all blocks of vectors, cell by cell; ``kind`` is the cells' type."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = sum(part(from_bytes(data.as_py(), np.int64)) for data in batch["codes"])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)],
-                                             names=["cell", "value"])
+def _add_up(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
+    """The sum of ``part(codes)``, an array of ``kind``, over all blocks of vectors.
+
+    Each task sends one row, the sum over its blocks. One more task adds these up as they come.
+    """
+    def summed(values: Callable[[pa.RecordBatch], Iterator[np.ndarray]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = chain.from_iterable(map(values, batches))
+            for first in islice(found, 1):
+                yield pa.RecordBatch.from_arrays([pa.array([sum(found, first).tobytes()], pa.binary())], names=["sums"])
+        return run
+
+    parts = blocks.mapInArrow(summed(lambda b: (part(from_bytes(c.as_py(), np.int64)) for c in b["codes"])), "sums binary")
+    total = parts.repartition(1).mapInArrow(summed(lambda b: (np.frombuffer(s.as_py(), kind) for s in b["sums"])),
+                                            "sums binary")
+    return np.frombuffer(total.collect()[0]["sums"], kind)
+
+
+def exact_sums(blocks: DataFrame, size: int) -> list[int]:
+    """The sum of each dimension, from those of its upper and lower bits, which a long always holds."""
+    def part(codes: np.ndarray) -> np.ndarray:
+        codes = codes.reshape(-1, size)
+        return np.concatenate([(codes >> 20).sum(0), (codes & 0xFFFFF).sum(0)])
 
-    parts = blocks.mapInArrow(run, f"cell int, value {kind}")
-    total = F.sum(F.col("value").cast("decimal(38,0)" if kind == "long" else kind)).alias("value")
-    return [r["value"] for r in sorted(parts.groupBy("cell").agg(total).collect())]
+    upper, lower = _add_up(blocks, part, np.int64).reshape(2, size).tolist()
+    return [(u << 20) + low for u, low in zip(upper, lower)]
 
 
 def _centred(codes: np.ndarray, sums: list[int], n: int) -> np.ndarray:
@@ -132,7 +148,7 @@ def covariance_times(blocks: DataFrame, q: np.ndarray, sums: list[int], n: int)
         x = _centred(codes, sums, n)
         return np.append((x.T @ (x @ q)).ravel(), (x * x).sum())
 
-    cells = np.array(_add_up(blocks, part, "double")) / n
+    cells = _add_up(blocks, part, np.float64) / n
     return cells[:-1].reshape(q.shape), float(cells[-1])
 
 
@@ -190,7 +206,7 @@ def fit(df: DataFrame, vector: str, k: int = N_COMPONENTS) -> Whitening:
     n = blocks.agg(F.sum("n")).first()[0]
     if not n:
         return nothing
-    sums = [int(s) for s in _add_up(blocks, lambda codes: codes.reshape(-1, size).sum(0), "long")]
+    sums = exact_sums(blocks, size)
     values, q = leading_eigenvectors(lambda q: covariance_times(blocks, q, sums, n)[0], size, min(k, size))
     kept = values > 1e-13 * size * max(values[0], 0)
     values, q = values[kept], q[:, kept]
