@@ -44,6 +44,9 @@ LARGE_COUNT = 5
 #: Tokens, or entries of a table, that are worked on at once; more if one block of texts has more.
 PIECE_TOKENS = 1 << 18
 
+#: Buckets of pairs, terms and questions for each shuffle partition: together they outweigh the texts.
+FINER = 4
+
 END = np.uint64(0x5E17_E17D_0C00_0001)
 #: A frequent word is coded as its number from 1, any other as its hash with these bits set.
 #: Pairs of frequent words have keys below 2**32; keys of other pairs are even hashes.
@@ -310,7 +313,7 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> Data
             yield from _packed({"first": first[at], "second": second[at],
                                 "n": np.add.reduceat(n[order], starts), "total": total})
 
-    return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS)), "pair_counts")
+    return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS), FINER), "pair_counts")
 
 
 def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
@@ -337,7 +340,7 @@ def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
             "n": np.concatenate([count, n]),
             "value": np.concatenate([model.word_scores(count) + np.log10(weight), gain - second])})
 
-    return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS)), "rare_terms")
+    return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS), FINER), "rare_terms")
 
 
 def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
@@ -368,7 +371,10 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
         for part in _unpacked(batches, _PAIRS):
             part = {name: column[part["first"] < RARE] for name, column in part.items()}
             first = part["first"].astype(int)
-            mass, own = np.bincount(first, model.discounted(part["n"])), np.bincount(first, 10 ** model.second_scores(part))
+            if not len(first):
+                continue
+            mass = np.bincount(first, model.discounted(part["n"]))
+            own = np.bincount(first, 10 ** model.second_scores(part))
             full = np.flatnonzero(mass)
             yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(mass[full]), pa.array(own[full])],
                                              names=["first", "mass", "own"])
@@ -448,7 +454,7 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             yield _document_sums(n_parts, docs, np.ones(len(docs)), word > 0, bases[word],
                                  scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
 
-    parts = exchange(_beside(terms, docs), send, add, _TERMS, dealt_schema(_SUMS))
+    parts = exchange(_beside(terms, docs), send, add, _TERMS, dealt_schema(_SUMS), FINER)
     return null_ids(_total(parts.union(docs.mapInArrow(own, dealt_schema(_SUMS)))))
 
 

@@ -70,23 +70,27 @@ def dealt_schema(types: dict[str, type]) -> str:
 
 
 def gather(dealt: DataFrame, receive: Callable[[Columns], Iterator[pa.RecordBatch]],
-           types: dict[str, type], schema: str) -> DataFrame:
-    """Bring each bucket's records to one task, where ``receive`` gets them all."""
+           types: dict[str, type], schema: str, n: int | None = None) -> DataFrame:
+    """Bring each bucket's records to one task, where ``receive`` gets them all.
+
+    ``n`` is the number of buckets they were dealt into, by default :func:`n_buckets`.
+    """
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from receive(unpack(batches, types))
 
-    return dealt.repartitionById(n_buckets(dealt), dealt.bucket).mapInArrow(back, schema)
+    return dealt.repartitionById(n or n_buckets(dealt), dealt.bucket).mapInArrow(back, schema)
 
 
 def exchange(df: DataFrame, send: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Columns]]],
              receive: Callable[[Columns], Iterator[pa.RecordBatch]], types: dict[str, type],
-             schema: str) -> DataFrame:
+             schema: str, finer: int = 1) -> DataFrame:
     """Send keyed records from the batches of ``df`` and process them where their key is.
 
     ``send`` gives (keys, columns) for each batch of rows; ``receive`` gets all
-    records of its buckets and returns Arrow batches of ``schema``.
+    records of its buckets and returns Arrow batches of ``schema``. Where records outweigh
+    the rows that they come from, ``finer`` gives so many buckets for one.
     """
-    n = n_buckets(df)
+    n = finer * n_buckets(df)
 
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,4 +98,4 @@ def exchange(df: DataFrame, send: Callable[[pa.RecordBatch], Iterator[tuple[np.n
                 if len(keys):
                     yield deal(keys, columns, n)
 
-    return gather(df.mapInArrow(out, dealt_schema(types)), receive, types, schema)
+    return gather(df.mapInArrow(out, dealt_schema(types)), receive, types, schema, n)
