@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from salestally.session import run_folder
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder in the shared checkpoint folder; read it back.
 
     The rows no longer depend on what made them: a lost executor costs no
     recomputation, Spark knows the table's size when it plans the next join,
-    and a join on it can split a hot key.
+    and a join on it can split a hot key. Files that the write shuffled are
+    no longer needed either, so Spark removes them as soon as it ends.
     """
-    path = f"{run_folder(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, f"{run_folder(df.sparkSession, name)}/{name}"
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unused_name(df: DataFrame, base: str) -> str:
