@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.llm.staging import ids_and_texts, null_ids, staged
+from salestally.llm.staging import ids_and_texts, null_ids, staged, unused_name
 from salestally.llm.words import NOT_ALPHANUMERIC, Lexicon, find_words, split_words, text_blocks, word_hashes
 
 SCORE_SHARE = 0.6
@@ -185,8 +185,9 @@ def _search_all(docs: DataFrame, shared) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; all columns stay."""
-    leaked = staged(find_leaks(docs, items).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    found = unused_name(docs, "leaked")
+    leaked = staged(find_leaks(docs, items).select(F.col("doc_id").alias(found)).distinct(), "leaked")
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col(found)), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
