@@ -11,11 +11,22 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm import decontamination, line_dedup, mixing, quality_rules, similarity_join
-from salestally.llm.staging import staged
+from salestally.llm.staging import staged, unused_name
+
+
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` by an operator, and all others in one, so that no name clashes with the operator's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def _restored(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` as they were before :func:`_set_aside`."""
+    return [F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns]
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,13 +36,14 @@ def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those left without any word go."""
-    cut = line_dedup.dedup_lines(docs)
+    used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    cut = line_dedup.dedup_lines(_set_aside(docs, *used))
     emptied = (F.col("n_removed_lines") > 0) & (F.trim(F.regexp_replace("text", r"\s", " ")) == "")
     left = cut.where(~F.coalesce(emptied, F.lit(False)))
-    if "n_chars" in docs.columns:
+    if "n_chars" in used:
         left = left.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long"))
                                .otherwise(F.col("n_chars")))
-    return left.select(*docs.columns)
+    return left.select(*_restored(docs, *used))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +58,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents repeated, always whole, until the sources have their weights."""
-    mixed = mixing.mix_sources(docs, mixing.cycling_weights(docs))
-    return mixing.repeat_documents(mixed, docs.columns)
+    used = ("doc_id", "text", "source")
+    mixed = mixing.mix_sources(_set_aside(docs, *used), mixing.cycling_weights(docs))
+    copies = mixing.repeat_documents(mixed, [*used, "others"])
+    return copies.select(*_restored(docs, *used), F.col("repetition").alias(unused_name(docs, "repetition")))
 
 
 STAGES = [
