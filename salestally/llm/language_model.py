@@ -13,7 +13,8 @@ own log probability and its weight as first word, and each pair seen in training
 what it gains over these two. Every task holds the figures of the most frequent words
 and pairs (``FREQUENT``), so no partition is asked for one of them by all documents.
 Other words and pairs travel to the partition that has their terms, and the sums come
-back. The number held changes only how the work is spread, not the scores.
+back, for one share of all keys after the other (``TURNS``). Neither number changes the scores,
+only how the work is spread.
 
 - A text's tokens are its words, lower-cased (A-Z), then one end mark; the end
   mark also stands before the first word. Null and empty texts are an end mark.
@@ -23,6 +24,7 @@ back. The number held changes only how the work is spread, not the scores.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -47,6 +49,10 @@ PIECE_TOKENS = 1 << 18
 #: Buckets of pairs, terms and questions for each shuffle partition: together they outweigh the texts.
 FINER = 4
 
+#: Shares of all keys that are asked for one after the other. The questions outweigh the texts, so
+#: only one share's lie on disk at a time; each share reads the texts again.
+TURNS = 3
+
 END = np.uint64(0x5E17_E17D_0C00_0001)
 #: A frequent word is coded as its number from 1, any other as its hash with these bits set.
 #: Pairs of frequent words have keys below 2**32; keys of other pairs are even hashes.
@@ -454,8 +460,17 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             yield _document_sums(n_parts, docs, np.ones(len(docs)), word > 0, bases[word],
                                  scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
 
-    parts = exchange(_beside(terms, docs), send, add, _TERMS, dealt_schema(_SUMS), FINER)
-    return null_ids(_total(parts.union(docs.mapInArrow(own, dealt_schema(_SUMS)))))
+    def sums(turn: int) -> DataFrame:
+        def send_share(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+            for keys, columns in send(batch):
+                now = keys % np.uint64(1 << 32) % np.uint64(TURNS) == turn
+                yield keys[now], {name: column[now] for name, column in columns.items()}
+
+        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER)
+        return staged(_total(answers), "score_parts")
+
+    parts = reduce(DataFrame.union, map(sums, range(TURNS)), _total(docs.mapInArrow(own, dealt_schema(_SUMS))))
+    return null_ids(parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])))
 
 
 def _document_sums(n_parts: int, doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
