@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,3 +214,65 @@ def stream_online_upsert(spark: SparkSession, tables_dir: str, out_dir: str | No
     _run(_file_stream(spark, online_sales_path, ONLINE_SALES, max_files_per_trigger), handle,
          f"{out_dir}/checkpoint")
     return table.read()
+
+
+_LAST_DELIVERIES = T.StructType([
+    T.StructField("store_code", T.StringType()),
+    T.StructField("last_delivery", T.TimestampType()),
+    T.StructField("alarmed", T.BooleanType()),
+])
+_ALARMS = T.StructType([
+    T.StructField("store_code", T.StringType()),
+    T.StructField("last_delivery", T.TimestampType()),
+    T.StructField("deadline", T.TimestampType()),
+])
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def store_feed_alarms(spark: SparkSession, tables_dir: str, days: int = 7, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None,
+                      store_files_path: str | None = None) -> DataFrame:
+    """An alarm for every store that delivers nothing for more than ``days`` days (1 at least).
+
+    store_files is watched as a stream in the order of delivery, and the latest delivery of
+    any store is its clock. A store's alarm is raised in the batch in which the clock passes its
+    deadline, once per silence. Each batch commits its alarms with every store's last delivery
+    (``out_dir/state``), so neither the batches' sizes nor a restart change the alarms.
+
+    Silences are longer than a day. So a batch is first reduced to each store's first and last
+    delivery of a day, and a store that sends most files is folded in many tasks.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    out_dir = out_dir or run_folder(spark, "store_feed_alarms")
+    state = WarehouseTable(spark, f"{out_dir}/state")
+    if state.latest() is None:
+        state.commit_parts({"stores": spark.createDataFrame([], _LAST_DELIVERIES),
+                            "alarms": spark.createDataFrame([], _ALARMS)}, kind="initial")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if state.has_batch(batch_id):
+            return
+        arrived = F.unix_micros("delivered_at")
+        clocks = [batch.agg(F.max(arrived)).first()[0], state.latest().clock]
+        clock = max((int(c) for c in clocks if c is not None), default=None)
+        seen = (batch.groupBy("store_code", F.floor(arrived / _MICROS_PER_DAY).alias("day"))
+                .agg(F.min(arrived).alias("first"), F.max(arrived).alias("last"))
+                .select("store_code", "first", "last", F.lit(False).alias("alarmed")))
+        last = F.unix_micros("last_delivery")
+        known = state.read_part("stores", _LAST_DELIVERIES).select(
+            "store_code", last.alias("first"), last.alias("last"), "alarmed")
+        following = F.lead("first").over(Window.partitionBy("store_code").orderBy("first", "last"))
+        deadline = F.col("last") + days * _MICROS_PER_DAY
+        rows = (known.unionByName(seen).withColumn("following", following)
+                .withColumn("silent", F.coalesce("following", F.lit(clock).cast("long")) > deadline))
+        since = F.timestamp_micros("last").alias("last_delivery")
+        state.commit_parts({
+            "stores": rows.where("following IS NULL").select("store_code", since, F.expr("alarmed OR silent").alias("alarmed")),
+            "alarms": rows.where("silent AND NOT alarmed").select(
+                "store_code", since, F.timestamp_micros(deadline).alias("deadline")),
+        }, kind="batch", batch_id=batch_id, clock=None if clock is None else str(clock))
+
+    _run(_file_stream(spark, store_files_path or table_path(tables_dir, "store_files"), STORE_FILES,
+                      max_files_per_trigger), handle, f"{out_dir}/checkpoint")
+    return spark.read.schema(_ALARMS).parquet(*[f"{p}/alarms" for p in _committed_paths(state)])

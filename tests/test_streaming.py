@@ -88,3 +88,31 @@ def test_online_upsert_stream(spark, sf001, out_dir):
         assert (rows[pid].total_quantity, rows[pid].total_sale_amount) == (q, a)
 
 
+def _silences(files: list[dict], days: int) -> set:
+    """(store, last delivery) of every silence, by going through the deliveries in order."""
+    last, alarms = {}, set()
+    for f in sorted(files, key=lambda f: f["delivered_at"]):
+        now = pp._as_utc(f["delivered_at"])
+        alarms |= {(store, t) for store, t in last.items() if now > t + dt.timedelta(days=days)}
+        last[f["store_code"]] = now
+    return alarms
+
+
+def test_silent_stores_raise_one_alarm_for_any_batching_and_restart(spark, sf001, out_dir):
+    want = _silences(pp.table(sf001, "store_files"), days=7)
+    landing, later = os.path.join(out_dir, "landing"), os.path.join(out_dir, "later")
+    paths = _split_by_day(f"{sf001}/store_files.parquet", "delivered_at", landing, 7)
+    os.makedirs(later)
+    for p in paths[4:]:
+        os.rename(p, os.path.join(later, os.path.basename(p)))
+    run = lambda n: {(r.store_code, r.last_delivery.astimezone(pp.UTC)) for r in jobs.store_feed_alarms(
+        spark, sf001, out_dir=os.path.join(out_dir, "split"), max_files_per_trigger=n, store_files_path=landing).collect()}
+    early = run(1)
+    for p in paths[4:]:
+        os.rename(os.path.join(later, os.path.basename(p)), p)
+    late = run(2)
+    assert len(want) > 5 and early and early < late
+    assert late == want
+    whole = jobs.store_feed_alarms(spark, sf001, out_dir=os.path.join(out_dir, "whole")).collect()
+    assert sorted((r.store_code, r.last_delivery.astimezone(pp.UTC)) for r in whole) == sorted(want)
+    assert all(r.deadline - r.last_delivery == dt.timedelta(days=7) for r in whole)
