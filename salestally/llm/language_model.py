@@ -46,12 +46,13 @@ LARGE_COUNT = 5
 #: Tokens, or entries of a table, that are worked on at once; more if one block of texts has more.
 PIECE_TOKENS = 1 << 18
 
-#: Buckets of pairs, terms and questions for each shuffle partition: together they outweigh the texts.
+#: Buckets of pairs and terms for each shuffle partition: together they outweigh the texts.
 FINER = 4
 
 #: Shares of all keys that are asked for one after the other. The questions outweigh the texts, so
-#: only one share's lie on disk at a time; each share reads the texts again.
+#: only one share's lie on disk at a time; each share reads the texts again. A share needs fewer buckets.
 TURNS = 3
+FINER_IN_TURN = 2
 
 END = np.uint64(0x5E17_E17D_0C00_0001)
 #: A frequent word is coded as its number from 1, any other as its hash with these bits set.
@@ -466,7 +467,7 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
                 now = keys % np.uint64(1 << 32) % np.uint64(TURNS) == turn
                 yield keys[now], {name: column[now] for name, column in columns.items()}
 
-        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER)
+        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER_IN_TURN)
         return staged(_total(answers), "score_parts")
 
     parts = reduce(DataFrame.union, map(sums, range(TURNS)), _total(docs.mapInArrow(own, dealt_schema(_SUMS))))
