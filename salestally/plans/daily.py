@@ -229,6 +229,7 @@ def load_totals(spark: SparkSession, tables_dir: str, run_date: dt.date | str |
     The totals are read from a CSV export (``totals_csv``; by default the
     export of :func:`consolidate_sales` for ``run_date`` is made first).
     Keys must be unique and not null, else the job fails before writing.
+    Totals that come from a run of a later date stay in place.
     The new table is committed all at once and returned.
     """
     run_date = as_date(run_date)
