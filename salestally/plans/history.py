@@ -122,7 +122,8 @@ def restate_daily_history(spark: SparkSession, tables_dir: str, since: dt.dateti
     path = f"{attempt_folder(out_dir)}/arrivals"
     arrivals(Sources.read(spark, tables_dir), since, until).write.parquet(path)
     sums = spark.read.parquet(path)
-    touched = sums.where("new").select("sale_date").distinct()
+    # There are only so many days. Every task holds them, so that no rows are dealt by date: most carry the same few.
+    touched = F.broadcast(sums.where("new").select("sale_date").distinct())
 
     def write(rows: DataFrame) -> None:
         (_daily(rows).hint("rebalance", "sale_date").write.option("partitionOverwriteMode", "dynamic")

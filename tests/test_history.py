@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from salestally.plans import daily, history, replay
+from salestally.schemas import TABLES
 from tests import plain_python as pp
 
 FIRST, LAST = dt.date(2025, 5, 1), dt.date(2025, 5, 8)
@@ -91,6 +92,23 @@ def test_only_touched_dates_are_restated(spark, tables_dir, out_dir):
     assert kept and all(_modified(folder).get(f) == files[f] for f in kept)
 
 
+def test_rows_of_one_date_are_not_dealt_to_one_task(spark, out_dir):
+    arrived, day = dt.datetime(2025, 6, 1, 12, tzinfo=pp.UTC), dt.date(2025, 6, 1)
+    rows = {"online_sales": [(i, i, 1, Decimal(2), day, arrived, None, None) for i in range(3)],
+            "store_files": [("a", "S", day, arrived)],
+            "store_lines": [("a", 1, "product_id,quantity,sale_amount"), ("a", 2, "7,1,3.00")]}
+    for name, found in rows.items():
+        spark.createDataFrame(found, TABLES[name]).write.parquet(f"{out_dir}/{name}.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        got = history.restate_daily_history(spark, out_dir, "2025-06-01T00:00:00+00:00", "2025-06-02T00:00:00+00:00")
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.product_id: r.total_quantity for r in got.collect()} == {0: 1, 1: 1, 2: 1, 7: 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_replayed_files_correct_the_totals(spark, tables_dir, out_dir):
     run = dt.date(2025, 6, 1)
     files, lines = pp.table(tables_dir, "store_files"), pp.table(tables_dir, "store_lines")
