@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestally.llm.components import components
+from salestally.llm.packing import Columns, exchange
 from salestally.llm.staging import ids_and_texts, null_ids, staged
 from salestally.llm.words import find_words, mix, shingle_sets, text_blocks
 
@@ -23,6 +24,8 @@ from salestally.llm.words import find_words, mix, shingle_sets, text_blocks
 BLOCK_SHINGLES = 200_000
 #: Marks that tell most documents outside all candidate groups before their texts are sent anywhere.
 MARKS = 1 << 20
+#: Counts of elements that every task holds, whatever the size of the corpus.
+SLOTS = 1 << 20
 
 
 def sets_of(batch: pa.RecordBatch, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -65,12 +68,66 @@ def rare_links(sets: DataFrame) -> DataFrame:
               .where(F.size("found") >= F.col("needed"))
               .select("doc_id", F.explode(F.slice("found", 1, F.size("found") - F.col("needed") + 1)).alias("found"))
               .select("doc_id", "found.key"))
-    rarest = staged(rarest, "rarest_elements")
+    return first_links(rarest)
+
+
+def first_links(elements: DataFrame) -> DataFrame:
+    """Links (a, b) from each document to the first one that has one of its ``elements`` (doc_id, key) too."""
+    rarest = staged(elements, "rarest_elements")
     hubs = staged(rarest.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
                   .where("n > 1").drop("n"), "first_documents")
     return rarest.join(hubs, "key").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
+def element_counts(sets: DataFrame) -> np.ndarray:
+    """How often the elements of ``sets`` (keys) occur, in ``SLOTS`` slots that they share by hash: never too low."""
+    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+        slots, n = np.unique(slots_of(batch["keys"].flatten().to_numpy()), return_counts=True)
+        yield mix(slots.astype(np.uint64)), {"slot": slots, "n": n}
+
+    def receive(parts: Columns) -> Iterator[pa.RecordBatch]:
+        slots, where = np.unique(parts["slot"], return_inverse=True)
+        n = np.bincount(where, parts["n"], len(slots)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], names=["slot", "n"])
+
+    found = exchange(sets, send, receive, {"slot": np.int64, "n": np.int64}, "slot long, n long", records=SLOTS).toPandas()
+    counts = np.zeros(SLOTS, np.int32)
+    counts[found["slot"].to_numpy(np.int64)] = np.minimum(found["n"].to_numpy(np.int64), np.iinfo(np.int32).max)
+    return counts
+
+
+def slots_of(keys: np.ndarray) -> np.ndarray:
+    """The slot in :func:`element_counts` of each element."""
+    return (mix(keys.view(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def prefix_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents whose sets may be ``percent`` alike.
+
+    ``sets`` has doc_id and keys. As in :func:`rare_links`, two such documents share one of their first
+    elements in any order that holds for all. Here :func:`element_counts` give the order, which is rarest first but for
+    chance. Every task holds them, so that only the first elements of a document, a fifth at 80 %, become rows.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(element_counts(sets))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.diff(batch["keys"].offsets.to_numpy())
+            keys, owner = batch["keys"].flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            n = counts.value[slots_of(keys)]
+            shared = n > 1
+            keys, owner, n = keys[shared], owner[shared], n[shared]
+            order = np.lexsort((keys, n, owner))
+            keys, owner = keys[order], owner[order]
+            starts = np.searchsorted(owner, np.arange(len(sizes) + 1))
+            spare = np.diff(starts) + (-sizes.astype(np.int64) * percent // 100)  # shared ones less those needed
+            taken = np.arange(len(keys)) - starts[owner] <= spare[owner]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner[taken])), pa.array(keys[taken])],
+                                             names=["doc_id", "key"])
+
+    return first_links(sets.mapInArrow(first, "doc_id long, key long"))
+
+
 def members(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` without most of those that aren't a node of ``groups``; all nodes stay.
 

@@ -9,6 +9,7 @@ as for any other shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame
 
 Columns = dict[str, np.ndarray]
 
+#: A bucket is worth its rows, one from each task that sends to it, if about so many records meet there.
+BUCKET_RECORDS = 1 << 18
+
 
 def to_bytes(column: np.ndarray) -> bytes:
     """The column's bytes, first those at the first place of each value, then those at the second, and so on.
@@ -83,14 +87,17 @@ def gather(dealt: DataFrame, receive: Callable[[Columns], Iterator[pa.RecordBatc
 
 def exchange(df: DataFrame, send: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Columns]]],
              receive: Callable[[Columns], Iterator[pa.RecordBatch]], types: dict[str, type],
-             schema: str, finer: int = 1) -> DataFrame:
+             schema: str, finer: int = 1, records: int | None = None) -> DataFrame:
     """Send keyed records from the batches of ``df`` and process them where their key is.
 
     ``send`` gives (keys, columns) for each batch of rows; ``receive`` gets all
     records of its buckets and returns Arrow batches of ``schema``. Where records outweigh
-    the rows that they come from, ``finer`` gives so many buckets for one.
+    the rows that they come from, ``finer`` gives so many buckets for one. Where it is known
+    that there are at most ``records`` of them, few records get few buckets, whatever the session's partitions.
     """
     n = finer * n_buckets(df)
+    if records is not None:
+        n = min(n, math.ceil(records / BUCKET_RECORDS) or 1)
 
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.llm.candidate_groups import compared, linked_documents, members, rare_links, sets_of, sums
+from salestally.llm.candidate_groups import compared, linked_documents, members, prefix_links, sets_of, sums
 from salestally.llm.components import components
 from salestally.llm.packing import Columns, exchange
 from salestally.llm.staging import staged
@@ -164,8 +164,7 @@ def rare_groups(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> Dat
     large = groups.where("large").select(F.col("node").alias("doc_id"))
     texts = members(docs, groups.where("large")).join(large, "doc_id", "left_semi")
     sets = staged(texts.mapInArrow(shingles, "doc_id long, keys array<long>"), "member_shingles")
-    needed = F.ceil(F.size("keys") * percent / 100).cast("int")
-    split = components(rare_links(sets.withColumn("needed", needed)))
+    split = components(prefix_links(sets, percent))
     return groups.where("NOT large").select("node", "component").union(split)
 
 

@@ -58,3 +58,12 @@ def test_texts_from_one_template_form_no_group(spark):
     chained = components(similarity_join.candidate_links(docs, 3, 90, 8))
     assert chained.groupBy("component").count().agg({"count": "max"}).first()[0] > 500
     assert similarity_join.rare_groups(docs, chained, 3, 90).count() == 0
+
+
+def test_only_first_shingles_of_near_copies_are_looked_up(spark, monkeypatch):
+    rng, asked, links = random.Random(1), [], candidate_groups.first_links
+    sets = [(i, [*rng.sample(range(100), 97), *range(1000 + 10 * i, 1003 + 10 * i)]) for i in range(60)]
+    monkeypatch.setattr(candidate_groups, "first_links", lambda found: asked.append(found.count()) or links(found))
+    found = candidate_groups.prefix_links(spark.createDataFrame(sets, "doc_id long, keys array<long>"), 80)
+    assert {r.component for r in components(found).collect()} == {0}
+    assert asked == [60 * 18]  # of 97 shared ones, 80 needed
