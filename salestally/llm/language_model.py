@@ -277,11 +277,11 @@ def most_frequent(table: DataFrame, types: dict[str, type], counts: Callable[[Co
     return found["key"].to_numpy(np.int64)[order].view(np.uint64), found["n"].to_numpy(np.int64)[order]
 
 
-def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> DataFrame:
+def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon, records: int) -> DataFrame:
     """How often each pair of words occurs in ``docs``: a partitioned table of ``_PAIRS``.
 
     A pair goes where the count of its second word is, or, if that word is
-    frequent, to a partition of its own hash.
+    frequent, to a partition of its own hash. There are at most ``records`` words and tokens.
     """
     types = {name: _PAIRS[name] for name in ("first", "second", "n")}
 
@@ -320,11 +320,12 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon) -> Data
             yield from _packed({"first": first[at], "second": second[at],
                                 "n": np.add.reduceat(n[order], starts), "total": total})
 
-    return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS), FINER), "pair_counts")
+    return staged(exchange(_beside(word_counts, docs), send, receive, types, _schema(_PAIRS), FINER, records),
+                  "pair_counts")
 
 
-def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
-    """``_TERMS`` of all words that aren't frequent, and of the pairs they begin."""
+def rare_terms(pairs: DataFrame, model: Model, n_pairs: int) -> DataFrame:
+    """``_TERMS`` of all words that aren't frequent, and of those of the ``n_pairs`` pairs that they begin."""
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         for part in _unpacked([batch], _PAIRS):
             rare = part["first"] >= RARE
@@ -347,7 +348,7 @@ def rare_terms(pairs: DataFrame, model: Model) -> DataFrame:
             "n": np.concatenate([count, n]),
             "value": np.concatenate([model.word_scores(count) + np.log10(weight), gain - second])})
 
-    return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS), FINER), "rare_terms")
+    return staged(exchange(pairs, send, receive, _PAIRS, _schema(_TERMS), FINER, n_pairs), "rare_terms")
 
 
 def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
@@ -363,7 +364,7 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
 
     hashes, count = most_frequent(word_counts, _COUNTS, lambda part: (part["key"], part["n"]), seen, keys, frequent)
     words, count = Lexicon(hashes), np.concatenate([[0], count])
-    pairs = count_pairs(docs, word_counts, words)
+    pairs = count_pairs(docs, word_counts, words, n_train + n_words)
     pair_counts = counts_of_counts(pairs)
     word_discounts = discounts(seen, keys)
     unknown = 1.0
@@ -401,7 +402,7 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
     keys, n = most_frequent(pairs, _PAIRS, frequent_words, *pair_counts, frequent)
     model = model._replace(pairs=Lexicon(mix(keys)), pair_gains=model.gains(_frequent_pairs(keys, n)))
 
-    return model, rare_terms(pairs, model).unionByName(pairs, allowMissingColumns=True)
+    return model, rare_terms(pairs, model, int(pair_counts[1].sum())).unionByName(pairs, allowMissingColumns=True)
 
 
 def _frequent_terms(pairs: Columns, model: Model) -> Columns:
@@ -461,16 +462,21 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             yield _document_sums(n_parts, docs, np.ones(len(docs)), word > 0, bases[word],
                                  scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
 
+    own_parts = staged(_total(docs.mapInArrow(own, dealt_schema(_SUMS))), "own_parts")
+    # A token asks for its word and its pair; the model has no more words and pairs than two for each of its tokens.
+    records = 2 * ((own_parts.agg(F.sum("n_tokens")).first()[0] or 0) + model.n_train) // TURNS
+
     def sums(turn: int) -> DataFrame:
         def send_share(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
             for keys, columns in send(batch):
                 now = keys % np.uint64(1 << 32) % np.uint64(TURNS) == turn
                 yield keys[now], {name: column[now] for name, column in columns.items()}
 
-        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER_IN_TURN)
+        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER_IN_TURN,
+                           records)
         return staged(_total(answers), "score_parts")
 
-    parts = reduce(DataFrame.union, map(sums, range(TURNS)), _total(docs.mapInArrow(own, dealt_schema(_SUMS))))
+    parts = reduce(DataFrame.union, map(sums, range(TURNS)), own_parts)
     return null_ids(parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])))
 
 

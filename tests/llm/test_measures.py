@@ -104,6 +104,16 @@ def test_model_equals_a_plain_one_however_many_words_tasks_hold(spark, frequent)
         assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in known for w in tokens))
 
 
+def test_a_small_model_stays_in_few_pieces_however_many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _, terms = language_model.train(table(spark, [words(200, i) for i in range(20)]), 12)
+        assert terms.count() == 2  # terms of rare words, and pairs
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_model_beats_half_counts_on_texts_it_has_not_seen(spark, sf001):
     got = language_model.language_model_scores(spark, sf001).where("held_out").agg(
         {"score": "sum", "base_score": "sum"}).first()
