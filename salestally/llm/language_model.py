@@ -24,7 +24,7 @@ only how the work is spread.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -421,18 +421,24 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     docs = ids_and_texts(docs)
     shared, n_parts = docs.sparkSession.sparkContext.broadcast(model), n_buckets(docs)
 
-    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+    def share(part: Columns, turn: int) -> tuple[np.ndarray, Columns]:
+        """The hashed keys of ``part`` whose turn it is, and their columns."""
+        hashed = mix(part["key"])
+        now = hashed % np.uint64(1 << 32) % np.uint64(TURNS) == turn
+        return hashed[now], {name: column[now] for name, column in part.items()}
+
+    def send(batch: pa.RecordBatch, turn: int) -> Iterator[tuple[np.ndarray, Columns]]:
         for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
-            yield mix(part["key"]), part
+            yield share(part, turn)
         for pairs in _unpacked([batch.filter(batch["first"].is_valid())], _PAIRS):
-            part = _frequent_terms(pairs, shared.value)
-            yield mix(part["key"]), part
+            yield share(_frequent_terms(pairs, shared.value), turn)
         for tokens, docs in text_tokens(batch.filter(batch["n"].is_null())):
             first, second = _pairs(tokens, shared.value.words)
-            keys = pair_keys(first, second)
-            asked, rare = shared.value.pairs.ids(mix(keys)) < 0, second >= RARE
-            for key, doc in ((keys[asked], docs[asked]), (second[rare], docs[rare])):
-                yield mix(key), {"key": key, "n": doc, "value": np.full(len(key), np.nan)}
+            hashed, asks = share({"key": pair_keys(first, second), "n": docs}, turn)
+            asked, rare = shared.value.pairs.ids(hashed) < 0, second >= RARE
+            pairs = hashed[asked], {name: column[asked] for name, column in asks.items()}
+            for hashed, asks in (pairs, share({"key": second[rare], "n": docs[rare]}, turn)):
+                yield hashed, asks | {"value": np.full(len(hashed), np.nan)}
 
     def add(sent: Columns) -> Iterator[pa.RecordBatch]:
         model, told = shared.value, np.flatnonzero(~np.isnan(sent["value"]))
@@ -467,13 +473,8 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     records = 2 * ((own_parts.agg(F.sum("n_tokens")).first()[0] or 0) + model.n_train) // TURNS
 
     def sums(turn: int) -> DataFrame:
-        def send_share(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-            for keys, columns in send(batch):
-                now = keys % np.uint64(1 << 32) % np.uint64(TURNS) == turn
-                yield keys[now], {name: column[now] for name, column in columns.items()}
-
-        answers = exchange(_beside(terms, docs), send_share, add, _TERMS, dealt_schema(_SUMS), FINER_IN_TURN,
-                           records)
+        answers = exchange(_beside(terms, docs), partial(send, turn=turn), add, _TERMS, dealt_schema(_SUMS),
+                           FINER_IN_TURN, records)
         return staged(_total(answers), "score_parts")
 
     parts = reduce(DataFrame.union, map(sums, range(TURNS)), own_parts)
