@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +44,8 @@ LARGE_COUNT = 5
 
 #: Tokens, or entries of a table, that are worked on at once; more if one block of texts has more.
 PIECE_TOKENS = 1 << 18
+#: Words are looked for in so many bytes of text at once, so that the arrays of each step fit a core's cache.
+CACHED_BYTES = 1 << 17
 
 #: Buckets of pairs and terms for each shuffle partition: together they outweigh the texts.
 FINER = 4
@@ -62,6 +63,7 @@ _COUNTS = {"key": np.uint64, "n": np.int64}
 #: Pairs with their count; ``total`` is the second word's own count if it isn't frequent.
 _PAIRS = {"first": np.uint64, "second": np.uint64, "n": np.int64, "total": np.int64}
 #: What a key adds to a score. In questions, n is the document and the value isn't a number.
+#: Keys 0 to 3 aren't words or pairs: the value adds to that column of the document's sums (see ``_SUMS``).
 _TERMS = {"key": np.uint64, "n": np.int64, "value": np.float64}
 _SUMS = {"doc": np.int64, "tokens": np.int32, "known": np.int32, "base": np.float64,
          "score": np.float64}
@@ -70,7 +72,7 @@ _SUMS = {"doc": np.int64, "tokens": np.int32, "known": np.int32, "base": np.floa
 def text_tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(word hash, doc_id) of every token of a batch, an end mark after each text, in pieces of whole texts."""
     tokens, docs, size = [], [], 0
-    for block in text_blocks(batch):
+    for block in text_blocks(batch, size=CACHED_BYTES):
         words = find_words(block)
         counts = np.bincount(words.text, minlength=len(block.ids)) + 1
         own = np.full(counts.sum(), END)
@@ -296,9 +298,10 @@ def count_pairs(docs: DataFrame, word_counts: DataFrame, words: Lexicon, records
             first, second = _pairs(tokens, words)
             keys = pair_keys(first, second)
             held = keys < RARE >> np.uint64(1)
-            frequent.append(_counted(keys[held]))
-            keys, at, n = np.unique(keys[~held], return_index=True, return_counts=True)
-            first, second = first[~held][at], second[~held][at]
+            frequent.append(_counted(keys[np.flatnonzero(held)]))
+            others = np.flatnonzero(~held)
+            keys, at, n = np.unique(keys[others], return_index=True, return_counts=True)
+            first, second = first[others[at]], second[others[at]]
             yield mix(np.where(second >= RARE, second, keys)), {"first": first, "second": second, "n": n}
         if frequent:
             counts = _add_up({name: np.concatenate([p[name] for p in frequent]) for name in _COUNTS})
@@ -424,31 +427,51 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     def share(part: Columns, turn: int) -> tuple[np.ndarray, Columns]:
         """The hashed keys of ``part`` whose turn it is, and their columns."""
         hashed = mix(part["key"])
-        now = hashed % np.uint64(1 << 32) % np.uint64(TURNS) == turn
+        now = np.flatnonzero(hashed.astype(np.uint32) % np.uint32(TURNS) == turn)
         return hashed[now], {name: column[now] for name, column in part.items()}
 
     def send(batch: pa.RecordBatch, turn: int) -> Iterator[tuple[np.ndarray, Columns]]:
+        model = shared.value
         for part in _unpacked([batch.filter(batch["key"].is_valid())], _TERMS):
             yield share(part, turn)
         for pairs in _unpacked([batch.filter(batch["first"].is_valid())], _PAIRS):
-            yield share(_frequent_terms(pairs, shared.value), turn)
+            yield share(_frequent_terms(pairs, model), turn)
+        bases, scores = model.base_scores(model.count), model.word_scores(model.count) + np.log10(model.weight)
         for tokens, docs in text_tokens(batch.filter(batch["n"].is_null())):
-            first, second = _pairs(tokens, shared.value.words)
-            hashed, asks = share({"key": pair_keys(first, second), "n": docs}, turn)
-            asked, rare = shared.value.pairs.ids(hashed) < 0, second >= RARE
-            pairs = hashed[asked], {name: column[asked] for name, column in asks.items()}
-            for hashed, asks in (pairs, share({"key": second[rare], "n": docs[rare]}, turn)):
-                yield hashed, asks | {"value": np.full(len(hashed), np.nan)}
+            first, second = _pairs(tokens, model.words)
+            text = np.cumsum(np.append(False, docs[1:] != docs[:-1]))
+            hashed, asks = share({"key": pair_keys(first, second), "n": docs, "text": text}, turn)
+            at = model.pairs.ids(hashed)
+            held, asked = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+            sums = np.zeros((len(_SUMS) - 1, text[-1] + 1))
+            sums[-1] = np.bincount(asks["text"][held], model.pair_gains[at[held]], sums.shape[1])
+            yield hashed[asked], {"key": asks["key"][asked], "n": asks["n"][asked], "value": None}
+            rare = np.flatnonzero(second >= RARE)
+            hashed, asks = share({"key": second[rare], "n": docs[rare]}, turn)
+            yield hashed, asks | {"value": None}
+            if turn == 0:
+                known = np.flatnonzero(second < RARE)
+                word, where = second[known].astype(int), text[known]
+                sums += [np.bincount(text), *(np.bincount(where, values, sums.shape[1])
+                                              for values in (None, bases[word], scores[word]))]
+            ids = docs[np.searchsorted(text, np.arange(sums.shape[1]))]
+            yield (np.tile(mix(ids.view(np.uint64)), len(sums)),
+                   {"key": np.repeat(np.arange(len(sums), dtype=np.uint64), len(ids)), "n": np.tile(ids, len(sums)),
+                    "value": sums.ravel()})
 
     def add(sent: Columns) -> Iterator[pa.RecordBatch]:
-        model, told = shared.value, np.flatnonzero(~np.isnan(sent["value"]))
-        told = told[np.argsort(sent["key"][told])]
-        table = {name: column[told] for name, column in sent.items()}
+        model, asks, own = shared.value, np.isnan(sent["value"]), sent["key"] < len(_SUMS) - 1
+        told, summed = np.flatnonzero(~asks & ~own), {name: column[own] for name, column in sent.items()}
+        yield _document_sums(n_parts, summed["n"], *(np.where(summed["key"] == i, summed["value"], 0)
+                                                     for i in range(len(_SUMS) - 1)))
+        table = Lexicon(mix(sent["key"][told]))
+        count, value = (np.append(sent[name][told], 0) for name in ("n", "value"))  # the last ones are for unknown keys
         for start in range(0, len(sent["key"]), PIECE_TOKENS):
             piece = {name: column[start:start + PIECE_TOKENS] for name, column in sent.items()}
             asks = np.isnan(piece["value"])
             asked, doc = piece["key"][asks], piece["n"][asks]
-            n, score = _look_up(table["key"], asked, table["n"], table["value"])
+            at = table.ids(mix(asked))
+            n, score = count[at], value[at]
             word = asked & RARE == RARE
             score[word & (n == 0)] = np.log10(model.unknown)
             held = (asked < RARE >> np.uint64(1)) & (n > 0)
@@ -456,28 +479,16 @@ def score_texts(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             base = np.where(word, model.base_scores(np.where(word, n, 0)), 0)
             yield _document_sums(n_parts, doc, np.zeros(len(doc)), word & (n > 0), base, score)
 
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What needs no look at the table: terms of frequent words and pairs."""
-        model = shared.value
-        bases, scores = model.base_scores(model.count), model.word_scores(model.count) + np.log10(model.weight)
-        bases[0] = scores[0] = 0
-        gains = np.append(model.pair_gains, 0)  # the last one is for pairs that aren't held
-        for tokens, docs in chain.from_iterable(map(text_tokens, batches)):
-            first, second = _pairs(tokens, model.words)
-            word = np.where(second < RARE, second, 0).astype(int)
-            yield _document_sums(n_parts, docs, np.ones(len(docs)), word > 0, bases[word],
-                                 scores[word] + gains[model.pairs.ids(mix(pair_keys(first, second)))])
-
-    own_parts = staged(_total(docs.mapInArrow(own, dealt_schema(_SUMS))), "own_parts")
     # A token asks for its word and its pair; the model has no more words and pairs than two for each of its tokens.
-    records = 2 * ((own_parts.agg(F.sum("n_tokens")).first()[0] or 0) + model.n_train) // TURNS
+    n_tokens = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 2 + 2)).first()[0] or 0  # at most
+    records = 2 * (int(n_tokens) + model.n_train) // TURNS
 
     def sums(turn: int) -> DataFrame:
         answers = exchange(_beside(terms, docs), partial(send, turn=turn), add, _TERMS, dealt_schema(_SUMS),
                            FINER_IN_TURN, records)
         return staged(_total(answers), "score_parts")
 
-    parts = reduce(DataFrame.union, map(sums, range(TURNS)), own_parts)
+    parts = reduce(DataFrame.union, map(sums, range(TURNS)))
     return null_ids(parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])))
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: A column of floats that are all NaN may be None while its records travel.
 Columns = dict[str, np.ndarray]
 
 #: A bucket is worth its rows, one from each task that sends to it, if about so many records meet there.
@@ -27,13 +28,18 @@ def to_bytes(column: np.ndarray) -> bytes:
 
     Small numbers and runs leave long stretches of equal bytes, which Spark's codecs shrink well.
     """
-    return np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T.tobytes()
+    places = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T
+    return np.ascontiguousarray(places).tobytes()  # copied first: tobytes takes ten times as long on a transposed array
 
 
 def from_bytes(data: bytes, kind: type) -> np.ndarray:
     """The column that :func:`to_bytes` gave ``data`` for."""
     places = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(places.T).view(kind).ravel()
+    column = np.empty(places.shape[1], kind)
+    values = column.view(np.uint8).reshape(places.shape[::-1])
+    for i, place in enumerate(places):
+        values[:, i] = place
+    return column
 
 
 def pack(columns: Columns, buckets: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -43,6 +49,9 @@ def pack(columns: Columns, buckets: np.ndarray, n_buckets: int) -> pa.RecordBatc
     full = np.flatnonzero(np.diff(cuts))
     arrays = [pa.array(full.astype(np.int32))]
     for column in columns.values():
+        if column is None:
+            arrays.append(pa.nulls(len(full), pa.binary()))
+            continue
         data = column[order]
         arrays.append(pa.array([to_bytes(data[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
@@ -54,7 +63,10 @@ def unpack(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Columns
     for batch in batches:
         for name in types:
             parts[name] += batch[name].to_pylist()
-    return {name: np.concatenate([np.zeros(0, kind), *(from_bytes(p, kind) for p in parts.pop(name))])
+    first, kind = next(iter(types.items()))
+    sizes = [len(p) // np.dtype(kind).itemsize for p in parts[first]]
+    return {name: np.concatenate([np.zeros(0, kind), *(np.full(size, np.nan) if p is None else from_bytes(p, kind)
+                                                       for p, size in zip(parts.pop(name), sizes))])
             for name, kind in types.items()}
 
 
@@ -65,7 +77,7 @@ def n_buckets(df: DataFrame) -> int:
 
 def deal(keys: np.ndarray, columns: Columns, n: int) -> pa.RecordBatch:
     """Keyed records packed for the ``n`` buckets that :func:`gather` brings together."""
-    return pack(columns, (keys >> np.uint64(33)) % np.uint64(n), n)
+    return pack(columns, (keys >> np.uint64(33)).astype(np.uint32) % np.uint32(n), n)
 
 
 def dealt_schema(types: dict[str, type]) -> str:

@@ -92,7 +92,9 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     if fold:
         values[65:91] = values[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(values)[data] * powers[:len(data)], out=sums[1:])
+    terms = mix(values)[data]
+    terms *= powers[:len(data)]
+    np.cumsum(terms, out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
@@ -107,7 +109,7 @@ def find_words(block: Block, separators: np.ndarray = SPACES, fold: bool = True)
     starts[filled] = inside[filled]
     ends[filled[1:] - 1] = inside[filled[1:] - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    text = np.searchsorted(block.bounds, start, "right") - 1
+    text = np.repeat(np.arange(len(block.ids)), np.diff(np.searchsorted(start, block.bounds)))
     return Words(start, end, text, span_hashes(block.data, start, end, fold))
 
 
@@ -142,23 +144,27 @@ def shingle_sets(words: Words, n_texts: int, n: int) -> tuple[np.ndarray, np.nda
 
 
 class Lexicon:
-    """A fixed list of words, given by their hashes, to find them among many others."""
+    """A fixed list of words, given by their hashes, to find them among many others.
+
+    The first bits of a hash tell where it stands in the sorted list, but for a step or two.
+    """
 
     def __init__(self, hashes: np.ndarray):
-        self._order = np.argsort(hashes)
-        self._hashes = hashes[self._order]
-        self._seen = np.zeros(1 << 20, bool)  # most words are ruled out by a look at 20 bits
-        self._seen[hashes >> np.uint64(44)] = True
+        order = np.argsort(hashes)
+        self._hashes = np.append(hashes[order], np.uint64(_MASK))  # no search goes past the last one
+        self._order = np.append(order, -1).astype(np.int32)
+        bits = len(hashes).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        self._first = np.searchsorted(hashes[order] >> self._shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash its word's index in the list, or -1."""
-        out = np.full(len(hashes), -1, np.int32)
-        maybe = np.flatnonzero(self._seen[hashes >> np.uint64(44)])
-        if len(maybe):
-            at = np.minimum(np.searchsorted(self._hashes, hashes[maybe]), len(self._hashes) - 1)
-            hit = self._hashes[at] == hashes[maybe]
-            out[maybe[hit]] = self._order[at[hit]]
-        return out
+        at = self._first[hashes >> self._shift]
+        before = np.flatnonzero(self._hashes[at] < hashes)
+        while len(before):
+            at[before] += 1
+            before = before[self._hashes[at[before]] < hashes[before]]
+        return np.where(self._hashes[at] == hashes, self._order[at], np.int32(-1))
 
 
 def split_words(text: str) -> list[str]:
